@@ -260,3 +260,62 @@ FROM records
 WHERE json_type(js) = 'OBJECT' AND json_type(js, '$.payload.source') = 'OBJECT'
   AND json_type(js, '$.payload.source.db') = 'VARCHAR' AND (js->>'$.payload.source.db') IN ('demo')
 """
+
+TOPIC_TO_CONSOLE_SQL = f"""
+WITH {DECODED_CTE}
+SELECT {REPORT_LIST} FROM records WHERE topic = 'dbserver1.demo.bus_status'
+"""
+
+STREAM_DEDUP_MESSAGES_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM change_messages
+"""
+
+STREAM_ROUTE_WINDOW_COUNTS_SQL = f"""
+WITH {DECODED_CTE},
+v AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, make_timestamp(event_time * 1000)) AS ws
+      FROM records WHERE topic = 'dbserver1.demo.bus_status' AND reason = 'ok' AND op IN ('r', 'c'))
+SELECT routeId, ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end, count(*) AS reports,
+       count(DISTINCT id) AS vehicles
+FROM v GROUP BY routeId, ws
+"""
+
+STREAM_VEHICLE_SESSIONS_SQL = f"""
+WITH {DECODED_CTE},
+v AS (SELECT id, event_time FROM records
+      WHERE topic = 'dbserver1.demo.bus_status' AND reason = 'ok' AND op IN ('r', 'c') AND id IS NOT NULL),
+f AS (SELECT *, CASE WHEN event_time - lag(event_time) OVER (PARTITION BY id ORDER BY event_time) <= 600000
+                     THEN 0 ELSE 1 END AS new_session FROM v),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT id, min(event_time) AS session_start, max(event_time) AS session_last, count(*) AS reports
+FROM s GROUP BY id, sid
+"""
+
+STREAM_LATE_ALERTS_SQL = f"""
+WITH {DECODED_CTE},
+v AS (SELECT routeId, date_trunc('hour', ts) AS hour, epoch_ms(ts) - event_time AS lateness_ms FROM records
+      WHERE topic = 'dbserver1.demo.bus_status' AND reason = 'ok' AND op = 'c')
+SELECT routeId, hour, count(*) AS late_messages, max(lateness_ms) AS max_lateness_ms
+FROM v WHERE lateness_ms > 600000 GROUP BY routeId, hour
+"""
+
+STREAM_LATEST_VEHICLE_STATE_SQL = f"""
+WITH {DECODED_CTE},
+v AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_time DESC, ts DESC, part DESC, off DESC) AS rn
+      FROM records WHERE topic = 'dbserver1.demo.bus_status' AND reason = 'ok' AND id IS NOT NULL)
+SELECT id, record_id, routeId, lat, lon, kph, event_time FROM v WHERE rn = 1
+"""
+
+CHANGES_SINCE_TIME_SQL = f"""
+WITH s1 AS ({lake_state_sql(until="2026-04-09 00:00:00+00")}),
+s2 AS ({lake_state_sql(until="2026-04-10 00:00:00+00")})
+SELECT s2.routeId, s2.record_id,
+       CASE WHEN s1.record_id IS NULL THEN 'insert' ELSE 'update' END AS change,
+       s2.id, s2.kph, s2.event_time
+FROM s2 LEFT JOIN s1 ON s1.routeId = s2.routeId AND s1.record_id = s2.record_id
+WHERE s1.record_id IS NULL
+   OR s1.id IS DISTINCT FROM s2.id OR s1.directionId IS DISTINCT FROM s2.directionId
+   OR s1.predictable IS DISTINCT FROM s2.predictable OR s1.secsSinceReport IS DISTINCT FROM s2.secsSinceReport
+   OR s1.kph IS DISTINCT FROM s2.kph OR s1.heading IS DISTINCT FROM s2.heading OR s1.lat IS DISTINCT FROM s2.lat
+   OR s1.lon IS DISTINCT FROM s2.lon OR s1.leadingVehicleId IS DISTINCT FROM s2.leadingVehicleId
+   OR s1.event_time IS DISTINCT FROM s2.event_time
+"""

@@ -106,3 +106,10 @@ WHERE prev_poll_id IS NOT NULL AND routeId IS NOT DISTINCT FROM p_routeId
   AND directionId IS NOT DISTINCT FROM p_directionId AND kph IS NOT DISTINCT FROM p_kph
   AND heading IS NOT DISTINCT FROM p_heading AND lat IS NOT DISTINCT FROM p_lat AND lon IS NOT DISTINCT FROM p_lon
 """
+
+FEED_TO_LAKE_END_TO_END_SQL = f"""
+WITH s AS ({FEED_TO_STATUS_TABLE_SQL})
+SELECT record_id, id, routeId, directionId, CAST(predictable AS INTEGER) AS predictable, secsSinceReport, kph,
+       heading, lat, lon, leadingVehicleId, epoch_ms(event_time) AS event_time
+FROM s
+"""

@@ -169,3 +169,17 @@ SELECT a.routeId, a.directionId, a.minute, a.id AS id_a, b.id AS id_b,
 FROM l a JOIN l b ON a.routeId = b.routeId AND a.directionId = b.directionId AND a.minute = b.minute AND a.id < b.id
 WHERE {_hav('a.lat', 'a.lon', 'b.lat', 'b.lon')} * 1000 <= 200
 """
+
+BUNCHING_PLATOONS_SQL = f"""
+WITH RECURSIVE pairs AS ({BUS_BUNCHING_PAIRS_SQL}),
+e AS (SELECT routeId, directionId, minute, id_a AS a, id_b AS b FROM pairs
+      UNION ALL SELECT routeId, directionId, minute, id_b, id_a FROM pairs),
+reach(routeId, directionId, minute, node, other) AS (
+  SELECT DISTINCT routeId, directionId, minute, a, a FROM e
+  UNION
+  SELECT r.routeId, r.directionId, r.minute, r.node, e.b
+  FROM reach r JOIN e ON e.routeId = r.routeId AND e.directionId = r.directionId AND e.minute = r.minute
+   AND e.a = r.other)
+SELECT routeId, directionId, minute, node AS id, min(other) AS platoon_id, CAST(count(DISTINCT other) AS INTEGER) AS size
+FROM reach GROUP BY routeId, directionId, minute, node
+"""

@@ -26,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
         base = tempfile.mkdtemp(prefix="lakecdc-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
     if base.startswith("file:"):
         base = base[len("file:"):]
     return base.rstrip("/")
