@@ -10,6 +10,7 @@ from lakecdc.operators.envelope import decode_changes, extract_after_image, pars
 from lakecdc.operators.merge import change_rows
 from lakecdc.schemas import DEFAULT_TOPIC
 from lakecdc.sources.change_topic import for_topic
+from lakecdc.sources.tables import spread
 from lakecdc.table.lake_table import LakeTable
 
 # Reasons that are neither applied nor quarantined: deletes and tombstones are normal traffic.
@@ -23,20 +24,24 @@ def quarantine_rows(decoded: DataFrame) -> DataFrame:
 
 
 def upsert_batch_writer(table: LakeTable, quarantine_path: str | None = None):
-    """The foreachBatch callback: quarantine, then upsert the batch as commit ``batch_id``.
+    """The foreachBatch callback: decode, quarantine, then upsert the batch as commit ``batch_id``.
 
-    Errors are not caught: a failed batch fails the query and is replayed under the same id
-    on restart, and the table's commit check turns an already-applied replay into a no-op.
+    The micro-batch is spread over the cluster's cores when its source split it into fewer
+    tasks, decoded once and kept for both outputs. Errors are not caught: a failed batch fails
+    the query and is replayed under the same id on restart, and the table's commit check turns
+    an already-applied replay into a no-op.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        if batch_id in table.versions():
+            return
+        decoded = decode_changes(spread(batch)).persist()
         try:
             if quarantine_path:
-                (quarantine_rows(batch).write.mode("overwrite")
+                (quarantine_rows(decoded).write.mode("overwrite")
                  .parquet(f"{quarantine_path}/batch_id={batch_id}"))
-            table.apply(change_rows(batch, table.policy), batch_id)
+            table.apply(change_rows(decoded, table.policy), batch_id)
         finally:
-            batch.unpersist()
+            decoded.unpersist()
     return write_batch
 
 
@@ -57,8 +62,7 @@ def start_topic_to_lake(
     what has landed and stops. Progress lives in ``checkpoint``: a restart resumes after the
     last committed batch and ignores any new start position.
     """
-    decoded = decode_changes(for_topic(messages, topic))
-    writer = (decoded.writeStream.queryName(query_name)
+    writer = (for_topic(messages, topic).writeStream.queryName(query_name)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(upsert_batch_writer(table, quarantine_path)))
     if available_now:

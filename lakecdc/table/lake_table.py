@@ -103,17 +103,23 @@ class LakeTable:
     # ----- reads --------------------------------------------------------------------------------
 
     def read_stored(self, routes=None, as_of: int | None = None) -> DataFrame:
-        """Stored rows (delete markers included) of the given routes, or of all routes."""
+        """Stored rows (delete markers included) of the given routes, or of all routes.
+
+        One read per version folder still referenced, with the folder's routes as a partition
+        filter, so only the named route folders are listed and scanned.
+        """
         entries = self.manifest(as_of)
         wanted = set(routes) if routes is not None else None
-        paths = [f"{self.data_path}/{folder}/{self.partition_col}={r}"
-                 for r, (_, folder) in sorted(entries.items())
-                 if folder is not None and (wanted is None or r in wanted)]
-        if not paths:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
-        read_schema = T.StructType(list(STORED_SCHEMA.fields) + [T.StructField("v", T.StringType())])
-        df = self.spark.read.schema(read_schema).option("basePath", self.data_path).parquet(*paths)
-        return df.select(*LAKE_STORED_COLUMNS)
+        by_folder: dict[str, list[int]] = {}
+        for r, (_, folder) in sorted(entries.items()):
+            if folder is not None and (wanted is None or r in wanted):
+                by_folder.setdefault(folder, []).append(r)
+        out = None
+        for folder, rs in sorted(by_folder.items()):
+            part = (self.spark.read.schema(STORED_SCHEMA).parquet(f"{self.data_path}/{folder}")
+                    .filter(F.col(self.partition_col).isin(rs)).select(*LAKE_STORED_COLUMNS))
+            out = part if out is None else out.unionByName(part)
+        return out if out is not None else self.spark.createDataFrame([], STORED_SCHEMA)
 
     def read(self, routes=None, as_of: int | None = None) -> DataFrame:
         """The table as readers see it: one row per key, deleted keys hidden."""
