@@ -8,6 +8,9 @@ is never parsed twice and no Python runs per row.
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,15 +60,14 @@ def extract_after_image(df: DataFrame) -> DataFrame:
     return probed.select(*[probed_value(F.col(f"_p_{n}"), t).alias(n) for n, t in REPORT_FIELDS])
 
 
-def decode_changes(messages: DataFrame) -> DataFrame:
-    """Decode and classify landed change records.
+def _gateway_key() -> int:
+    return id(SparkContext._gateway)
 
-    Keeps every input column and adds ``op``, ``ts_ms``, ``reason``, the typed after image
-    (``record_id`` ... ``event_time``), ``before_record_id``, ``before_routeId`` and the variant
-    ``envelope``. ``reason`` is the first that applies of tombstone, empty, not_json,
-    no_payload, bad_op, delete, bad_type, missing_key, ok. Valid upserts have reason ``ok``.
-    """
-    df = parse_envelope(decode_value(messages))
+
+@functools.lru_cache(maxsize=4)
+def _decode_columns(gateway: int) -> tuple[dict[str, Column], list[Column], Column]:
+    """The decode expressions, built once per JVM: building them costs hundreds of calls into
+    the JVM, and unresolved columns can be reused by any DataFrame."""
     env = F.col("envelope")
     probes = _image_probes("after")
     probes["_payload_head"] = F.try_variant_get(env, "$.payload", "struct<op:variant>")
@@ -73,19 +75,17 @@ def decode_changes(messages: DataFrame) -> DataFrame:
     probes["_p_before_routeId"] = probe(F.variant_get(env, _path("before", "routeId"), "variant"), "int")
     probes["_p_op"] = probe(F.variant_get(env, "$.payload.op", "variant"), "string")
     probes["_p_ts_ms"] = probe(F.variant_get(env, "$.payload.ts_ms", "variant"), "bigint")
-    df = with_columns_once(df, probes)
     wrong = F.lit(False)
     for n, t in REPORT_FIELDS:
         wrong = wrong | probed_wrong_type(F.col(f"_p_{n}"), t)
-    df = df.select(
-        "*",
+    typed = [
         probed_value(F.col("_p_op"), "string").alias("op"),
         probed_value(F.col("_p_ts_ms"), "bigint").alias("ts_ms"),
         *[probed_value(F.col(f"_p_{n}"), t).alias(n) for n, t in REPORT_FIELDS],
         probed_value(F.col("_p_before_record_id"), "bigint").alias("before_record_id"),
         probed_value(F.col("_p_before_routeId"), "int").alias("before_routeId"),
         wrong.alias("_wrong_type"),
-    )
+    ]
     key_missing = F.col("record_id").isNull() | F.col("routeId").isNull() | F.col("event_time").isNull()
     reason = (F.when(F.col("value").isNull(), "tombstone")
               .when(F.length("value") == 0, "empty")
@@ -96,7 +96,20 @@ def decode_changes(messages: DataFrame) -> DataFrame:
               .when(F.col("_wrong_type"), "bad_type")
               .when(key_missing, "missing_key")
               .otherwise("ok"))
-    return df.withColumn("reason", reason)
+    return probes, typed, reason
+
+
+def decode_changes(messages: DataFrame) -> DataFrame:
+    """Decode and classify landed change records.
+
+    Keeps every input column and adds ``op``, ``ts_ms``, ``reason``, the typed after image
+    (``record_id`` ... ``event_time``), ``before_record_id``, ``before_routeId`` and the variant
+    ``envelope``. ``reason`` is the first that applies of tombstone, empty, not_json,
+    no_payload, bad_op, delete, bad_type, missing_key, ok. Valid upserts have reason ``ok``.
+    """
+    probes, typed, reason = _decode_columns(_gateway_key())
+    df = with_columns_once(parse_envelope(decode_value(messages)), probes)
+    return df.select("*", *typed).withColumn("reason", reason)
 
 
 def change_record_id(df: DataFrame) -> Column:

@@ -107,7 +107,6 @@ def snapshot_catchup_to_lake(spark: SparkSession, base: str) -> DataFrame:
     table = LakeTable(spark, f"{work}/lake", SNAPSHOT_POLICY)
     load_snapshot(table, bus_status_prev(spark, base), 0, EPOCH)
     changes = snapshot_changes(spark, base)
-    write_topic(publish_changes(changes), f"{work}/topic")
     captured_at = dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)
     rows = change_rows_from_capture(changes, captured_at)
     table.apply(rows, 1)
