@@ -120,12 +120,23 @@ def capture_lag_by_hour(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stale_update_detection(spark: SparkSession, base: str) -> DataFrame:
-    """Updates carrying an event_time older than one the key already had when they arrived."""
+    """Updates carrying an event_time older than one the key already had when they arrived.
+
+    The running maximum per key is split by broker hour: a window inside each (key, hour) and a
+    prefix maximum over the key's hourly maxima, so a key with a huge share of the traffic is
+    spread over many tasks and the result stays exact.
+    """
     d = _main_topic_changes(spark, base).filter(F.col("reason") == "ok")
     recs = once_per_record(d.select("topic", "partition", "offset", "timestamp", "op", "record_id", "event_time"))
-    w = (Window.partitionBy("record_id").orderBy("timestamp", "partition", "offset")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    flagged = recs.withColumn("prior_max_event_time", F.max("event_time").over(w))
+    recs = recs.withColumn("_hour", F.date_trunc("hour", "timestamp"))
+    within = (Window.partitionBy("record_id", "_hour").orderBy("timestamp", "partition", "offset")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    hourly = recs.groupBy("record_id", "_hour").agg(F.max("event_time").alias("_hmax"))
+    earlier = Window.partitionBy("record_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hourly = hourly.withColumn("_before_hour", F.max("_hmax").over(earlier)).drop("_hmax")
+    flagged = (recs.withColumn("_in_hour", F.max("event_time").over(within))
+               .join(hourly, ["record_id", "_hour"])
+               .withColumn("prior_max_event_time", F.greatest("_before_hour", "_in_hour")))
     return (flagged.filter((F.col("op") == "u") & F.col("prior_max_event_time").isNotNull()
                            & (F.col("event_time") < F.col("prior_max_event_time")))
             .select("partition", "offset", "record_id", "event_time", "prior_max_event_time"))

@@ -48,14 +48,15 @@ def lake_state(spark: SparkSession, base: str, policy: UpsertPolicy = DEFAULT_PO
 
 
 def stream_to_lake(spark: SparkSession, base: str, policy: UpsertPolicy = DEFAULT_POLICY,
-                   name: str = "topic_to_lake") -> tuple[LakeTable, str]:
+                   name: str = "topic_to_lake", start_position="earliest") -> tuple[LakeTable, str]:
     """Run the topic-to-lake stream over the landed topic until it is drained; return the table."""
     use_utc(spark)
     work = run_dir(spark, name)
     table = LakeTable(spark, f"{work}/lake", policy)
     stream = read_change_stream(spark, path=base, file_glob="change_messages.parquet")
     query = start_topic_to_lake(stream, table, f"{work}/checkpoint", query_name=f"{name}_{work[-12:]}",
-                                quarantine_path=f"{work}/quarantine", available_now=True)
+                                quarantine_path=f"{work}/quarantine", available_now=True,
+                                start_position=start_position)
     query.awaitTermination()
     return table, work
 
@@ -197,8 +198,10 @@ def changes_since_time(spark: SparkSession, base: str) -> DataFrame:
 
 
 def start_position_latest(spark: SparkSession, base: str) -> DataFrame:
-    """A new topic-to-lake query started from 'latest' at a fixed moment: only later records apply."""
-    return lake_state_after(spark, base, START_LATEST_T)
+    """A new topic-to-lake stream started at 'latest' at a fixed moment: only records landing
+    after it are applied."""
+    table, _ = stream_to_lake(spark, base, DEFAULT_POLICY, "start_latest", start_position=START_LATEST_T)
+    return table.read()
 
 
 def lake_state_after(spark: SparkSession, base: str, start: dt.datetime,

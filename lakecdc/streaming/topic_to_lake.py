@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from lakecdc.operators.merge import change_rows
 from lakecdc.schemas import DEFAULT_TOPIC
 from lakecdc.sources.change_topic import for_topic
 from lakecdc.sources.tables import spread
+from lakecdc.table import files
 from lakecdc.table.lake_table import LakeTable
 
 # Reasons that are neither applied nor quarantined: deletes and tombstones are normal traffic.
@@ -45,6 +48,28 @@ def upsert_batch_writer(table: LakeTable, quarantine_path: str | None = None):
     return write_batch
 
 
+def resolve_start_position(spark, checkpoint: str, requested) -> dt.datetime | None:
+    """The start position of the query owning ``checkpoint``, fixed when the checkpoint is new.
+
+    ``requested`` is "earliest", "latest" (the current time) or a timestamp standing for the
+    moment the query is first started at "latest". A new checkpoint records the resolved
+    position beside itself; a restart reads it back and ignores ``requested``, as a Kafka
+    source ignores ``startingOffsets`` once it has committed offsets.
+    """
+    marker = f"{checkpoint.rstrip('/')}_start_position"
+    if files.exists(spark, f"{marker}/_SUCCESS"):
+        row = spark.read.schema("start timestamp").json(marker).collect()[0]
+        return row.start
+    if requested in (None, "earliest"):
+        start = None
+    elif requested == "latest":
+        start = dt.datetime.now(dt.timezone.utc)
+    else:
+        start = requested
+    spark.createDataFrame([(start,)], "start timestamp").coalesce(1).write.mode("overwrite").json(marker)
+    return start
+
+
 def start_topic_to_lake(
     messages: DataFrame,
     table: LakeTable,
@@ -55,13 +80,18 @@ def start_topic_to_lake(
     quarantine_path: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
+    start_position="earliest",
 ) -> StreamingQuery:
     """Start the named streaming query that decodes the topic and upserts into ``table``.
 
     With the default trigger it runs micro-batches until stopped; ``available_now`` processes
     what has landed and stops. Progress lives in ``checkpoint``: a restart resumes after the
-    last committed batch and ignores any new start position.
+    last committed batch and ignores any new start position. For a landed-file topic,
+    ``start_position`` "latest" (or a moment) skips every record that landed at or before it.
     """
+    start = resolve_start_position(messages.sparkSession, checkpoint, start_position)
+    if start is not None:
+        messages = messages.filter(F.col("timestamp") > F.lit(start))
     writer = (for_topic(messages, topic).writeStream.queryName(query_name)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(upsert_batch_writer(table, quarantine_path)))

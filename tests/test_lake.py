@@ -122,3 +122,22 @@ def test_quarantine_keeps_invalid_records_with_reasons(spark, odd):
     assert rows_of_spark(q.select("partition", "offset", "reason")) == rows_of_spark(
         bad.select("partition", "offset", "reason"))
     assert q.filter(F.col("value").isNull() & (F.col("reason") != "empty")).count() == 0
+
+
+def test_start_position_is_fixed_by_the_first_run(spark, sf01):
+    landing = _landing(spark, sf01, 3)
+    work = run_dir(spark, "start_pos")
+    table = LakeTable(spark, f"{work}/lake", DEFAULT_POLICY)
+    stream = read_change_stream(spark, path=landing, file_glob="*.parquet", max_files_per_trigger=1)
+    q = start_topic_to_lake(stream, table, f"{work}/checkpoint", query_name="start_pos",
+                            available_now=True, start_position=L.START_LATEST_T)
+    q.awaitTermination()
+    # A restart asking for 'earliest' keeps the recorded start: nothing older is applied.
+    q = start_topic_to_lake(stream, table, f"{work}/checkpoint", query_name="start_pos",
+                            available_now=True, start_position="earliest")
+    q.awaitTermination()
+    assert rows_of_spark(table.read()) == rows_of_spark(L.lake_state_after(spark, sf01, L.START_LATEST_T))
+
+
+def test_start_position_latest_matches_duckdb(spark, odd):
+    assert_same(L.start_position_latest(spark, odd), duck(odd), X.START_POSITION_LATEST_SQL, "start_position_latest")
