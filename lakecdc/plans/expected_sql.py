@@ -319,3 +319,36 @@ WHERE s1.record_id IS NULL
    OR s1.lon IS DISTINCT FROM s2.lon OR s1.leadingVehicleId IS DISTINCT FROM s2.leadingVehicleId
    OR s1.event_time IS DISTINCT FROM s2.event_time
 """
+
+REDELIVERED_MESSAGES_SQL = f"""
+WITH {DECODED_CTE},
+r AS (
+  SELECT topic, part, off, ts,
+         CAST(json_merge_patch(json_extract(js, '$.payload'), '{{"ts_ms": null}}') AS VARCHAR) AS fp
+  FROM records WHERE json_type(js) = 'OBJECT' AND json_type(js, '$.payload') = 'OBJECT')
+SELECT topic, arg_min(part, (ts, part, off)) AS first_partition, arg_min(off, (ts, part, off)) AS first_offset,
+       count(*) AS copies, min(ts) AS first_ts, max(ts) AS last_ts
+FROM r GROUP BY topic, fp HAVING count(*) >= 2
+"""
+
+
+def _anomalies_sql() -> str:
+    declared = ", ".join(f"'{n}'" for n, _ in REPORT_FIELDS)
+    parts = [f"""SELECT topic, part, off, ts, 'unknown_field' AS anomaly, k AS field
+FROM (SELECT *, unnest(json_keys(js, '$.payload.after')) AS k FROM objs) WHERE k NOT IN ({declared})"""]
+    for n, t in REPORT_FIELDS:
+        _, wrong = _field_sql("after", n, t)
+        parts.append(f"SELECT topic, part, off, ts, 'missing_field', '{n}' FROM objs "
+                     f"WHERE json_type(js, '$.payload.after.{n}') IS NULL")
+        parts.append(f"SELECT topic, part, off, ts, 'wrong_type', '{n}' FROM objs WHERE {wrong}")
+    union = "\nUNION ALL ".join(parts)
+    return f"""
+WITH {DECODED_CTE},
+objs AS (SELECT * FROM records WHERE json_type(js) = 'OBJECT' AND json_type(js, '$.payload.after') = 'OBJECT'),
+a AS ({union})
+SELECT anomaly, field, count(DISTINCT (topic, part, off)) AS records, min(ts) AS first_ts
+FROM a GROUP BY anomaly, field
+"""
+
+
+ENVELOPE_FIELD_ANOMALIES_SQL = _anomalies_sql()

@@ -20,18 +20,21 @@ from lakecdc.sources.change_topic import for_topic
 LATE_MS = 600_000
 SESSION_GAP_MS = 600_000
 
-# How long a landed record's key is remembered to drop a second landing of it.
+# How long after its first landing a record's key is remembered to drop a second landing.
 DEDUP_HORIZON = "1 day"
 
 
 def dedup_landings(messages: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Drop repeated landings of a (topic, partition, offset) seen within ``horizon`` of broker time.
+    """Drop repeated landings of a (topic, partition, offset) within ``horizon`` of the first.
 
-    Copies of a record are identical, broker time included, so the key state can be evicted
-    once the watermark passes a record's time: the state is bounded by ``horizon``.
+    The watermark runs on the time each record is taken in, not on broker time: a key's state
+    is evicted ``horizon`` after its first landing, so state stays bounded, while no record is
+    ever dropped as late, whatever order partitions or landed files arrive in.
     """
-    return (messages.withWatermark("timestamp", horizon)
-            .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
+    return (messages.withColumn("_landed_at", F.current_timestamp())
+            .withWatermark("_landed_at", horizon)
+            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+            .drop("_landed_at"))
 
 
 def valid_changes(messages: DataFrame, ops: list[str], topic: str | None = DEFAULT_TOPIC) -> DataFrame:

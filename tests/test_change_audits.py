@@ -38,3 +38,26 @@ def test_matches_duckdb(spark, request, which, query, sql):
 ])
 def test_lake_state_matches_duckdb(spark, sf01, policy, sql):
     assert_same(L.lake_state(spark, sf01, policy), duck(sf01), sql, str(policy))
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("query,sql", [(A.redelivered_messages, X.REDELIVERED_MESSAGES_SQL),
+                                       (A.envelope_field_anomalies, X.ENVELOPE_FIELD_ANOMALIES_SQL)],
+                         ids=["redelivered_messages", "envelope_field_anomalies"])
+def test_drift_and_redelivery_match_duckdb(spark, request, which, query, sql):
+    base = request.getfixturevalue(which)
+    assert_same(query(spark, base), duck(base), sql, query.__name__)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_heavy_routes_within_bounds(spark, request, which):
+    base = request.getfixturevalue(which)
+    exact = dict(duck(base).execute(f"""
+        WITH {X.DECODED_CTE}
+        SELECT routeId, count(*) FROM records
+        WHERE topic = 'dbserver1.demo.bus_status' AND reason = 'ok' GROUP BY routeId""").fetchall())
+    n = sum(exact.values())
+    got = {r.routeId: r.share_est for r in A.approx_heavy_routes(spark, base).collect()}
+    assert {r for r, c in exact.items() if c >= 0.05 * n} <= set(got)
+    assert all(exact[r] >= 0.04 * n for r in got)
+    assert all(abs(got[r] - exact[r] / n) <= 0.005 for r in got)
