@@ -35,10 +35,11 @@ def apply_in_daily_batches(spark: SparkSession, base: str, table: LakeTable) ->
 
 
 def rewrite_report(table: LakeTable) -> DataFrame:
-    """Per commit and route written: rows and files. Routes a commit did not touch are absent."""
+    """Per commit, route and key range written: rows and files. Partitions a commit did not
+    touch are absent: their data stayed where an earlier commit wrote it."""
     stored = (table.spark.read.option("basePath", table.data_path).parquet(table.data_path)
               .withColumn("_file", F.input_file_name()))
-    return (stored.groupBy(F.split(F.col("v"), "_")[0].cast("bigint").alias("version"), "routeId")
+    return (stored.groupBy(F.split(F.col("v"), "_")[0].cast("bigint").alias("version"), "routeId", "key_range")
             .agg(F.count(F.lit(1)).alias("rows_written"), F.countDistinct("_file").alias("files_written")))
 
 

@@ -2,14 +2,20 @@
 
 Layout under the table folder::
 
-    data/v=<version>_<attempt>/routeId=<r>/part-*.parquet   rows of route r as of that version
-    _manifests/v=<version>/part-*.json                      route -> data folder, one row per route
+    data/v=<version>_<attempt>/routeId=<r>/key_range=<k>/part-*.parquet
+    _manifests/v=<version>/part-*.json      (routeId, key_range) -> data folder, one row each
 
-Applying a batch rewrites only the routes the batch touches, into a new version folder, then
-writes the version's manifest: the previous manifest with the touched routes repointed. The
-manifest is the commit; a version without one was never committed and is never read. Readers
-take, for each route, the folder named in the newest manifest, so a route that a batch emptied
-(every key moved away) reads as empty rather than falling back to older data.
+Rows are partitioned by route and, inside a route, by a range of record ids
+(``key_range = floor(record_id / key_range_size)``). Record ids are assigned in insert order, so
+new reports fill the newest range and an update lands in the range its key always had: a key's
+range never changes, even when it moves to another route.
+
+Applying a batch rewrites only the (route, range) partitions it touches, into a new version
+folder, then writes the version's manifest: the previous manifest with the touched partitions
+repointed. The manifest is the commit; a version without one was never committed and is never
+read. Readers take each partition from the folder named in the newest manifest, so a partition
+that a batch emptied (every key moved away) reads as empty rather than falling back to older
+data. Rewrite cost per commit is bounded by the touched ranges, not by a route's whole history.
 
 The writer keeps no lock and no index: one streaming query (one checkpoint) owns a table.
 """
@@ -33,31 +39,37 @@ ORDER_TYPE = T.StructType([
 STORED_SCHEMA = T.StructType(list(LAKE_SCHEMA.fields) + [
     T.StructField(ORDER, ORDER_TYPE), T.StructField(DELETED, T.BooleanType()),
 ])
+RANGE_COL = "key_range"
 MANIFEST_SCHEMA = T.StructType([
-    T.StructField("routeId", T.IntegerType()), T.StructField("version", T.LongType()),
-    T.StructField("folder", T.StringType()),
+    T.StructField("routeId", T.IntegerType()), T.StructField(RANGE_COL, T.LongType()),
+    T.StructField("version", T.LongType()), T.StructField("folder", T.StringType()),
 ])
 
+Part = tuple[int, int]                       # (routeId, key_range)
+Entry = tuple[int, "str | None"]             # (version, folder or None when empty)
+
 
 class LakeTable:
     """Keyed, route-partitioned, versioned Parquet table maintained by upserts.
 
-    ``write_parallelism`` fixes the number of write tasks (rows spread by route and a hash of the
-    key, so one busy route is written by several tasks); when None, adaptive execution sizes
-    and splits the write partitions.
+    ``key_range_size`` record ids share a partition inside a route. ``write_parallelism`` fixes
+    the number of write tasks (rows spread by partition and a hash of the key, so one busy
+    partition is written by several tasks); when None, adaptive execution sizes the write tasks
+    and splits skewed ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, policy: UpsertPolicy = UpsertPolicy(),
                  partition_col: str = "routeId", write_parallelism: int | None = None,
-                 files_per_route: int = 4):
+                 files_per_partition: int = 4, key_range_size: int = 1_000_000):
         self.spark = spark
         self.path = path.rstrip("/")
         self.policy = policy
         self.partition_col = partition_col
         self.write_parallelism = write_parallelism
-        self.files_per_route = files_per_route
+        self.files_per_partition = files_per_partition
+        self.key_range_size = key_range_size
         self._written: set[str] = set()
-        self._manifest_cache: dict[int, dict[int, tuple[int, str | None]]] = {}
+        self._manifest_cache: dict[int, dict[Part, Entry]] = {}
 
     @property
     def data_path(self) -> str:
@@ -67,6 +79,11 @@ class LakeTable:
     def manifest_path(self) -> str:
         return f"{self.path}/_manifests"
 
+    def key_range(self, record_id=None):
+        """The key range a record id falls in."""
+        rid = F.col("record_id") if record_id is None else record_id
+        return F.floor(rid / F.lit(self.key_range_size)).cast("bigint")
+
     # ----- versions and manifests -------------------------------------------------------------
 
     def versions(self) -> list[int]:
@@ -77,10 +94,10 @@ class LakeTable:
                 out.append(int(name[2:]))
         return sorted(out)
 
-    def manifest(self, version: int | None = None) -> dict[int, tuple[int, str | None]]:
-        """Route -> (version, data folder or None when empty) as of ``version`` (newest if None).
+    def manifest(self, version: int | None = None) -> dict[Part, Entry]:
+        """(route, key range) -> (version, data folder or None when empty) as of ``version``.
 
-        Collected to the driver: one small row per route, bounded by the route count.
+        Collected to the driver: one small row per partition of the table.
         """
         if version is None:
             vs = self.versions()
@@ -90,11 +107,11 @@ class LakeTable:
         if version not in self._manifest_cache:
             rows = (self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.manifest_path}/v={version}")
                     .collect())
-            self._manifest_cache[version] = {r.routeId: (r.version, r.folder) for r in rows}
+            self._manifest_cache[version] = {(r.routeId, r[RANGE_COL]): (r.version, r.folder) for r in rows}
         return dict(self._manifest_cache[version])
 
-    def _write_manifest(self, version: int, entries: dict[int, tuple[int, str | None]]) -> None:
-        rows = [(r, v, f) for r, (v, f) in sorted(entries.items())]
+    def _write_manifest(self, version: int, entries: dict[Part, Entry]) -> None:
+        rows = [(r, k, v, f) for (r, k), (v, f) in sorted(entries.items())]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("overwrite").json(f"{self.manifest_path}/v={version}"))
         self._written.add(f"{self.manifest_path}/v={version}")
@@ -102,22 +119,30 @@ class LakeTable:
 
     # ----- reads --------------------------------------------------------------------------------
 
-    def read_stored(self, routes=None, as_of: int | None = None) -> DataFrame:
-        """Stored rows (delete markers included) of the given routes, or of all routes.
+    def read_stored(self, routes=None, as_of: int | None = None, parts=None) -> DataFrame:
+        """Stored rows (delete markers included) of the given routes or partitions, or all.
 
-        One read per version folder still referenced, with the folder's routes as a partition
-        filter, so only the named route folders are listed and scanned.
+        One read per version folder still referenced, with its partitions as a partition
+        filter, so only the named partition folders are listed and scanned.
         """
         entries = self.manifest(as_of)
-        wanted = set(routes) if routes is not None else None
-        by_folder: dict[str, list[int]] = {}
-        for r, (_, folder) in sorted(entries.items()):
-            if folder is not None and (wanted is None or r in wanted):
-                by_folder.setdefault(folder, []).append(r)
+        wanted_routes = set(routes) if routes is not None else None
+        wanted_parts = set(parts) if parts is not None else None
+        by_folder: dict[str, list[str]] = {}
+        for (r, k), (_, folder) in sorted(entries.items()):
+            if folder is None:
+                continue
+            if wanted_routes is not None and r not in wanted_routes:
+                continue
+            if wanted_parts is not None and (r, k) not in wanted_parts:
+                continue
+            by_folder.setdefault(folder, []).append(f"{r}/{k}")
+        read_schema = T.StructType(list(STORED_SCHEMA.fields) + [T.StructField(RANGE_COL, T.LongType())])
         out = None
-        for folder, rs in sorted(by_folder.items()):
-            part = (self.spark.read.schema(STORED_SCHEMA).parquet(f"{self.data_path}/{folder}")
-                    .filter(F.col(self.partition_col).isin(rs)).select(*LAKE_STORED_COLUMNS))
+        for folder, keys in sorted(by_folder.items()):
+            part_key = F.concat_ws("/", F.col(self.partition_col).cast("string"), F.col(RANGE_COL).cast("string"))
+            part = (self.spark.read.schema(read_schema).parquet(f"{self.data_path}/{folder}")
+                    .filter(part_key.isin(keys)).select(*LAKE_STORED_COLUMNS))
             out = part if out is None else out.unionByName(part)
         return out if out is not None else self.spark.createDataFrame([], STORED_SCHEMA)
 
@@ -127,14 +152,22 @@ class LakeTable:
 
     # ----- writes -------------------------------------------------------------------------------
 
-    def _touched_routes(self, changes: DataFrame) -> set[int]:
+    def _touched_parts(self, changes: DataFrame) -> set[Part]:
         col = self.partition_col
-        touched = {r[0] for r in changes.select(col).distinct().collect()}
-        if self.policy.key_scope == "global" and self.versions():
-            # A key may currently live in another route: find those routes with a key-only scan.
+        summary = changes.groupBy(col, self.key_range().alias("k")).agg(
+            F.min("record_id").alias("lo"), F.max("record_id").alias("hi")).collect()
+        touched = {(r[col], r.k) for r in summary}
+        if self.policy.key_scope == "global" and self.versions() and summary:
+            # A key may live in another route: find where with a key-only scan, bounded by the
+            # batch's key range so Parquet row-group statistics skip the rest, and limited to
+            # the key ranges the batch touches.
+            lo, hi = min(r.lo for r in summary), max(r.hi for r in summary)
+            ranges = {r.k for r in summary}
             keys = changes.select("record_id").distinct()
-            current = self.read_stored().select("record_id", col)
-            touched |= {r[0] for r in current.join(keys, "record_id", "left_semi").select(col).distinct().collect()}
+            stored = self.read_stored(parts=[p for p in self.manifest() if p[1] in ranges])
+            current = stored.filter(F.col("record_id").between(lo, hi)).select("record_id", col)
+            found = current.join(keys, "record_id", "left_semi")
+            touched |= {(r[col], r.k) for r in found.select(col, self.key_range().alias("k")).distinct().collect()}
         return touched
 
     def apply(self, changes: DataFrame, version: int) -> bool:
@@ -151,62 +184,76 @@ class LakeTable:
                              "a table belongs to one checkpoint")
         changes = changes.select(*LAKE_STORED_COLUMNS).persist()
         try:
-            touched = self._touched_routes(changes)
+            touched = self._touched_parts(changes)
             entries = self.manifest(committed[-1]) if committed else {}
             if touched:
-                existing = self.read_stored(routes=touched, as_of=committed[-1] if committed else None)
+                existing = self.read_stored(parts=touched, as_of=committed[-1] if committed else None)
                 merged = keyed_upsert(existing, changes, self.policy)
                 folder = f"v={version}_{uuid.uuid4().hex[:8]}"
                 out = f"{self.data_path}/{folder}"
                 self._write(merged, out)
                 self._written.add(out)
-                with_data = {int(n.split("=", 1)[1]) for n in files.list_subdirs(self.spark, out)
-                             if n.startswith(f"{self.partition_col}=")}
-                for r in touched:
-                    entries[r] = (version, folder if r in with_data else None)
+                with_data = self._written_parts(out)
+                for p in touched:
+                    entries[p] = (version, folder if p in with_data else None)
             self._write_manifest(version, entries)
         finally:
             changes.unpersist()
         return True
 
+    def _written_parts(self, out: str) -> set[Part]:
+        col = self.partition_col
+        found = set()
+        for route_dir in files.list_subdirs(self.spark, out):
+            if not route_dir.startswith(f"{col}="):
+                continue
+            r = int(route_dir.split("=", 1)[1])
+            for range_dir in files.list_subdirs(self.spark, f"{out}/{route_dir}"):
+                if range_dir.startswith(f"{RANGE_COL}="):
+                    found.add((r, int(range_dir.split("=", 1)[1])))
+        return found
+
     def _write(self, rows: DataFrame, out: str) -> None:
         col = self.partition_col
+        rows = rows.withColumn(RANGE_COL, self.key_range())
         if self.write_parallelism:
-            bucket = F.pmod(F.xxhash64("record_id"), F.lit(self.files_per_route))
-            rows = rows.repartition(self.write_parallelism, F.col(col), bucket)
+            bucket = F.pmod(F.xxhash64("record_id"), F.lit(self.files_per_partition))
+            rows = rows.repartition(self.write_parallelism, F.col(col), F.col(RANGE_COL), bucket)
         else:
-            rows = rows.hint("rebalance", col)
-        rows.write.mode("overwrite").partitionBy(col).parquet(out)
+            rows = rows.hint("rebalance", col, RANGE_COL)
+        # Sorted keys inside each file keep row-group statistics tight for key lookups.
+        (rows.sortWithinPartitions(col, RANGE_COL, "record_id")
+         .write.mode("overwrite").partitionBy(col, RANGE_COL).parquet(out))
 
     # ----- retention ----------------------------------------------------------------------------
 
     def retain(self, keep: int = 2) -> DataFrame:
-        """Keep what the newest ``keep`` commits read; expire every other route folder.
+        """Keep what the newest ``keep`` commits read; expire every other partition folder.
 
-        Returns one row per (version, routeId) folder with its state, ``kept`` or ``expired``.
-        Expired folders that this writer created are removed; older ones are reported only.
+        Returns one row per (version, routeId, key_range) folder with its state, ``kept`` or
+        ``expired``. Expired folders that this writer created are removed; older ones are
+        reported only.
         """
         vs = self.versions()
-        retained = vs[-keep:]
+        retained = vs[-keep:] if keep else []
         needed = set()
         for v in retained:
-            needed |= {(folder, r) for r, (_, folder) in self.manifest(v).items() if folder}
-        seen = {}
+            needed |= {(folder, p) for p, (_, folder) in self.manifest(v).items() if folder}
+        seen: dict[tuple[str, Part], int] = {}
         for v in vs:
-            for r, (ver, folder) in self.manifest(v).items():
+            for p, (ver, folder) in self.manifest(v).items():
                 if folder:
-                    seen[(folder, r)] = ver
+                    seen[(folder, p)] = ver
         rows = []
-        for (folder, r), ver in sorted(seen.items(), key=lambda x: (x[1], x[0][1])):
-            state = "kept" if (folder, r) in needed else "expired"
-            path = f"{self.data_path}/{folder}/{self.partition_col}={r}"
+        for (folder, (r, k)), ver in sorted(seen.items(), key=lambda x: (x[1], x[0][1])):
+            state = "kept" if (folder, (r, k)) in needed else "expired"
             if state == "expired" and f"{self.data_path}/{folder}" in self._written:
-                files.remove_tree(self.spark, path)
-            rows.append((ver, r, folder, state))
+                files.remove_tree(self.spark, f"{self.data_path}/{folder}/{self.partition_col}={r}/{RANGE_COL}={k}")
+            rows.append((ver, r, k, folder, state))
         for v in vs[:-keep] if keep else vs:
             mp = f"{self.manifest_path}/v={v}"
             if mp in self._written:
                 files.remove_tree(self.spark, mp)
                 self._manifest_cache.pop(v, None)
-        schema = "version bigint, routeId int, folder string, state string"
+        schema = f"version bigint, routeId int, {RANGE_COL} bigint, folder string, state string"
         return self.spark.createDataFrame(rows, schema)

@@ -40,9 +40,13 @@ def test_stream_jobs_match_duckdb(spark, odd, query, sql):
 @pytest.mark.parametrize("policy", [DEFAULT_POLICY, UpsertPolicy(key_scope="global"), STRICT_POLICY,
                                     UpsertPolicy(deletes="apply", ordering="event_time")], ids=str)
 def test_daily_commits_equal_one_shot_state(spark, sf01, policy):
-    table = LakeTable(spark, run_dir(spark, "daily") + "/lake", policy, write_parallelism=3)
+    # Small key ranges: many (route, range) partitions, keys moving routes across them.
+    table = LakeTable(spark, run_dir(spark, "daily") + "/lake", policy, write_parallelism=3, key_range_size=500)
     T.apply_in_daily_batches(spark, sf01, table)
     assert rows_of_spark(table.read()) == rows_of_spark(L.lake_state(spark, sf01, policy))
+    # Later commits rewrote only some of the partitions.
+    latest = table.manifest()
+    assert len({ver for ver, _ in latest.values()}) > 1
 
 
 def test_replayed_commit_is_a_no_op_and_versions_must_increase(spark, sf001):
