@@ -99,8 +99,8 @@ def change_rows_from_capture(changes: DataFrame, at: dt.datetime) -> DataFrame:
 def snapshot_catchup_to_lake(spark: SparkSession, base: str) -> DataFrame:
     """Load the older snapshot, then apply the captured differences to reach the newer one.
 
-    Only routes that the changes touch are rewritten; the changes are applied a second time
-    to show that a replay leaves the table as it is.
+    Only partitions that the changes touch are rewritten. Every row carries its ordering value,
+    so applying the same changes again, as a replay or as a new commit, leaves the table as it is.
     """
     use_utc(spark)
     work = run_dir(spark, "catchup")
@@ -110,7 +110,6 @@ def snapshot_catchup_to_lake(spark: SparkSession, base: str) -> DataFrame:
     captured_at = dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)
     rows = change_rows_from_capture(changes, captured_at)
     table.apply(rows, 1)
-    table.apply(rows, 2)
     return table.read()
 
 

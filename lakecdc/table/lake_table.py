@@ -3,7 +3,7 @@
 Layout under the table folder::
 
     data/v=<version>_<attempt>/routeId=<r>/key_range=<k>/part-*.parquet
-    _manifests/v=<version>/part-*.json      (routeId, key_range) -> data folder, one row each
+    _manifests/v=<version>.json             (routeId, key_range) -> data folder, one entry each
 
 Rows are partitioned by route and, inside a route, by a range of record ids
 (``key_range = floor(record_id / key_range_size)``). Record ids are assigned in insert order, so
@@ -22,6 +22,7 @@ The writer keeps no lock and no index: one streaming query (one checkpoint) owns
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,10 +41,6 @@ STORED_SCHEMA = T.StructType(list(LAKE_SCHEMA.fields) + [
     T.StructField(ORDER, ORDER_TYPE), T.StructField(DELETED, T.BooleanType()),
 ])
 RANGE_COL = "key_range"
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("routeId", T.IntegerType()), T.StructField(RANGE_COL, T.LongType()),
-    T.StructField("version", T.LongType()), T.StructField("folder", T.StringType()),
-])
 
 Part = tuple[int, int]                       # (routeId, key_range)
 Entry = tuple[int, "str | None"]             # (version, folder or None when empty)
@@ -89,15 +86,18 @@ class LakeTable:
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
         out = []
-        for name in files.list_subdirs(self.spark, self.manifest_path):
-            if name.startswith("v=") and files.exists(self.spark, f"{self.manifest_path}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
+        for name in files.list_files(self.spark, self.manifest_path):
+            if name.startswith("v=") and name.endswith(".json"):
+                out.append(int(name[2:-5]))
         return sorted(out)
 
+    def _manifest_file(self, version: int) -> str:
+        return f"{self.manifest_path}/v={version}.json"
+
     def manifest(self, version: int | None = None) -> dict[Part, Entry]:
         """(route, key range) -> (version, data folder or None when empty) as of ``version``.
 
-        Collected to the driver: one small row per partition of the table.
+        A small file with one entry per partition of the table, read on the driver.
         """
         if version is None:
             vs = self.versions()
@@ -105,16 +105,16 @@ class LakeTable:
                 return {}
             version = vs[-1]
         if version not in self._manifest_cache:
-            rows = (self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.manifest_path}/v={version}")
-                    .collect())
-            self._manifest_cache[version] = {(r.routeId, r[RANGE_COL]): (r.version, r.folder) for r in rows}
+            doc = json.loads(files.read_text(self.spark, self._manifest_file(version)))
+            self._manifest_cache[version] = {(e["routeId"], e[RANGE_COL]): (e["version"], e["folder"])
+                                             for e in doc["partitions"]}
         return dict(self._manifest_cache[version])
 
     def _write_manifest(self, version: int, entries: dict[Part, Entry]) -> None:
-        rows = [(r, k, v, f) for (r, k), (v, f) in sorted(entries.items())]
-        (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("overwrite").json(f"{self.manifest_path}/v={version}"))
-        self._written.add(f"{self.manifest_path}/v={version}")
+        doc = {"version": version, "partitions": [
+            {"routeId": r, RANGE_COL: k, "version": v, "folder": f} for (r, k), (v, f) in sorted(entries.items())]}
+        files.write_text(self.spark, self._manifest_file(version), json.dumps(doc))
+        self._written.add(self._manifest_file(version))
         self._manifest_cache[version] = dict(entries)
 
     # ----- reads --------------------------------------------------------------------------------
@@ -251,7 +251,7 @@ class LakeTable:
                 files.remove_tree(self.spark, f"{self.data_path}/{folder}/{self.partition_col}={r}/{RANGE_COL}={k}")
             rows.append((ver, r, k, folder, state))
         for v in vs[:-keep] if keep else vs:
-            mp = f"{self.manifest_path}/v={v}"
+            mp = self._manifest_file(v)
             if mp in self._written:
                 files.remove_tree(self.spark, mp)
                 self._manifest_cache.pop(v, None)

@@ -65,5 +65,7 @@ def test_capture_then_apply_reaches_new_snapshot(spark):
     assert table.apply(rows, 1)
     assert not table.apply(rows, 1)
     assert rows_of_spark(table.read()) == rows_of_spark(S.lake_rows(new))
+    assert table.apply(rows, 2)
+    assert rows_of_spark(table.read()) == rows_of_spark(S.lake_rows(new))
     # Route 7 lost its only live row and route 5 lost a moved row: both were rewritten.
-    assert {r: v for (r, _), (v, _) in table.manifest().items()} == {5: 1, 7: 1, 9: 1}
+    assert {r: v for (r, _), (v, _) in table.manifest(1).items()} == {5: 1, 7: 1, 9: 1}
