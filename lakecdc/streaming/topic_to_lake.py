@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakecdc.operators.envelope import decode_changes, extract_after_image, parse_envelope, decode_value
 from lakecdc.operators.merge import change_rows
-from lakecdc.schemas import DEFAULT_TOPIC
+from lakecdc.schemas import DEFAULT_TOPIC, REPORT_COLUMNS
 from lakecdc.sources.change_topic import for_topic
 from lakecdc.sources.tables import spread
 from lakecdc.table import files
@@ -26,6 +26,13 @@ def quarantine_rows(decoded: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "timestamp", "key", "value", "reason"))
 
 
+def narrow_decoded(decoded: DataFrame) -> DataFrame:
+    """The decoded columns that upserts and quarantine read; the raw value only where quarantined."""
+    keep_value = F.when(~F.col("reason").isin(SKIPPED_REASONS), F.col("value"))
+    return decoded.select("topic", "partition", "offset", "timestamp", "key", keep_value.alias("value"),
+                          "reason", "op", "ts_ms", *REPORT_COLUMNS, "before_record_id", "before_routeId")
+
+
 def upsert_batch_writer(table: LakeTable, quarantine_path: str | None = None):
     """The foreachBatch callback: decode, quarantine, then upsert the batch as commit ``batch_id``.
 
@@ -37,7 +44,7 @@ def upsert_batch_writer(table: LakeTable, quarantine_path: str | None = None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id in table.versions():
             return
-        decoded = decode_changes(spread(batch)).persist()
+        decoded = narrow_decoded(decode_changes(spread(batch))).persist()
         try:
             if quarantine_path:
                 (quarantine_rows(decoded).write.mode("overwrite")

@@ -49,10 +49,10 @@ Entry = tuple[int, "str | None"]             # (version, folder or None when emp
 class LakeTable:
     """Keyed, route-partitioned, versioned Parquet table maintained by upserts.
 
-    ``key_range_size`` record ids share a partition inside a route. ``write_parallelism`` fixes
-    the number of write tasks (rows spread by partition and a hash of the key, so one busy
-    partition is written by several tasks); when None, adaptive execution sizes the write tasks
-    and splits skewed ones.
+    ``key_range_size`` record ids share a partition inside a route, which bounds both the rows a
+    commit rewrites per touched partition and the input of each write task. By default each
+    partition is written by one task (one file per commit); ``write_parallelism`` instead fixes
+    the number of write tasks and spreads each partition over ``files_per_partition`` of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, policy: UpsertPolicy = UpsertPolicy(),
@@ -220,7 +220,10 @@ class LakeTable:
             bucket = F.pmod(F.xxhash64("record_id"), F.lit(self.files_per_partition))
             rows = rows.repartition(self.write_parallelism, F.col(col), F.col(RANGE_COL), bucket)
         else:
-            rows = rows.hint("rebalance", col, RANGE_COL)
+            # A (route, key range) partition holds at most key_range_size keys, so one task per
+            # partition has bounded input however busy the route is.
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartition(n, F.col(col), F.col(RANGE_COL))
         # Sorted keys inside each file keep row-group statistics tight for key lookups.
         (rows.sortWithinPartitions(col, RANGE_COL, "record_id")
          .write.mode("overwrite").partitionBy(col, RANGE_COL).parquet(out))
