@@ -16,17 +16,15 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only when the session has none (a local test session)
-    is a fresh local folder made and registered, so that every later call agrees.
+    Read from the session: ``spark.checkpoint.dir``, else the context's checkpoint folder. Only
+    when neither is set (a local test session) is a fresh local folder made and registered as
+    the context's checkpoint folder, so that every later call agrees.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakecdc-"))
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="lakecdc-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    if not spark.sparkContext.getCheckpointDir():
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     if base.startswith("file:"):
         base = base[len("file:"):]
