@@ -145,3 +145,29 @@ def test_start_position_is_fixed_by_the_first_run(spark, sf01):
 
 def test_start_position_latest_matches_duckdb(spark, odd):
     assert_same(L.start_position_latest(spark, odd), duck(odd), X.START_POSITION_LATEST_SQL, "start_position_latest")
+
+
+def test_failure_after_commit_replays_as_no_op(spark, sf01):
+    landing = _landing(spark, sf01, 3)
+    work = run_dir(spark, "after_commit")
+    table = LakeTable(spark, f"{work}/lake", STRICT_POLICY)
+    stream = read_change_stream(spark, path=landing, file_glob="*.parquet", max_files_per_trigger=1)
+    original_apply = table.apply
+    state = {"failed": False}
+
+    def apply_then_fail(changes, version):
+        result = original_apply(changes, version)
+        if version == 1 and not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError("injected failure after the commit")
+        return result
+
+    table.apply = apply_then_fail
+    q = start_topic_to_lake(stream, table, f"{work}/cp", query_name="after_commit", available_now=True)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    assert table.versions() == [0, 1]
+    q = start_topic_to_lake(stream, table, f"{work}/cp", query_name="after_commit", available_now=True)
+    q.awaitTermination()
+    assert table.versions() == [0, 1, 2]
+    assert rows_of_spark(table.read()) == rows_of_spark(L.lake_state(spark, sf01, STRICT_POLICY))
