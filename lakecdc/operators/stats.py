@@ -13,7 +13,8 @@ def nearest_rank_percentiles(df: DataFrame, group_cols: list[str], value_col: st
 
     Rows are first combined into (group, value) counts (map-side, so a hot group costs one row
     per distinct value and task), then a running sum over each group's distinct values finds
-    the ranks. No group's rows are ever collected in memory.
+    the ranks. No group's rows are ever collected in memory. Also returns each group's row
+    count (``_total``) and smallest and largest value (``_min``, ``_max``).
     """
     counts = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -22,4 +23,5 @@ def nearest_rank_percentiles(df: DataFrame, group_cols: list[str], value_col: st
               .withColumn("_total", F.sum("_n").over(totals)))
     aggs = [F.min(F.when(F.col("_cum") * 100 >= F.col("_total") * p, F.col(value_col))).alias(name)
             for name, p in percents.items()]
-    return ranked.groupBy(*group_cols).agg(F.first("_total").alias("_total"), *aggs)
+    return ranked.groupBy(*group_cols).agg(F.first("_total").alias("_total"), F.min(value_col).alias("_min"),
+                                           F.max(value_col).alias("_max"), *aggs)

@@ -111,31 +111,33 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def capture_lag_by_hour(spark: SparkSession, base: str) -> DataFrame:
-    """Per broker hour: insert count and min, median, 95th percentile and max capture delay."""
+    """Per broker hour: insert count and min, median, 95th percentile and max capture delay,
+    all from one pass of (hour, delay) counts."""
     ins = _valid_inserts(spark, base).withColumn("hour", F.date_trunc("hour", "timestamp"))
-    basic = ins.groupBy("hour").agg(F.count(F.lit(1)).alias("messages"),
-                                    F.min("lag_ms").alias("min_lag_ms"), F.max("lag_ms").alias("max_lag_ms"))
     pct = nearest_rank_percentiles(ins, ["hour"], "lag_ms", {"p50_lag_ms": 50, "p95_lag_ms": 95})
-    return basic.join(pct, "hour").select("hour", "messages", "min_lag_ms", "p50_lag_ms", "p95_lag_ms", "max_lag_ms")
+    return pct.select("hour", F.col("_total").alias("messages"), F.col("_min").alias("min_lag_ms"),
+                      "p50_lag_ms", "p95_lag_ms", F.col("_max").alias("max_lag_ms"))
 
 
 def stale_update_detection(spark: SparkSession, base: str) -> DataFrame:
     """Updates carrying an event_time older than one the key already had when they arrived.
 
-    The running maximum per key is split by broker hour: a window inside each (key, hour) and a
-    prefix maximum over the key's hourly maxima, so a key with a huge share of the traffic is
-    spread over many tasks and the result stays exact.
+    The running maximum per key is split by broker hour: a window inside each (key, hour), and
+    a prefix maximum over the key's hourly maxima joined back. A key with a huge share of the
+    traffic is spread over many tasks and the result stays exact. Both branches start from the
+    same shuffle, which Spark computes once.
     """
     d = _main_topic_changes(spark, base).filter(F.col("reason") == "ok")
     recs = once_per_record(d.select("topic", "partition", "offset", "timestamp", "op", "record_id", "event_time"))
     recs = recs.withColumn("_hour", F.date_trunc("hour", "timestamp"))
-    within = (Window.partitionBy("record_id", "_hour").orderBy("timestamp", "partition", "offset")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    hourly = recs.groupBy("record_id", "_hour").agg(F.max("event_time").alias("_hmax"))
+    in_hour = Window.partitionBy("record_id", "_hour")
+    running = in_hour.orderBy("timestamp", "partition", "offset").rowsBetween(Window.unboundedPreceding, -1)
+    timed = (recs.withColumn("_in_hour", F.max("event_time").over(running))
+             .withColumn("_hour_max", F.max("event_time").over(in_hour)))
+    hourly = timed.groupBy("record_id", "_hour").agg(F.max("_hour_max").alias("_hmax"))
     earlier = Window.partitionBy("record_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hourly = hourly.withColumn("_before_hour", F.max("_hmax").over(earlier)).drop("_hmax")
-    flagged = (recs.withColumn("_in_hour", F.max("event_time").over(within))
-               .join(hourly, ["record_id", "_hour"])
+    flagged = (timed.join(hourly, ["record_id", "_hour"])
                .withColumn("prior_max_event_time", F.greatest("_before_hour", "_in_hour")))
     return (flagged.filter((F.col("op") == "u") & F.col("prior_max_event_time").isNotNull()
                            & (F.col("event_time") < F.col("prior_max_event_time")))
@@ -153,22 +155,29 @@ def route_moves(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delete_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Each delete: is a tombstone for its key behind it, and is the key re-inserted later?"""
+    """Each delete: is a tombstone for its key behind it, and is the key re-inserted later?
+
+    One decode of the topic and two windows over its narrow rows: the last tombstone offset
+    per (topic, partition, message key), then the last valid upsert per record key.
+    """
     d = _main_topic_changes(spark, base)
-    deletes = once_per_record(d.filter((F.col("reason") == "delete") & F.col("before_record_id").isNotNull())
-                              .select("topic", "partition", "offset", "timestamp", "key",
-                                      F.col("before_record_id").alias("record_id")))
-    tombstones = (d.filter(F.col("value").isNull() & F.col("key").isNotNull())
-                  .groupBy("topic", "partition", "key").agg(F.max("offset").alias("last_tombstone")))
-    upserts = (d.filter(F.col("reason") == "ok").groupBy("record_id")
-               .agg(F.max(F.struct("timestamp", "partition", "offset")).alias("last_upsert")))
-    out = (deletes.join(tombstones, ["topic", "partition", "key"], "left")
-           .join(upserts, "record_id", "left"))
+    is_delete = (F.col("reason") == "delete") & F.col("before_record_id").isNotNull()
+    is_tomb = F.col("value").isNull() & F.col("key").isNotNull()
+    is_upsert = F.col("reason") == "ok"
+    rows = once_per_record(
+        d.filter(is_delete | is_tomb | is_upsert)
+        .select("topic", "partition", "offset", "timestamp", "key", is_delete.alias("_del"), is_tomb.alias("_tomb"),
+                is_upsert.alias("_up"),
+                F.when(is_delete, F.col("before_record_id")).otherwise(F.col("record_id")).alias("record_id")))
+    by_key = Window.partitionBy("topic", "partition", "key")
+    by_record = Window.partitionBy("record_id")
     order = F.struct("timestamp", "partition", "offset")
-    return out.select(
+    marked = (rows.withColumn("_last_tomb", F.max(F.when(F.col("_tomb"), F.col("offset"))).over(by_key))
+              .withColumn("_last_up", F.max(F.when(F.col("_up"), order)).over(by_record)))
+    return marked.filter("_del").select(
         "partition", "offset", "record_id",
-        F.coalesce(F.col("last_tombstone") > F.col("offset"), F.lit(False)).alias("has_tombstone"),
-        F.coalesce(F.col("last_upsert") > order, F.lit(False)).alias("reinserted"))
+        F.coalesce(F.col("key").isNotNull() & (F.col("_last_tomb") > F.col("offset")), F.lit(False)).alias("has_tombstone"),
+        F.coalesce(F.col("_last_up") > order, F.lit(False)).alias("reinserted"))
 
 
 def envelope_field_anomalies(spark: SparkSession, base: str) -> DataFrame:
