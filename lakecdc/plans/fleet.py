@@ -226,65 +226,65 @@ def route_headway(spark: SparkSession, base: str) -> DataFrame:
 
 # ----- leaders -------------------------------------------------------------------------------------
 
+def _timeline(df: DataFrame) -> DataFrame:
+    """Each report once as its own vehicle's row (``_lead``) and, when it names a leader, once
+    more as a follower row on the leader's timeline (``_vehicle`` = leadingVehicleId). One scan
+    feeds both sides of the as-of lookups below."""
+    me = F.struct(F.col("id").alias("_vehicle"), F.lit(True).alias("_lead"))
+    follower = F.when(F.col("leadingVehicleId").isNotNull(),
+                      F.struct(F.col("leadingVehicleId").alias("_vehicle"), F.lit(False).alias("_lead")))
+    sides = F.filter(F.array(me, follower), lambda x: x.isNotNull())
+    return df.select("*", F.inline(sides))
+
+
 def leading_vehicle_validity(spark: SparkSession, base: str) -> DataFrame:
-    """Is each named leading vehicle another known vehicle on the same route around that time?"""
-    df = bus_status(spark, base)
-    known = df.select(F.col("id").alias("leadingVehicleId")).distinct().withColumn("_known", F.lit(True))
-    followers = df.filter(F.col("leadingVehicleId").isNotNull())
-    # Interleave the leader's own reports with the follower reports on the (vehicle, route)
-    # timeline, and carry the nearest leader time forward and backward.
-    lead_rows = df.filter(F.col("event_time").isNotNull()).select(
-        F.col("id").alias("_vehicle"), "routeId", F.col("event_time").alias("_t"),
-        F.lit(None).cast("bigint").alias("record_id"), F.col("event_time").alias("_lead_t"))
-    foll_rows = followers.filter(F.col("event_time").isNotNull()).select(
-        F.col("leadingVehicleId").alias("_vehicle"), "routeId", F.col("event_time").alias("_t"),
-        "record_id", F.lit(None).cast("timestamp").alias("_lead_t"))
-    w = Window.partitionBy("_vehicle", "routeId").orderBy("_t")
-    timeline = lead_rows.unionByName(foll_rows)
-    near = (timeline
-            .withColumn("_before", F.last("_lead_t", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("_after", F.first("_lead_t", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing)))
-            .filter(F.col("record_id").isNotNull())
-            .select("record_id",
-                    (F.coalesce(_seconds(F.col("_t")) - _seconds(F.col("_before")) <= NEAR_SECONDS, F.lit(False))
-                     | F.coalesce(_seconds(F.col("_after")) - _seconds(F.col("_t")) <= NEAR_SECONDS, F.lit(False)))
-                    .alias("_near")))
-    out = followers.join(known, "leadingVehicleId", "left").join(near, "record_id", "left")
+    """Is each named leading vehicle another known vehicle on the same route around that time?
+
+    On each (vehicle, route) timeline the leader's own reports and its followers' reports are
+    interleaved; the nearest leader report before and after each follower report is carried
+    over by running windows, so no pairs are formed.
+    """
+    tl = _timeline(bus_status(spark, base).select("record_id", "id", "routeId", "leadingVehicleId", "event_time"))
+    lead_t = F.when(F.col("_lead"), F.col("event_time"))
+    route_line = Window.partitionBy("_vehicle", "routeId").orderBy("event_time")
+    marked = (tl
+              .withColumn("_known", F.max(F.col("_lead").cast("int")).over(Window.partitionBy("_vehicle")))
+              .withColumn("_before", F.last(lead_t, ignorenulls=True).over(
+                  route_line.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_after", F.first(lead_t, ignorenulls=True).over(
+                  route_line.rowsBetween(0, Window.unboundedFollowing))))
+    t = _seconds(F.col("event_time"))
+    near = (F.coalesce(t - _seconds(F.col("_before")) <= NEAR_SECONDS, F.lit(False))
+            | F.coalesce(_seconds(F.col("_after")) - t <= NEAR_SECONDS, F.lit(False)))
     status = (F.when(F.col("leadingVehicleId") == F.col("id"), "self")
-              .when(F.col("_known").isNull(), "unknown_vehicle")
+              .when(F.col("_known") != 1, "unknown_vehicle")
               .when(F.col("event_time").isNull(), "no_time")
-              .when(~F.coalesce(F.col("_near"), F.lit(False)), "other_route")
+              .when(~near, "other_route")
               .otherwise("ok"))
-    return out.select("record_id", "id", "leadingVehicleId", status.alias("status"))
+    return marked.filter(~F.col("_lead")).select("record_id", "id", "leadingVehicleId", status.alias("status"))
 
 
 def leader_follow_distance(spark: SparkSession, base: str) -> DataFrame:
     """For reports naming a leader: the leader's latest report at that moment (at most 120 s
     earlier, any route) and the distance between the two."""
     df = bus_status(spark, base).filter(F.col("event_time").isNotNull())
-    lead = F.struct(F.col("record_id").alias("rid"), F.col("event_time").alias("t"), "lat", "lon")
-    lead_rows = df.select(F.col("id").alias("_vehicle"), F.col("event_time").alias("_t"), F.lit(0).alias("_kind"),
-                          F.col("record_id").alias("_tie"), lead.alias("_lead"),
-                          F.lit(None).cast("bigint").alias("record_id"), F.lit(None).cast("int").alias("id"),
-                          F.lit(None).cast("int").alias("leadingVehicleId"),
-                          F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"))
-    foll = df.filter(F.col("leadingVehicleId").isNotNull())
-    foll_rows = foll.select(F.col("leadingVehicleId").alias("_vehicle"), F.col("event_time").alias("_t"),
-                            F.lit(1).alias("_kind"), F.col("record_id").alias("_tie"),
-                            F.lit(None).cast(lead_rows.schema["_lead"].dataType).alias("_lead"),
-                            "record_id", "id", "leadingVehicleId", "lat", "lon")
-    w = (Window.partitionBy("_vehicle").orderBy("_t", "_kind", "_tie")
+    tl = _timeline(df.select("record_id", "id", "leadingVehicleId", "event_time", "lat", "lon"))
+    lead = F.when(F.col("_lead"), F.struct(F.col("record_id").alias("rid"), F.col("event_time").alias("t"),
+                                           F.col("lat").alias("la"), F.col("lon").alias("lo")))
+    # Leader rows sort before follower rows at the same moment, and by record id among themselves,
+    # so the last leader row at or before a follower row is the as-of match with ties to the
+    # greater record id.
+    w = (Window.partitionBy("_vehicle").orderBy("event_time", F.col("_lead").desc(), "record_id")
          .rowsBetween(Window.unboundedPreceding, 0))
-    joined = (lead_rows.unionByName(foll_rows)
-              .withColumn("_latest", F.last("_lead", ignorenulls=True).over(w))
-              .filter(F.col("_kind") == 1))
-    gap = _seconds(F.col("_t")) - _seconds(F.col("_latest.t"))
+    joined = tl.withColumn("_latest", F.last(lead, ignorenulls=True).over(w)).filter(~F.col("_lead"))
+    gap = _seconds(F.col("event_time")) - _seconds(F.col("_latest.t"))
     found = F.col("_latest").isNotNull() & (gap <= NEAR_SECONDS)
     return joined.select(
         "record_id", "id", "leadingVehicleId",
         F.when(found, F.col("_latest.rid")).alias("leader_record_id"),
         F.when(found, gap).alias("gap_seconds"),
-        F.when(found, haversine_m(F.col("lat"), F.col("lon"), F.col("_latest.lat"), F.col("_latest.lon"))).alias("distance_m"))
+        F.when(found, haversine_m(F.col("lat"), F.col("lon"), F.col("_latest.la"), F.col("_latest.lo")))
+        .alias("distance_m"))
 
 
 # ----- bunching ------------------------------------------------------------------------------------
