@@ -27,11 +27,6 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_object(v: Column) -> Column:
-    """True when a variant holds a JSON object (an empty one included)."""
-    return json_type(v).startswith("OBJECT")
-
-
 def probe(v: Column, spark_type: str) -> Column:
     """Struct of the field's JSON type tag and its value read as the column's base type."""
     if spark_type not in _READ_AS:
@@ -61,8 +56,3 @@ def probed_wrong_type(p: Column, spark_type: str) -> Column:
     """True when the field is present, not JSON null, and of another JSON type."""
     tag, val = p.getField("tag"), p.getField("val")
     return F.coalesce(tag.isNotNull() & (tag != "VOID") & ~_matches(tag, val, spark_type), F.lit(False))
-
-
-def typed_value(v: Column, spark_type: str) -> Column:
-    """One-step form of ``probed_value`` for a variant column used once."""
-    return probed_value(probe(v, spark_type), spark_type)

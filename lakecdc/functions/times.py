@@ -6,19 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def millis_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp (a plain cast would read them as seconds)."""
-    return F.timestamp_millis(ms)
-
-
-def ts_to_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 def millis_to_date(ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond value; null stays null."""
     return F.to_date(F.timestamp_millis(ms))
-
-
-def hour_of(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)

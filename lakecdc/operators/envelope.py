@@ -19,8 +19,6 @@ from lakecdc.functions.json_types import probe, probed_value, probed_wrong_type
 from lakecdc.schemas import REPORT_FIELDS
 
 VALID_OPS = ["c", "r", "u", "d"]
-UPSERT_OPS = ["r", "c", "u"]
-KEY_FIELDS = ["record_id", "routeId", "event_time"]
 
 # Reasons of classify, in the order they are tested.
 REASONS = ["tombstone", "empty", "not_json", "no_payload", "bad_op", "delete", "bad_type", "missing_key", "ok"]
@@ -110,13 +108,3 @@ def decode_changes(messages: DataFrame) -> DataFrame:
     probes, typed, reason = _decode_columns(_gateway_key())
     df = with_columns_once(parse_envelope(decode_value(messages)), probes)
     return df.select("*", *typed).withColumn("reason", reason)
-
-
-def change_record_id(df: DataFrame) -> Column:
-    """The changed row's key: after.record_id, or before.record_id for deletes."""
-    return F.when(F.col("op") == "d", F.col("before_record_id")).otherwise(F.col("record_id"))
-
-
-def arrival_order() -> Column:
-    """Arrival order of a record on the topic: broker time, then partition, then offset."""
-    return F.struct(F.col("timestamp").alias("ts"), F.col("partition").alias("part"), F.col("offset").alias("off"))

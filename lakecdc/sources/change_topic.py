@@ -45,8 +45,3 @@ def read_change_stream(
 def for_topic(messages: DataFrame, topic: str | None) -> DataFrame:
     """Keep one topic's records (all topics when ``topic`` is None)."""
     return messages if topic is None else messages.filter(F.col("topic") == topic)
-
-
-def after_start(messages: DataFrame, start_ts) -> DataFrame:
-    """Records that landed strictly after ``start_ts``: what a query started at 'latest' then sees."""
-    return messages.filter(F.col("timestamp") > F.lit(start_ts).cast("timestamp"))

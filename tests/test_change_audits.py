@@ -3,7 +3,7 @@ import pytest
 from lakecdc.plans import change_audits as A
 from lakecdc.plans import expected_sql as X
 from lakecdc.plans import lake as L
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, rows_of_spark
 
 CASES = [
     (A.classify_change_messages, X.CLASSIFY_CHANGE_MESSAGES_SQL),
@@ -61,3 +61,12 @@ def test_heavy_routes_within_bounds(spark, request, which):
     assert {r for r, c in exact.items() if c >= 0.05 * n} <= set(got)
     assert all(exact[r] >= 0.04 * n for r in got)
     assert all(abs(got[r] - exact[r] / n) <= 0.005 for r in got)
+
+
+def test_quarantine_keeps_raw_values_of_faulty_records(spark, odd):
+    q = A.quarantine(spark, odd)
+    cls = A.classify_change_messages(spark, odd)
+    faulty = cls.filter(~cls.reason.isin("ok", "delete", "tombstone"))
+    assert rows_of_spark(q.select("topic", "partition", "offset", "reason")) == rows_of_spark(
+        faulty.select("topic", "partition", "offset", "reason"))
+    assert q.filter(q.value.isNull()).count() == 0
