@@ -17,17 +17,17 @@ def _stream(spark: SparkSession, base: str) -> DataFrame:
     return read_change_stream(spark, path=base, file_glob="change_messages.parquet")
 
 
-def _run_table_query(spark: SparkSession, base: str, name: str, build) -> DataFrame:
+def _run_table_query(spark: SparkSession, base: str, name: str, build, keys: list[str] | None = None) -> DataFrame:
     work = run_dir(spark, name)
     q = M.start_table_query(build(_stream(spark, base)), f"{work}/result", f"{work}/checkpoint",
-                            f"{name}_{work[-12:]}", available_now=True)
+                            f"{name}_{work[-12:]}", keys=keys, available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/result")
+    return M.read_result_table(spark, f"{work}/result", keys)
 
 
 def stream_route_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """Live reports and vehicles per route in five-minute event-time windows."""
-    return _run_table_query(spark, base, "route_window_counts", M.route_window_counts)
+    return _run_table_query(spark, base, "route_window_counts", M.route_window_counts, ["routeId", "window_start"])
 
 
 def stream_vehicle_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -37,12 +37,12 @@ def stream_vehicle_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_late_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Per route and broker hour, inserts that reached the topic more than ten minutes late."""
-    return _run_table_query(spark, base, "late_alerts", M.late_alerts)
+    return _run_table_query(spark, base, "late_alerts", M.late_alerts, ["routeId", "hour"])
 
 
 def stream_latest_vehicle_state(spark: SparkSession, base: str) -> DataFrame:
     """Each vehicle's latest known report, kept up to date from the change stream."""
-    return _run_table_query(spark, base, "latest_vehicle_state", M.latest_vehicle_state)
+    return _run_table_query(spark, base, "latest_vehicle_state", M.latest_vehicle_state, ["id"])
 
 
 def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:

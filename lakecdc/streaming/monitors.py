@@ -1,9 +1,9 @@
 """Streaming monitors over the change topic: dedup, live counts, sessions, lateness, latest state.
 
 Each monitor is a Structured Streaming query with a checkpoint. Aggregations run in complete
-mode and their state is keyed by what they report (route and window, vehicle and session,
-route and hour, vehicle), so it grows with the number of groups, not with the messages, and
-no message is dropped for arriving late. Each trigger rewrites the result table whole; the
+or update mode and their state is keyed by what they report (route and window, vehicle and
+session, route and hour, vehicle), so it grows with the number of groups, not with the
+messages. No message is dropped for arriving late. Each trigger rewrites the result table whole; the
 results are small summaries.
 """
 
@@ -79,18 +79,41 @@ def latest_vehicle_state(messages: DataFrame) -> DataFrame:
 
 
 def start_table_query(result: DataFrame, path: str, checkpoint: str, query_name: str,
-                      available_now: bool = False) -> StreamingQuery:
-    """Keep ``path`` equal to the current complete result, one overwrite per micro-batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    writer = (result.writeStream.queryName(query_name).outputMode("complete")
+                      keys: list[str] | None = None, available_now: bool = False) -> StreamingQuery:
+    """Maintain the monitor's result table at ``path``.
+
+    With ``keys`` (groups whose key never changes, such as a route and a fixed window) the query
+    runs in update mode: each micro-batch writes only the groups it changed, as its own folder,
+    and :func:`read_result_table` takes the newest row per key. Without keys (session windows,
+    whose key changes when sessions merge) each micro-batch rewrites the complete result.
+    Either way a replayed micro-batch overwrites its own output.
+    """
+    if keys:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        mode = "update"
+    else:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(path)
+        mode = "complete"
+    writer = (result.writeStream.queryName(query_name).outputMode(mode)
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def read_result_table(spark, path: str, keys: list[str] | None = None) -> DataFrame:
+    """The current result of a monitor written by :func:`start_table_query`."""
+    df = spark.read.parquet(path)
+    if not keys:
+        return df
+    cols = [c for c in df.columns if c != "batch_id"]
+    others = [c for c in cols if c not in keys]
+    newest = df.groupBy(*keys).agg(F.max(F.struct("batch_id", *others)).alias("_n"))
+    return newest.select(*keys, *[F.col(f"_n.{c}").alias(c) for c in others]).select(*cols)
+
+
 def start_dedup_query(messages: DataFrame, path: str, checkpoint: str, query_name: str,
                       available_now: bool = False) -> StreamingQuery:
     """Append each record once to Parquet files at ``path`` (exactly once through the sink log)."""
