@@ -29,8 +29,10 @@ def connected_components(edges: DataFrame, group: list[str], src: str, dst: str,
     """
     spark = edges.sparkSession
     shared_dir(spark)
+    # The edge list is read every round: compute it once and keep it in the checkpoint folder.
     both = (edges.select(*group, F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(*group, F.col(dst).alias("a"), F.col(src).alias("b"))))
+            .unionByName(edges.select(*group, F.col(dst).alias("a"), F.col(src).alias("b")))
+            .checkpoint())
     labels = both.select(*group, F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
     for _ in range(max_rounds):
         offers = (both.join(labels.withColumnRenamed("node", "a"), [*group, "a"])
