@@ -108,6 +108,16 @@ def visible(stored: DataFrame) -> DataFrame:
     return stored.filter(~F.col(DELETED)).select(*REPORT_COLUMNS)
 
 
-def current_state(decoded: DataFrame, policy: UpsertPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The lake table that applying every decoded change under ``policy`` yields (batch form)."""
-    return visible(latest_per_key(change_rows(decoded, policy), policy.identity))
+def current_state(decoded: DataFrame, policy: UpsertPolicy = DEFAULT_POLICY,
+                  columns: list[str] | None = None) -> DataFrame:
+    """The lake table that applying every decoded change under ``policy`` yields (batch form).
+
+    With ``columns``, only those report columns (and the key) are carried through the per-key
+    winner, which keeps the shuffled rows narrow when a consumer needs a few columns.
+    """
+    rows = change_rows(decoded, policy)
+    if columns is None:
+        return visible(latest_per_key(rows, policy.identity))
+    keep = [c for c in REPORT_COLUMNS if c in set(columns) | {"routeId", "record_id"}]
+    best = latest_per_key(rows.select(*keep, ORDER, DELETED), policy.identity)
+    return best.filter(~F.col(DELETED)).select(*keep)

@@ -42,9 +42,10 @@ def decoded_topic(spark: SparkSession, base: str, topic: str | None = DEFAULT_TO
 
 
 def lake_state(spark: SparkSession, base: str, policy: UpsertPolicy = DEFAULT_POLICY,
-               until=None) -> DataFrame:
-    """The lake table after every change up to ``until`` (broker time, inclusive), batch form."""
-    return current_state(decoded_topic(spark, base, DEFAULT_TOPIC, until=until), policy)
+               until=None, columns: list[str] | None = None) -> DataFrame:
+    """The lake table after every change up to ``until`` (broker time, inclusive), batch form;
+    with ``columns``, only those columns and the key."""
+    return current_state(decoded_topic(spark, base, DEFAULT_TOPIC, until=until), policy, columns)
 
 
 def stream_to_lake(spark: SparkSession, base: str, policy: UpsertPolicy = DEFAULT_POLICY,
@@ -105,7 +106,7 @@ def route_summary(lake: DataFrame) -> DataFrame:
 
 def lake_route_summary(spark: SparkSession, base: str) -> DataFrame:
     """Flagship serving query over the lake table the topic yields."""
-    return route_summary(lake_state(spark, base))
+    return route_summary(lake_state(spark, base, columns=["id", "kph", "event_time"]))
 
 
 def serving_projection(lake: DataFrame) -> DataFrame:
