@@ -171,3 +171,16 @@ def test_failure_after_commit_replays_as_no_op(spark, sf01):
     q.awaitTermination()
     assert table.versions() == [0, 1, 2]
     assert rows_of_spark(table.read()) == rows_of_spark(L.lake_state(spark, sf01, STRICT_POLICY))
+
+
+def test_each_commit_rewrites_exactly_the_partitions_its_changes_touch(spark, sf01):
+    report = T.partitioned_rewrite_touched_routes(spark, sf01)
+    written = {}
+    for r in report.collect():
+        written.setdefault(r.version, set()).add((r.routeId, r.key_range))
+    decoded = L.decoded_topic(spark, sf01).filter(F.col("reason") == "ok")
+    days = sorted(r[0] for r in L.decoded_topic(spark, sf01).select(F.to_date("timestamp")).distinct().collect())
+    for version, day in enumerate(days):
+        touched = {(r.routeId, r.record_id // 1_000_000) for r in
+                   decoded.filter(F.to_date("timestamp") == F.lit(day)).select("routeId", "record_id").collect()}
+        assert written.get(version, set()) == touched, day
