@@ -14,7 +14,7 @@ from lakecdc.operators.merge import DEFAULT_POLICY, UpsertPolicy, change_rows
 from lakecdc.plans.feed import ingest_feed, read_status_table
 from lakecdc.plans.lake import decoded_topic
 from lakecdc.schemas import FEED_RESPONSE_SCHEMA, STATUS_SCHEMA
-from lakecdc.session import run_dir, use_utc
+from lakecdc.session import default_state_partitions, run_dir, shuffle_partitions, use_utc
 from lakecdc.sources.change_topic import read_change_stream
 from lakecdc.streaming.topic_to_lake import start_topic_to_lake
 from lakecdc.table.lake_table import LakeTable
@@ -76,7 +76,8 @@ def start_feed_ingest(spark: SparkSession, responses: DataFrame, work: str, quer
               .option("checkpointLocation", f"{work}/checkpoint").foreachBatch(write))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with shuffle_partitions(spark, default_state_partitions(spark)):
+        return writer.start()
 
 
 def stream_feed_ingest(spark: SparkSession, base: str) -> DataFrame:

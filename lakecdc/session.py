@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 
@@ -34,3 +35,28 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/lakecdc/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextlib.contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n`` (the session's value after).
+
+    A streaming query copies the session's settings when it starts and records the number of
+    state partitions in its checkpoint, so starting it inside this block fixes that number for
+    the life of the checkpoint without changing the caller's session.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new streaming query: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism

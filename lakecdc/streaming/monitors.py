@@ -3,8 +3,9 @@
 Each monitor is a Structured Streaming query with a checkpoint. Aggregations run in complete
 or update mode and their state is keyed by what they report (route and window, vehicle and
 session, route and hour, vehicle), so it grows with the number of groups, not with the
-messages. No message is dropped for arriving late. Each trigger rewrites the result table whole; the
-results are small summaries.
+messages. No message is dropped for arriving late. Monitors with stable group keys write only
+the groups each micro-batch changed; session monitors rewrite their result whole. The number of
+state partitions is fixed when a checkpoint is new (by default one per core of the cluster).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakecdc.operators.envelope import decode_changes
 from lakecdc.schemas import DEFAULT_TOPIC
+from lakecdc.session import default_state_partitions, shuffle_partitions
 from lakecdc.sources.change_topic import for_topic
 
 LATE_MS = 600_000
@@ -79,7 +81,8 @@ def latest_vehicle_state(messages: DataFrame) -> DataFrame:
 
 
 def start_table_query(result: DataFrame, path: str, checkpoint: str, query_name: str,
-                      keys: list[str] | None = None, available_now: bool = False) -> StreamingQuery:
+                      keys: list[str] | None = None, available_now: bool = False,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Maintain the monitor's result table at ``path``.
 
     With ``keys`` (groups whose key never changes, such as a route and a fixed window) the query
@@ -100,7 +103,9 @@ def start_table_query(result: DataFrame, path: str, checkpoint: str, query_name:
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    spark = result.sparkSession
+    with shuffle_partitions(spark, state_partitions or default_state_partitions(spark)):
+        return writer.start()
 
 
 def read_result_table(spark, path: str, keys: list[str] | None = None) -> DataFrame:
@@ -115,11 +120,13 @@ def read_result_table(spark, path: str, keys: list[str] | None = None) -> DataFr
 
 
 def start_dedup_query(messages: DataFrame, path: str, checkpoint: str, query_name: str,
-                      available_now: bool = False) -> StreamingQuery:
+                      available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
     """Append each record once to Parquet files at ``path`` (exactly once through the sink log)."""
     out = dedup_landings(messages).select("topic", "partition", "offset", "key", "value", "timestamp")
     writer = (out.writeStream.queryName(query_name).format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    spark = messages.sparkSession
+    with shuffle_partitions(spark, state_partitions or default_state_partitions(spark)):
+        return writer.start()

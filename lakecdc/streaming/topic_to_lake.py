@@ -12,6 +12,7 @@ from lakecdc.operators.envelope import decode_changes, extract_after_image, pars
 from lakecdc.operators.merge import change_rows
 from lakecdc.schemas import DEFAULT_TOPIC, REPORT_COLUMNS
 from lakecdc.sources.change_topic import for_topic
+from lakecdc.session import default_state_partitions, shuffle_partitions
 from lakecdc.sources.tables import spread
 from lakecdc.table import files
 from lakecdc.table.lake_table import LakeTable
@@ -88,6 +89,7 @@ def start_topic_to_lake(
     available_now: bool = False,
     processing_time: str | None = None,
     start_position="earliest",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the named streaming query that decodes the topic and upserts into ``table``.
 
@@ -106,7 +108,9 @@ def start_topic_to_lake(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    spark = messages.sparkSession
+    with shuffle_partitions(spark, state_partitions or default_state_partitions(spark)):
+        return writer.start()
 
 
 def flattened_after_images(messages: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
@@ -122,4 +126,6 @@ def start_console(messages: DataFrame, *, topic: str | None = DEFAULT_TOPIC, fmt
         writer = writer.queryName(query_name)
     if fmt == "console":
         writer = writer.option("truncate", str(truncate).lower())
-    return writer.start()
+    spark = messages.sparkSession
+    with shuffle_partitions(spark, default_state_partitions(spark)):
+        return writer.start()

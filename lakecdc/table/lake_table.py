@@ -191,7 +191,7 @@ class LakeTable:
                 merged = keyed_upsert(existing, changes, self.policy)
                 folder = f"v={version}_{uuid.uuid4().hex[:8]}"
                 out = f"{self.data_path}/{folder}"
-                self._write(merged, out)
+                self._write(merged, out, len(touched))
                 self._written.add(out)
                 with_data = self._written_parts(out)
                 for p in touched:
@@ -213,7 +213,7 @@ class LakeTable:
                     found.add((r, int(range_dir.split("=", 1)[1])))
         return found
 
-    def _write(self, rows: DataFrame, out: str) -> None:
+    def _write(self, rows: DataFrame, out: str, parts: int) -> None:
         col = self.partition_col
         rows = rows.withColumn(RANGE_COL, self.key_range())
         if self.write_parallelism:
@@ -221,8 +221,8 @@ class LakeTable:
             rows = rows.repartition(self.write_parallelism, F.col(col), F.col(RANGE_COL), bucket)
         else:
             # A (route, key range) partition holds at most key_range_size keys, so one task per
-            # partition has bounded input however busy the route is.
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            # partition has bounded input however busy the route is; no more tasks than partitions.
+            n = max(1, min(parts, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
             rows = rows.repartition(n, F.col(col), F.col(RANGE_COL))
         # Sorted keys inside each file keep row-group statistics tight for key lookups.
         (rows.sortWithinPartitions(col, RANGE_COL, "record_id")
