@@ -12,7 +12,8 @@ from lakecdc.operators.capture import capture_changes, publish_changes, write_to
 from lakecdc.operators.ingest import poll_elements
 from lakecdc.operators.merge import DEFAULT_POLICY, UpsertPolicy, change_rows
 from lakecdc.plans.feed import ingest_feed, read_status_table
-from lakecdc.plans.lake import decoded_topic
+from lakecdc.operators.envelope import decode_changes
+from lakecdc.plans.lake import topic_messages
 from lakecdc.schemas import FEED_RESPONSE_SCHEMA, STATUS_SCHEMA
 from lakecdc.session import default_state_partitions, run_dir, shuffle_partitions, use_utc
 from lakecdc.sources.change_topic import read_change_stream
@@ -23,13 +24,17 @@ from lakecdc.table.lake_table import LakeTable
 def apply_in_daily_batches(spark: SparkSession, base: str, table: LakeTable) -> list[dt.date]:
     """Apply the change topic to ``table`` one UTC day of broker time per commit.
 
-    The day list is collected (one value per day); each day is one Spark job reading only that
-    day's records, pushed down to the scan.
+    The day list is collected from the raw topic (one value per day). Each day is one Spark
+    job whose broker-time range reaches the Parquet scan, so only that day's records are read
+    and decoded.
     """
-    decoded = decoded_topic(spark, base)
-    days = sorted(r[0] for r in decoded.select(F.to_date("timestamp")).distinct().collect())
+    use_utc(spark)
+    days = sorted(r[0] for r in topic_messages(spark, base).select(F.to_date("timestamp")).distinct().collect())
     for version, day in enumerate(days):
-        batch = decoded.filter(F.to_date("timestamp") == F.lit(day))
+        start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
+        tick = dt.timedelta(microseconds=1)   # timestamps have microsecond precision
+        batch = decode_changes(topic_messages(spark, base, after=start - tick,
+                                              until=start + dt.timedelta(days=1) - tick))
         table.apply(change_rows(batch, table.policy), version)
     return days
 
