@@ -18,17 +18,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from the session: ``spark.checkpoint.dir``, else the context's checkpoint folder. Only
-    when neither is set (a local test session) is a fresh local folder made and registered as
-    the context's checkpoint folder, so that every later call agrees.
+    when neither is set in a local session is a fresh local folder made and registered as the
+    context's checkpoint folder, so that every later call agrees. On a cluster each machine would
+    write to its own disk there, so a missing setting is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakecdc-"))
         base = spark.sparkContext.getCheckpointDir()
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     return base.rstrip("/")
 
 
