@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
@@ -17,6 +17,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def set_aside(df: DataFrame, text_col: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` under neutral column names plus a never-null ``text``, and the expressions that restore its columns.
+
+    Working columns can then have any name without clashing with those of the caller.
+    """
+    neutral = [f"in_{i}" for i in range(len(df.columns))]
+    text = F.coalesce(F.col(neutral[df.columns.index(text_col)]), F.lit("")).alias("text")
+    return df.toDF(*neutral).select(*neutral, text), [F.col(n).alias(c) for n, c in zip(neutral, df.columns, strict=True)]
+
+
 def words(text: Column) -> Column:
     """The words of a text in order (none for null)."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakecdc.functions.fence import with_columns_once
 from lakecdc.llm.boosting import BoostedTrees, fit
-from lakecdc.llm.columns import let
+from lakecdc.llm.columns import let, set_aside
 
 # Quantifiers are possessive where nothing after them could match their characters, so long runs cost linear time.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -90,9 +90,8 @@ def length_share(value: Column, dropped: str, share: float) -> Column:
     return F.length(F.regexp_replace(value, dropped, "")) >= share * F.length(value)
 
 
-def with_proposals(documents: DataFrame, text_col: str) -> DataFrame:
-    """(row, text, one column per checked kind, proposals with their features)."""
-    texts = documents.select(F.struct("*").alias("row")).withColumn("text", F.coalesce(F.col(f"row.`{text_col}`"), F.lit("")))
+def with_proposals(texts: DataFrame) -> DataFrame:
+    """``texts`` plus one column per checked kind, and the proposals with their features."""
     checked = with_columns_once(texts, checked_spans(F.col("text")))
     digits = F.col("text").rlike("[0-9@]")
     proposed = F.when(digits, F.filter(F.concat(matches(F.col("text"), TOKEN), matches(F.col("text"), DIGITS)),
@@ -111,7 +110,7 @@ def fit_span_model(documents: DataFrame, *, text_col: str = "text", precision: f
     def label(span: Column) -> Column:
         start = F.greatest(span["start"] - 24, F.lit(0))
         return overlaps(checked, span) | F.substring(F.col("text"), start + 1, span["start"] - start).rlike(CREDENTIAL)
-    rows = with_proposals(documents, text_col).where(F.size("proposals") > 0).select(F.explode(F.transform(
+    rows = with_proposals(documents.select(F.coalesce(text_col, F.lit("")).alias("text"))).where(F.size("proposals") > 0).select(F.explode(F.transform(
         "proposals", lambda s: F.struct(s["features"].alias("features"), label(s).cast("int").alias("label")))).alias("p"))
     counts = rows.groupBy("p.features").agg(F.sum("p.label").alias("positive"), F.count("*").alias("total")).collect()
     if not counts:
@@ -132,10 +131,11 @@ def find_personal_data(documents: DataFrame, model: BoostedTrees, *, text_col: s
     checked = F.concat("email", "ip", "card", "phone")
     accepted = F.filter("proposals", lambda s: ~overlaps(checked, s) & model.accepts(s["features"]))
     sorted_by_start = F.array_sort(F.transform(accepted, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-    found = with_columns_once(with_proposals(documents, text_col), {"accepted": F.array_distinct(sorted_by_start)})
+    texts, own_columns = set_aside(documents, text_col)
+    found = with_columns_once(with_proposals(texts), {"accepted": F.array_distinct(sorted_by_start)})
     apart = F.filter("accepted", lambda s, i: F.coalesce(F.get("accepted", i - 1)["end"] <= s["start"], F.lit(True)))
     other = F.transform(apart, lambda s: F.struct(F.lit("other").alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return found.select("row.*", F.concat(*map(tagged, KINDS[:4]), other).alias("personal"))
+    return found.select(*own_columns, F.concat(*map(tagged, KINDS[:4]), other).alias("personal"))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecdc.functions.fence import with_columns_once
-from lakecdc.llm.columns import WORD, let, position_span, sorted_grams, words
+from lakecdc.llm.columns import WORD, let, position_span, set_aside, sorted_grams, words
 
 SYMBOLS = r"[#*$%&|<>]+"
 STUTTER = r"(?<![^\x20\t])([^\x20\t]++)[\x20\t]\1(?![^\x20\t])"
@@ -71,8 +71,9 @@ def judge_documents(documents: DataFrame, *, text_col: str = "text", rules: Line
     in order) and kept. A null or empty text has no words, fails the base check and has an empty clean text. Lines
     without words are dropped from the clean text but count for nothing.
     """
-    text = F.coalesce(F.col(f"row.`{text_col}`"), F.lit(""))
-    parts = with_columns_once(documents.select(F.struct("*").alias("row")), {
+    texts, own_columns = set_aside(documents, text_col)
+    text = F.col("text")
+    parts = with_columns_once(texts, {
         "tokens": words(text),
         "lines": F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))})
     n_words = F.size("tokens").cast("long")
@@ -89,5 +90,5 @@ def judge_documents(documents: DataFrame, *, text_col: str = "text", rules: Line
     quality = F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                        base_failed.alias("base_failed"), F.array_join("clean_lines", "\n").alias("clean_text"),
                        kept.alias("kept"))
-    return measured.select("row.*", quality.alias("quality"))
+    return measured.select(*own_columns, quality.alias("quality"))
 
