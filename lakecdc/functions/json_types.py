@@ -22,6 +22,20 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 _READ_AS = {"int": "bigint", "bigint": "bigint", "double": "double", "string": "string", "boolean": "boolean"}
 
 
+def in_array(text: Column) -> Column:
+    """The text parsed as the first of two array elements; see :func:`complete_json`."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+
+def complete_json(wrapped: Column) -> Column:
+    """The value of :func:`in_array` if the text was one complete JSON value, else null.
+
+    The parser ignores what follows a value. Inside an array it cannot: more text breaks the array or changes its length.
+    """
+    item = lambda i: F.variant_get(wrapped, f"$[{i}]", "variant")
+    return F.when(item(1).isNotNull() & item(2).isNull(), item(0))
+
+
 def json_type(v: Column) -> Column:
     """Type tag of a variant value: BIGINT, DECIMAL(..), DOUBLE, STRING, BOOLEAN, VOID, OBJECT<..>, ARRAY<..>."""
     return F.schema_of_variant(v)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecdc.functions.fence import with_columns_once
-from lakecdc.functions.json_types import probe, probed_value, probed_wrong_type
+from lakecdc.functions.json_types import complete_json, in_array, probe, probed_value, probed_wrong_type
 from lakecdc.schemas import REPORT_FIELDS
 
 VALID_OPS = ["c", "r", "u", "d"]
@@ -34,10 +34,11 @@ def parse_envelope(df: DataFrame, text_col: str = "str_value") -> DataFrame:
 
     ``envelope_is_object`` tells a top-level object from an array or a scalar.
     """
-    return with_columns_once(df, {
-        "envelope": F.try_parse_json(F.col(text_col)),
+    wrapped = with_columns_once(df, {"_wrapped": in_array(F.col(text_col))})
+    return with_columns_once(wrapped, {
+        "envelope": complete_json(F.col("_wrapped")),
         "envelope_is_object": F.col(text_col).rlike(r"^\s*\{"),
-    })
+    }).drop("_wrapped")
 
 
 def _path(image: str, field: str) -> str:

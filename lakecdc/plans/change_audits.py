@@ -173,6 +173,7 @@ def delete_audit(spark: SparkSession, base: str) -> DataFrame:
     by_record = Window.partitionBy("record_id")
     order = F.struct("timestamp", "partition", "offset")
     marked = (rows.withColumn("_last_tomb", F.max(F.when(F.col("_tomb"), F.col("offset"))).over(by_key))
+              .filter(~F.col("_tomb"))  # tombstones carry no record id and would share one window
               .withColumn("_last_up", F.max(F.when(F.col("_up"), order)).over(by_record)))
     return marked.filter("_del").select(
         "partition", "offset", "record_id",

@@ -289,10 +289,9 @@ def leader_follow_distance(spark: SparkSession, base: str) -> DataFrame:
 
 # ----- bunching ------------------------------------------------------------------------------------
 
-# Latitude band height in degrees: two points within BUNCH_METRES on the sphere differ in
-# latitude by at most BUNCH_METRES / R radians (0.0018 degrees), so they fall in the same or
-# adjacent bands.
-BAND_DEGREES = 0.0018
+# Degrees of latitude per metre, rounded up: with bands as high as the search distance, two
+# points within that distance fall in the same or adjacent bands.
+DEGREES_PER_METRE = 9.0e-6
 
 
 def bunching_pairs(reports: DataFrame, metres: float = BUNCH_METRES) -> DataFrame:
@@ -302,7 +301,7 @@ def bunching_pairs(reports: DataFrame, metres: float = BUNCH_METRES) -> DataFram
     last = (df.groupBy("id", "routeId", "directionId", "minute")
             .agg(F.max(F.struct("event_time", "record_id", "lat", "lon")).alias("r"))
             .select("id", "routeId", "directionId", "minute", F.col("r.lat").alias("lat"), F.col("r.lon").alias("lon"))
-            .withColumn("band", F.floor(F.col("lat") / BAND_DEGREES).cast("bigint")))
+            .withColumn("band", F.floor(F.col("lat") / (metres * DEGREES_PER_METRE)).cast("bigint")))
     a = last.select(*[F.col(c).alias(f"{c}_a") if c in ("id", "lat", "lon") else F.col(c)
                       for c in ["id", "routeId", "directionId", "minute", "lat", "lon"]],
                     F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))

@@ -14,7 +14,7 @@ from lakecdc.operators.merge import (DEFAULT_POLICY, STRICT_POLICY, UpsertPolicy
 from lakecdc.schemas import DEFAULT_TOPIC, REPORT_COLUMNS, SERVING_COLUMNS
 from lakecdc.session import run_dir, use_utc
 from lakecdc.sources.change_topic import for_topic, read_change_stream
-from lakecdc.sources.tables import change_messages, spread
+from lakecdc.sources.tables import change_messages, landed_path, spread
 from lakecdc.streaming.topic_to_lake import start_topic_to_lake
 from lakecdc.table.lake_table import LakeTable
 
@@ -54,7 +54,7 @@ def stream_to_lake(spark: SparkSession, base: str, policy: UpsertPolicy = DEFAUL
     use_utc(spark)
     work = run_dir(spark, name)
     table = LakeTable(spark, f"{work}/lake", policy)
-    stream = read_change_stream(spark, path=base, file_glob="change_messages.parquet")
+    stream = read_change_stream(spark, path=landed_path(spark, base, "change_messages"), file_glob=None)
     query = start_topic_to_lake(stream, table, f"{work}/checkpoint", query_name=f"{name}_{work[-12:]}",
                                 quarantine_path=f"{work}/quarantine", available_now=True,
                                 start_position=start_position)

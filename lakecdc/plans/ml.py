@@ -21,11 +21,11 @@ GROUP = ["routeId", "directionId", "minute"]
 
 # ----- bunching platoons ---------------------------------------------------------------------------
 
-def connected_components(edges: DataFrame, group: list[str], src: str, dst: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, group: list[str], src: str, dst: str) -> DataFrame:
     """Smallest member id of each node's component, per group, by iterative label propagation.
 
     Each round every node takes the smallest label among itself and its neighbours; rounds stop
-    when no label changes (at most the component diameter plus one).
+    when no label changes.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, group: list[str], src: str, dst: str,
             .unionByName(edges.select(*group, F.col(dst).alias("a"), F.col(src).alias("b")))
             .checkpoint())
     labels = both.select(*group, F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
+    while True:
         offers = (both.join(labels.withColumnRenamed("node", "a"), [*group, "a"])
                   .groupBy(*group, F.col("b").alias("node")).agg(F.min("label").alias("offer")))
         nxt = (labels.join(offers, [*group, "node"], "left")
@@ -44,8 +44,7 @@ def connected_components(edges: DataFrame, group: list[str], src: str, dst: str,
         changed = nxt.filter("_changed").count()
         labels = nxt.drop("_changed")
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def bunching_platoons(spark: SparkSession, base: str) -> DataFrame:
@@ -66,8 +65,8 @@ def _nearest(centers: list[tuple[float, float]]) -> Column:
     return F.array_min(F.array(*cands)).getField("i")
 
 
-def kmeans_fixpoint(points: DataFrame, k: int, seed: int = 7, max_rounds: int = 200) -> list[tuple]:
-    """Lloyd iterations to an exact fixed point: every centre is the mean of the points nearest
+def kmeans_fixpoint(points: DataFrame, k: int, seed: int = 7) -> list[tuple]:
+    """Lloyd iterations to a fixed point (centres move by less than 1e-9 degrees): every centre is the mean of the points nearest
     to it and no cluster is empty. Starts from Spark ML's k-means|| centres."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -83,7 +82,7 @@ def kmeans_fixpoint(points: DataFrame, k: int, seed: int = 7, max_rounds: int =
             if (r.lat, r.lon) not in centers:
                 centers.append((r.lat, r.lon))
     stats: dict[int, tuple] = {}
-    for _ in range(max_rounds):
+    while True:
         assigned = points.withColumn("cluster", _nearest(centers))
         stats = {r.cluster: (r.lat, r.lon, r.n) for r in assigned.groupBy("cluster").agg(
             F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count(F.lit(1)).alias("n")).collect()}
@@ -99,7 +98,7 @@ def kmeans_fixpoint(points: DataFrame, k: int, seed: int = 7, max_rounds: int =
             centers[empty[0]] = (far.lat, far.lon)
             continue
         new = [(stats[i][0], stats[i][1]) for i in range(k)]
-        if max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(new, centers)) == 0.0:
+        if max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(new, centers)) < 1e-9:
             break
         centers = new
     return [(i, stats[i][0], stats[i][1], stats[i][2]) for i in range(k)]

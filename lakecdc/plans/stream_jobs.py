@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lakecdc.schemas import CHANGE_MESSAGE_SCHEMA
 from lakecdc.session import run_dir, use_utc
 from lakecdc.sources.change_topic import read_change_stream
+from lakecdc.sources.tables import landed_path
 from lakecdc.streaming import monitors as M
 from lakecdc.streaming.topic_to_lake import start_console
 
 
 def _stream(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_change_stream(spark, path=base, file_glob="change_messages.parquet")
+    return read_change_stream(spark, path=landed_path(spark, base, "change_messages"), file_glob=None)
 
 
 def _run_table_query(spark: SparkSession, base: str, name: str, build, keys: list[str] | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from lakecdc.plans.lake import topic_messages
 from lakecdc.schemas import FEED_RESPONSE_SCHEMA, STATUS_SCHEMA
 from lakecdc.session import default_state_partitions, run_dir, shuffle_partitions, use_utc
 from lakecdc.sources.change_topic import read_change_stream
+from lakecdc.sources.tables import landed_path
 from lakecdc.streaming.topic_to_lake import start_topic_to_lake
 from lakecdc.table.lake_table import LakeTable
 
@@ -89,8 +90,7 @@ def stream_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Ingest landed feed responses as a stream; return the operational table it built."""
     use_utc(spark)
     work = run_dir(spark, "feed_stream")
-    stream = (spark.readStream.schema(FEED_RESPONSE_SCHEMA).option("pathGlobFilter", "feed_responses.parquet")
-              .parquet(base))
+    stream = spark.readStream.schema(FEED_RESPONSE_SCHEMA).parquet(landed_path(spark, base, "feed_responses"))
     start_feed_ingest(spark, stream, work, f"feed_stream_{work[-12:]}", available_now=True).awaitTermination()
     return read_status_table(spark, f"{work}/bus_status")
 

@@ -14,7 +14,7 @@ def read_change_stream(
     *,
     fmt: str = "parquet",
     path: str | None = None,
-    file_glob: str = "change_messages*.parquet",
+    file_glob: str | None = "change_messages*.parquet",
     topic: str | None = None,
     bootstrap_servers: str | None = None,
     starting_offsets: str = "earliest",
@@ -25,7 +25,8 @@ def read_change_stream(
 
     ``fmt="kafka"`` subscribes to ``topic`` on ``bootstrap_servers`` from ``starting_offsets``
     (the Kafka connector must be on the classpath). ``fmt="parquet"`` follows a landing folder
-    whose files hold the same columns, one file per landed chunk, picked up in arrival order.
+    whose files hold the same columns, one file per landed chunk, picked up in arrival order;
+    without ``file_glob`` every file under ``path`` belongs to the topic.
     """
     use_utc(spark)
     if fmt == "kafka":
@@ -36,7 +37,9 @@ def read_change_stream(
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load()
-    reader = spark.readStream.schema(CHANGE_MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(CHANGE_MESSAGE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.format(fmt).load(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecdc.session import use_utc
+from lakecdc.table.files import exists
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -30,6 +31,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def landed_path(spark: SparkSession, base: str, name: str) -> str:
+    """Path pattern for streaming table ``name``, stored as one file or as a folder of files; an error if it is missing."""
+    if not exists(spark, f"{base.rstrip('/')}/{name}.parquet"):
+        raise FileNotFoundError(f"no table {name}.parquet under {base}")
+    return f"{base.rstrip('/')}/{name}[.]parquet"
+
+
 def change_messages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "change_messages")
 
