@@ -22,7 +22,7 @@ _SPACE_RUN = re.compile(r"\s (?:\s|$)")
 class TextEncoder:
     """Encodes batches of texts; keeps the ids of at most ``max_cached`` words, then starts over."""
 
-    def __init__(self, path: str, max_cached: int = 300_000):
+    def __init__(self, path: str, max_cached: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
