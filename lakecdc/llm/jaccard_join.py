@@ -8,7 +8,8 @@ Two documents link when the Jaccard similarity of their shingle sets reaches the
    any partner must share a part of is indexed: rare shingles one by one, frequent ones in combinations of two, for which
    the prefix is extended.
 3. Documents under one index entry are compared with a hub first, not with each other. What that joins is not compared
-   again; the remaining pairs of different groups are all verified, so no link between groups is lost.
+   again; of the remaining pairs of different groups, those whose bit signatures allow enough common shingles are all
+   verified, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from lakecdc.llm.stored import stored
 from lakecdc.llm.tokens import slices_by_size
 from lakecdc.llm.word_hashes import window_hashes, word_hashes
 
+SIGNATURE_BITS = 1024
+
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's shingles; a shorter text is one shingle, one without words has none."""
@@ -42,6 +45,15 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return sets
 
 
+def signature(tokens: np.ndarray) -> bytes:
+    """``SIGNATURE_BITS`` bits: whether an odd number of the tokens falls on each.
+
+    Two signatures differ in at most as many bits as there are tokens in only one of the two sets.
+    """
+    places = (tokens >> np.uint64(20)) % np.uint64(SIGNATURE_BITS)
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=SIGNATURE_BITS) & 1).tobytes()
+
+
 def count_shared(documents: DataFrame, words: int, buckets: int) -> DataFrame:
     """(id, n, shared): the size of each document's set and how many of its shingles other documents hold too.
 
@@ -150,13 +162,16 @@ def link_components(documents: DataFrame, *, words: int = 5, threshold: int = 75
             found = shingle_sets(batch["text"], words)
             yield pa.record_batch([
                 batch["id"], pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),
-                pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], ["id", "set_key", "tokens"])
+                pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
+                pa.array([np.frombuffer(signature(s), np.int64) for s in found], pa.list_(pa.int64()))],
+                ["id", "set_key", "tokens", "bits"])
 
     survivors = counts.where(enough(F.col("n"), F.col("shared"))).select("id")
     held = stored(known.join(survivors, "id", "left_semi").select("id", "text")
-                  .mapInArrow(sets, "id bigint, set_key binary, tokens array<bigint>"), "shingle-sets")
+                  .mapInArrow(sets, "id bigint, set_key binary, tokens array<bigint>, bits array<bigint>"), "shingle-sets")
     keys = stored(held.groupBy("set_key").agg(F.min("id").alias("rep")), "equal-sets")
-    distinct = held.join(keys, "set_key").where("id = rep").dropDuplicates(["id"]).select("id", F.size("tokens").alias("n"), "tokens")
+    distinct = (held.join(keys, "set_key").where("id = rep").dropDuplicates(["id"])
+                .select("id", F.size("tokens").alias("n"), "tokens", "bits"))
     distinct = stored(distinct, "distinct-sets")
 
     each = distinct.select("id", "n", F.explode("tokens").alias("token"))
@@ -181,6 +196,11 @@ def link_components(documents: DataFrame, *, words: int = 5, threshold: int = 75
         left, both = F.least(f"{a}.rest", f"{b}.rest"), F.col(f"{a}.n") + F.col(f"{b}.n")
         return left * (100 + threshold) >= both * threshold
 
+    def alike(a: str, b: str) -> Column:
+        """The signatures differ in no more places than the sets of a link may."""
+        differing = sum(F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(SIGNATURE_BITS // 64))
+        return differing * (100 + threshold) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - threshold)
+
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose sets are similar enough."""
         side = lambda name: distinct.select(F.col("id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
@@ -191,21 +211,18 @@ def link_components(documents: DataFrame, *, words: int = 5, threshold: int = 75
 
     labels = distinct.select("id", F.col("id").alias("label"))
     for turn in range(hub_rounds + 1):
-        grouped = entries.join(labels, "id")
+        grouped = entries.join(labels, "id").join(distinct.select("id", "bits"), "id")
         open_entries = grouped.groupBy("entry").agg(
-            F.max_by(F.struct("id", "n", "rest", "label"), F.xxhash64("id", "entry", F.lit(turn))).alias("hub"),
+            F.max_by(F.struct("id", "n", "rest", "label", "bits"), F.xxhash64("id", "entry", F.lit(turn))).alias("hub"),
             F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         if turn < hub_rounds:
             met = grouped.alias("x").join(open_entries.select("entry", "hub.*").alias("y"), "entry")
-            pairs = (met.where((F.col("x.label") != F.col("y.label")) & possible("x", "y"))
-                     .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.count("*").alias("times"))
-                     .groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b")))
+            differ = F.col("x.label") != F.col("y.label")
         else:
             left = stored(grouped.join(open_entries.select("entry"), "entry"), "open-entries")
-            met = left.alias("x").join(left.alias("y"), "entry")
-            pairs = (met.where((F.col("x.label") < F.col("y.label")) & possible("x", "y"))
-                     .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-        labels = connect(labels, verified(pairs))
+            met, differ = left.alias("x").join(left.alias("y"), "entry"), F.col("x.label") < F.col("y.label")
+        pairs = met.where(differ & possible("x", "y") & alike("x", "y"))
+        labels = connect(labels, verified(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()))
 
     members = (held.select("id", "set_key").join(keys, "set_key").join(labels.withColumnRenamed("id", "rep"), "rep")
                .groupBy("id").agg(F.min("label").alias("label")))
