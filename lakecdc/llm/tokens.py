@@ -7,6 +7,7 @@ are reused. The ids equal those of encoding the whole text at once.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -30,7 +31,12 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._drops_white_space = not self._tokenizer.encode(" \n", add_special_tokens=False).ids
         self._max_cached = max_cached
-        self._cache: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Word numbers, and per number where its ids start in one growing array."""
+        self._numbers: dict[str, int] = {}
+        self._ids, self._starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids start in it (one more entry at the end)."""
@@ -50,12 +56,15 @@ class TextEncoder:
         if first is not None:  # every word but a text's first one carries the space before it
             codes = codes + len(distinct)
             codes[first[first < len(codes)] - words.offsets[0].as_py()] -= len(distinct)
-            used, codes = np.unique(codes, return_inverse=True)
-            distinct = [distinct[c] if c < len(distinct) else " " + distinct[c - len(distinct)] for c in used.tolist()]
-        ids, starts = self._ids_of(distinct)
-        lengths = np.diff(starts)[codes]
+            used = np.zeros(2 * len(distinct), bool)
+            used[codes] = True
+            codes = (np.cumsum(used) - 1)[codes]
+            distinct = [distinct[c] if c < len(distinct) else " " + distinct[c - len(distinct)]
+                        for c in np.flatnonzero(used).tolist()]
+        numbers = self._numbers_of(distinct)[codes]
+        starts, lengths = self._starts[:-1][numbers], np.diff(self._starts)[numbers]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        flat = ids[np.repeat(starts[:-1][codes] - ends[:-1], lengths) + np.arange(ends[-1])]
+        flat = self._ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
         return flat, ends[bounds]
 
     def _encode_some_whole(self, texts: pa.Array, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,20 +74,22 @@ class TextEncoder:
                          else self.encode(pa.array([text], pa.large_string()))[0])
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
 
-    def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        cache = self._cache
-        found = [cache.get(w) for w in words]
-        new = [i for i, ids in enumerate(found) if ids is None]
+    def _numbers_of(self, words: list[str]) -> np.ndarray:
+        """The number of each word, after encoding those not seen before."""
+        if len(self._numbers) > self._max_cached:
+            self._forget()
+        numbers = np.fromiter(map(self._numbers.get, words, itertools.repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(numbers < 0)
+        new, ids, lengths = [words[i] for i in missing.tolist()], [self._ids], []
         for at in range(0, len(new), 5000):
-            some = new[at:at + 5000]
-            for i, e in zip(some, self._tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False),
-                            strict=True):
-                found[i] = np.array(e.ids, np.uint32).tobytes()
-        if len(cache) + len(new) > self._max_cached:
-            cache.clear()
-        cache.update((words[i], found[i]) for i in new[:self._max_cached])
-        starts = np.concatenate([[0], np.cumsum([len(b) // 4 for b in found])]).astype(np.int64)
-        return np.frombuffer(b"".join(found), np.uint32), starts
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(new[at:at + 5000], add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
+        numbers[missing] = np.arange(len(missing)) + len(self._numbers)
+        self._numbers.update(zip(new, numbers[missing].tolist(), strict=True))
+        self._ids = np.concatenate(ids)
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths, dtype=np.int64)])
+        return numbers
 
 
 @functools.cache
