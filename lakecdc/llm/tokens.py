@@ -21,7 +21,7 @@ _SPACE_RUN = re.compile(r"\s (?:\s|$)")
 
 
 class TextEncoder:
-    """Encodes batches of texts; keeps the ids of at most ``max_cached`` words, then starts over."""
+    """Encodes batches of texts; keeps the ids of words seen, and starts over once they are more than ``max_cached``."""
 
     def __init__(self, path: str, max_cached: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -16,7 +16,7 @@ from lakecdc.llm import pii
 from lakecdc.llm.boosting import BoostedTrees, fit
 from lakecdc.llm.columns import count_words
 from lakecdc.llm.html_wrappers import extract_text
-from lakecdc.llm.jaccard_join import link_components
+from lakecdc.llm.jaccard_join import link_components, signature
 from lakecdc.llm.mixing import mix_sources
 from lakecdc.llm.order_minhash import fingerprint, likeness, with_next
 from lakecdc.llm.packing import pack_documents, pack_pieces, sequences, token_pieces
@@ -70,6 +70,14 @@ def test_similar_documents_form_the_components_of_all_links(documents, frequent_
     assert [(r.id, r.n_shingles, r.component_id) for r in got] == [(i, len(s), smallest[i]) for i, s in enumerate(sets)]
 
 
+def test_signatures_differ_in_no_more_bits_than_the_sets_in_tokens():
+    tokens = np.random.default_rng(5).integers(0, 2 ** 63, 3000).astype(np.uint64)
+    for size, shared in [(0, 0), (5, 5), (40, 31), (300, 260), (2000, 1500)]:
+        a, b = tokens[:size], tokens[size - shared:2 * size - shared]
+        differing = int.from_bytes(signature(a)) ^ int.from_bytes(signature(b))
+        assert differing.bit_count() <= 2 * (size - shared)
+
+
 def test_repeated_passages_are_cut_from_later_documents(documents):
     words, first = [WORD.findall(t or "") for t in TEXTS], {}
     for i, w in enumerate(words):
