@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecdc.schemas import DEFAULT_TOPIC, STATUS_COLUMNS
+from lakecdc.schemas import CHANGE_MESSAGE_SCHEMA, DEFAULT_TOPIC, STATUS_COLUMNS
+from lakecdc.table.files import exists
 
 
 def capture_changes(old: DataFrame, new: DataFrame, key: str = "record_id",
@@ -45,20 +46,17 @@ def envelope_image(image: Column) -> Column:
     return F.when(image.isNotNull(), F.struct(*fields))
 
 
-def publish_changes(changes: DataFrame, *, server: str = "dbserver1", database: str = "demo",
-                    table: str = "bus_status", ts_ms: dt.datetime | None = None,
-                    partitions: int = 6, first_offset: int = 0, topic: str | None = None) -> DataFrame:
+def publish_changes(changes: DataFrame, captured_at: dt.datetime, *, server: str = "dbserver1", database: str = "demo",
+                    table: str = "bus_status", partitions: int = 6, first_offset: int = 0, topic: str | None = None) -> DataFrame:
     """Wrap each change in a JSON envelope, as rows with the columns of the Kafka source/sink.
 
-    Null fields are written explicitly. ``ts_ms`` (the capture time) defaults to the row's own
-    insert time so that output does not depend on the clock. Offsets increase within each
-    output task from ``first_offset``; a Kafka sink assigns its own.
+    Null fields are written explicitly. ``captured_at`` is when the changes were found: it orders a
+    delete after the insert that an earlier capture published. Offsets increase within each
+    output task from ``first_offset`` (:func:`next_offset` of a topic that already holds records);
+    a Kafka sink assigns its own.
     """
     topic = topic or f"{server}.{database}.{table}"
-    capture_ms = (F.lit(int(ts_ms.timestamp() * 1000)) if ts_ms is not None
-                  else F.coalesce(F.col("after.event_time"), F.col("before.event_time")).cast("timestamp"))
-    if ts_ms is None:
-        capture_ms = F.coalesce(F.unix_millis(capture_ms), F.lit(0))
+    capture_ms = F.lit(int(captured_at.timestamp() * 1000)).cast("bigint")
     payload = F.struct(
         envelope_image(F.col("before")).alias("before"),
         envelope_image(F.col("after")).alias("after"),
@@ -75,6 +73,14 @@ def publish_changes(changes: DataFrame, *, server: str = "dbserver1", database:
         F.timestamp_millis(capture_ms).alias("timestamp"), F.lit(0).alias("timestampType"))
 
 
+def next_offset(spark: SparkSession, path: str) -> int:
+    """The first offset above all those landed at ``path`` (0 for a new topic)."""
+    if not exists(spark, path):
+        return 0
+    last = spark.read.schema(CHANGE_MESSAGE_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def write_topic(messages: DataFrame, path: str | None = None, *, bootstrap_servers: str | None = None,
                 topic: str = DEFAULT_TOPIC) -> None:
     """Land messages: to Kafka when servers are given, else append as Parquet files at ``path``."""

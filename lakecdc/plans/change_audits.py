@@ -15,7 +15,7 @@ from lakecdc.operators.envelope import decode_changes
 from lakecdc.operators.stats import nearest_rank_percentiles
 from lakecdc.plans.lake import decoded_topic, topic_messages
 from lakecdc.schemas import DEFAULT_DATABASES, DEFAULT_TOPIC, REPORT_COLUMNS, REPORT_FIELDS
-from lakecdc.streaming.topic_to_lake import quarantine_rows
+from lakecdc.session import run_dir
 
 RECORD_KEY = ["topic", "partition", "offset"]
 LATE_MS = 600_000
@@ -27,15 +27,24 @@ def once_per_record(df: DataFrame) -> DataFrame:
 
 
 def classify_change_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Every landed record of every topic with its op, key and first failing check."""
-    d = decoded_topic(spark, base, topic=None)
-    record_id = F.when(F.col("op") == "d", F.col("before_record_id")).otherwise(F.col("record_id"))
-    return once_per_record(d.select("topic", "partition", "offset", "op", record_id.alias("record_id"), "reason"))
+    """Every landed record of every topic with its op, key and first failing check.
+
+    The records that are not ``ok`` are also written, with their raw key and value, as a quarantine table."""
+    return classify_to(decoded_topic(spark, base, topic=None), run_dir(spark, "classified"))
 
 
-def quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Records that are neither usable, deletes nor tombstones, with their raw value."""
-    return once_per_record(quarantine_rows(decoded_topic(spark, base, topic=None)))
+def classify_to(decoded: DataFrame, path: str) -> DataFrame:
+    """Write the class of each decoded record to ``path``, split by ``quarantined``, and return the classes.
+
+    The folder ``quarantined=true`` is the quarantine table: every record that is not ``ok``, with its raw value."""
+    record_id = F.when(F.col("op") == "d", F.col("before_record_id")).otherwise(F.col("record_id"))
+    bad = F.col("reason") != "ok"
+    records = once_per_record(decoded.select(
+        "topic", "partition", "offset", "op", record_id.alias("record_id"), "reason", F.when(bad, F.col("key")).alias("key"),
+        F.when(bad, F.col("value")).alias("value"), bad.alias("quarantined")))
+    records.write.partitionBy("quarantined").parquet(path)
+    return (decoded.sparkSession.read.schema(records.schema).parquet(path)
+            .select("topic", "partition", "offset", "op", "record_id", "reason"))
 
 
 def partition_offset_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -68,7 +77,7 @@ def redelivered_messages(spark: SparkSession, base: str) -> DataFrame:
     d = decoded_topic(spark, base, topic=None)
     is_payload = F.try_variant_get(F.col("envelope"), "$.payload", "struct<op:variant>").isNotNull()
     recs = (d.filter(F.col("envelope_is_object") & is_payload)
-            .select("topic", "partition", "offset", "timestamp", _payload_fingerprint().alias("fp")))
+            .select("topic", "partition", "offset", "timestamp", F.sha2(_payload_fingerprint(), 256).alias("fp")))
     recs = once_per_record(recs)
     groups = recs.groupBy("topic", "fp").agg(
         F.count(F.lit(1)).alias("copies"),

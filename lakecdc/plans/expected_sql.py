@@ -136,6 +136,12 @@ SELECT {REPORT_LIST} FROM ranked WHERE rn = 1 AND NOT is_delete
 
 
 TOPIC_TO_LAKE_SQL = lake_state_sql()
+LAKE_SQL_ACCESS_SQL = f"""
+WITH lake AS ({TOPIC_TO_LAKE_SQL})
+SELECT routeId, directionId, count(*) AS reports, count(DISTINCT id) AS vehicles, avg(kph) AS avg_kph,
+       to_timestamp(max(event_time) / 1000) AS last_report
+FROM lake GROUP BY routeId, directionId
+"""
 LAKE_UPSERT_EVENT_TIME_ORDER_SQL = lake_state_sql(ordering="event_time")
 LAKE_UPSERT_GLOBAL_KEYS_SQL = lake_state_sql(key_scope="global")
 LAKE_UPSERT_APPLY_DELETES_SQL = lake_state_sql(deletes="apply")

@@ -118,7 +118,8 @@ def stop_hotspot_clusters(spark: SparkSession, base: str, k: int = 20) -> DataFr
 
 # ----- speed model ---------------------------------------------------------------------------------
 
-MIN_GROUP_REPORTS = 30
+# A group's own median weighs as much as the wider group's when the group has this many reports.
+PRIOR_REPORTS = 30
 
 
 def _median(col: str) -> Column:
@@ -137,16 +138,17 @@ def fit_speed_model(train: DataFrame) -> dict:
 
 
 def predict_speed(model: dict, rows: DataFrame) -> DataFrame:
-    """Predicted kph per row: the most specific table with enough training reports."""
+    """Predicted kph per row: from all routes down to the most specific group, each median is blended with
+    the wider group's estimate in proportion to the group's reports."""
     r = rows.withColumn("hod", F.hour("event_time"))
     r = (r.join(model["rdh"], ["routeId", "directionId", "hod"], "left")
          .join(model["rh"], ["routeId", "hod"], "left")
          .join(model["r"], ["routeId"], "left"))
-    pred = (F.when(F.col("n_rdh") >= MIN_GROUP_REPORTS, F.col("m_rdh"))
-            .when(F.col("n_rh") >= MIN_GROUP_REPORTS, F.col("m_rh"))
-            .when(F.col("n_r").isNotNull(), F.col("m_r"))
-            .otherwise(F.lit(model["all"])))
-    return r.withColumn("predicted_kph", pred.cast("double"))
+    pred = F.lit(model["all"]).cast("double")
+    for level in ("r", "rh", "rdh"):
+        n = F.coalesce(f"n_{level}", F.lit(0))
+        pred = (n * F.coalesce(F.col(f"m_{level}"), F.lit(0)) + PRIOR_REPORTS * pred) / (n + PRIOR_REPORTS)
+    return r.withColumn("predicted_kph", pred)
 
 
 def speed_model_route_hour(spark: SparkSession, base: str) -> DataFrame:
@@ -195,15 +197,20 @@ def report_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
 SHAPE_CELL_DEGREES = 0.002
 
 
-def route_shape_inference(spark: SparkSession, base: str, min_reports: int = 2) -> DataFrame:
+def route_shape_inference(spark: SparkSession, base: str) -> DataFrame:
     """Each route and direction's path as an ordered line of points.
 
     Reports are split into trips per vehicle and direction (ten-minute silences split them).
     Each report gets its progress along its trip (0 at the first report, 1 at the last).
     Positions are pooled into cells of about 200 m; a cell's place on the path is the median
-    progress of its reports, and its point is their mean position.
+    progress of its reports, and its point is their mean position. A trip of one report has no
+    progress: it counts towards its cell's point only, and a cell of such trips alone lies at 0.5.
     """
-    df = (bus_status(spark, base)
+    return route_shapes(bus_status(spark, base))
+
+
+def route_shapes(reports: DataFrame) -> DataFrame:
+    df = (reports
           .filter(F.col("event_time").isNotNull() & F.col("directionId").isNotNull()
                   & ~at_null_island(F.col("lat"), F.col("lon"))))
     keys = ["id", "routeId", "directionId"]
@@ -214,13 +221,11 @@ def route_shape_inference(spark: SparkSession, base: str, min_reports: int = 2)
     tw = Window.partitionBy(*keys, "trip")
     prog = (trips.withColumn("_rank", F.row_number().over(tw.orderBy("event_time", "record_id")) - 1)
             .withColumn("_n", F.count(F.lit(1)).over(tw))
-            .filter(F.col("_n") >= 2)
-            .withColumn("progress", F.col("_rank") / (F.col("_n") - 1)))
+            .withColumn("progress", F.when(F.col("_n") > 1, F.col("_rank") / (F.col("_n") - 1))))
     cells = (prog.groupBy("routeId", "directionId",
                           F.floor(F.col("lat") / SHAPE_CELL_DEGREES).alias("cy"),
                           F.floor(F.col("lon") / SHAPE_CELL_DEGREES).alias("cx"))
-             .agg(_median("progress").alias("progress"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"),
-                  F.count(F.lit(1)).alias("reports"))
-             .filter(F.col("reports") >= min_reports))
+             .agg(F.coalesce(_median("progress"), F.lit(0.5)).alias("progress"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"),
+                  F.count(F.lit(1)).alias("reports")))
     seq = F.row_number().over(Window.partitionBy("routeId", "directionId").orderBy("progress", "cy", "cx"))
     return cells.select("routeId", "directionId", seq.cast("int").alias("seq"), "lat", "lon", "progress", "reports")

@@ -42,11 +42,14 @@ def snapshot_changes(spark: SparkSession, base: str) -> DataFrame:
 def snapshot_to_change_topic(spark: SparkSession, base: str) -> DataFrame:
     """Compare the two snapshots and publish one change envelope per changed row.
 
-    The envelopes land as Parquet files in a fresh folder under the shared folder; the result
-    lists each change with its changed columns and routes.
+    The changes and their envelopes land as Parquet files in a fresh folder under the shared folder,
+    so the snapshots are compared once; the result lists each change with its changed columns and routes.
     """
-    changes = snapshot_changes(spark, base)
-    write_topic(publish_changes(changes), f"{run_dir(spark, 'snapshot_topic')}/topic")
+    work = run_dir(spark, "snapshot_topic")
+    found = snapshot_changes(spark, base)
+    found.write.parquet(f"{work}/changes")
+    changes = spark.read.schema(found.schema).parquet(f"{work}/changes")
+    write_topic(publish_changes(changes, dt.datetime.now(dt.timezone.utc)), f"{work}/topic")
     return changes.select("record_id", "op", "changed_columns",
                           F.col("before.routeId").alias("route_before"), F.col("after.routeId").alias("route_after"))
 

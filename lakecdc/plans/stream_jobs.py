@@ -10,7 +10,7 @@ from lakecdc.session import run_dir, use_utc
 from lakecdc.sources.change_topic import read_change_stream
 from lakecdc.sources.tables import landed_path
 from lakecdc.streaming import monitors as M
-from lakecdc.streaming.topic_to_lake import start_console
+from lakecdc.streaming.topic_to_lake import flattened_after_images, start_console
 
 
 def _stream(spark: SparkSession, base: str) -> DataFrame:
@@ -56,16 +56,17 @@ def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
         "topic", "partition", "offset", "key", "value", "timestamp")
 
 
-def topic_to_console(spark: SparkSession, base: str, sink: str = "memory") -> DataFrame:
+def topic_to_console(spark: SparkSession, base: str, sink: str = "parquet") -> DataFrame:
     """Development run: the flattened after image of every record, one row per record.
 
-    Prints to the console with ``sink="console"``; the registered run uses the in-memory sink
-    so that its rows can be returned. Neither keeps a durable checkpoint.
+    Prints to the console with ``sink="console"`` and returns no rows then; by default the rows go through files,
+    so that they can be returned without passing through the driver.
     """
     work = run_dir(spark, "console")
-    name = f"console_{work[-12:]}"
     stream = M.dedup_landings(_stream(spark, base))
-    q = start_console(stream, fmt=sink, query_name=name)
+    files = {"path": f"{work}/rows", "checkpointLocation": f"{work}/checkpoint"} if sink == "parquet" else None
+    q = start_console(stream, fmt=sink, query_name=f"console_{work[-12:]}", options=files)
     q.processAllAvailable()
     q.stop()
-    return spark.table(name)
+    schema = flattened_after_images(_stream(spark, base)).schema
+    return spark.read.schema(schema).parquet(f"{work}/rows") if files else spark.createDataFrame([], schema)

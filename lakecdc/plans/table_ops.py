@@ -15,7 +15,7 @@ from lakecdc.plans.feed import ingest_feed, read_status_table
 from lakecdc.operators.envelope import decode_changes
 from lakecdc.plans.lake import topic_messages
 from lakecdc.schemas import FEED_RESPONSE_SCHEMA, STATUS_SCHEMA
-from lakecdc.session import default_state_partitions, run_dir, shuffle_partitions, use_utc
+from lakecdc.session import run_dir, use_utc
 from lakecdc.sources.change_topic import read_change_stream
 from lakecdc.sources.tables import landed_path
 from lakecdc.streaming.topic_to_lake import start_topic_to_lake
@@ -82,8 +82,7 @@ def start_feed_ingest(spark: SparkSession, responses: DataFrame, work: str, quer
               .option("checkpointLocation", f"{work}/checkpoint").foreachBatch(write))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with shuffle_partitions(spark, default_state_partitions(spark)):
-        return writer.start()
+    return writer.start()
 
 
 def stream_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -103,7 +102,7 @@ def feed_to_lake_end_to_end(spark: SparkSession, base: str) -> DataFrame:
     ingest_feed(spark, polls, f"{work}/bus_status", f"{work}/feed_rejects")
     table_now = read_status_table(spark, f"{work}/bus_status")
     empty = spark.createDataFrame([], STATUS_SCHEMA)
-    write_topic(publish_changes(capture_changes(empty, table_now)), f"{work}/topic")
+    write_topic(publish_changes(capture_changes(empty, table_now), dt.datetime.now(dt.timezone.utc)), f"{work}/topic")
     lake = LakeTable(spark, f"{work}/lake", DEFAULT_POLICY)
     stream = read_change_stream(spark, path=f"{work}/topic", file_glob="*.parquet")
     start_topic_to_lake(stream, lake, f"{work}/checkpoint", query_name=f"feed_to_lake_{work[-12:]}",

@@ -57,8 +57,3 @@ def shuffle_partitions(spark: SparkSession, n: int | None):
         yield
     finally:
         spark.conf.set(key, old)
-
-
-def default_state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new streaming query: one per core of the cluster."""
-    return spark.sparkContext.defaultParallelism

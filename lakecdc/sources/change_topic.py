@@ -19,6 +19,7 @@ def read_change_stream(
     bootstrap_servers: str | None = None,
     starting_offsets: str = "earliest",
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = 100_000_000_000,
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to the change topic as an unbounded table with Kafka's columns.
@@ -26,7 +27,8 @@ def read_change_stream(
     ``fmt="kafka"`` subscribes to ``topic`` on ``bootstrap_servers`` from ``starting_offsets``
     (the Kafka connector must be on the classpath). ``fmt="parquet"`` follows a landing folder
     whose files hold the same columns, one file per landed chunk, picked up in arrival order;
-    without ``file_glob`` every file under ``path`` belongs to the topic.
+    without ``file_glob`` every file under ``path`` belongs to the topic. A backlog is read in
+    micro-batches of at most ``max_bytes_per_trigger`` of files, or ``max_files_per_trigger`` if given.
     """
     use_utc(spark)
     if fmt == "kafka":
@@ -42,6 +44,8 @@ def read_change_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.format(fmt).load(path)
 
 

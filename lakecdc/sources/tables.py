@@ -16,13 +16,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     parallelism, rows are dealt round-robin; a large input already has enough splits and is
     returned as it is, with no shuffle.
     """
-    try:
-        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own split.
-        return df
-    return df.repartition(want) if have < want else df
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:

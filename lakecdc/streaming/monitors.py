@@ -4,8 +4,11 @@ Each monitor is a Structured Streaming query with a checkpoint. Aggregations run
 or update mode and their state is keyed by what they report (route and window, vehicle and
 session, route and hour, vehicle), so it grows with the number of groups, not with the
 messages. No message is dropped for arriving late. Monitors with stable group keys write only
-the groups each micro-batch changed; session monitors rewrite their result whole. The number of
-state partitions is fixed when a checkpoint is new (by default one per core of the cluster).
+the groups each micro-batch changed; session monitors publish their whole result anew. The number of
+state partitions is fixed when a checkpoint is new (by default the session's shuffle partitions).
+
+A record that lands again more than ``DEDUP_HORIZON`` after its first landing is counted again: that is the
+price of bounded state. The batch audits count each record once, whenever its copies land.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakecdc.operators.envelope import decode_changes
 from lakecdc.schemas import DEFAULT_TOPIC
-from lakecdc.session import default_state_partitions, shuffle_partitions
+from lakecdc.session import shuffle_partitions
 from lakecdc.sources.change_topic import for_topic
+from lakecdc.table import files
 
 LATE_MS = 600_000
 SESSION_GAP_MS = 600_000
@@ -88,31 +92,36 @@ def start_table_query(result: DataFrame, path: str, checkpoint: str, query_name:
     With ``keys`` (groups whose key never changes, such as a route and a fixed window) the query
     runs in update mode: each micro-batch writes only the groups it changed, as its own folder,
     and :func:`read_result_table` takes the newest row per key. Without keys (session windows,
-    whose key changes when sessions merge) each micro-batch rewrites the complete result.
-    Either way a replayed micro-batch overwrites its own output.
+    whose key changes when sessions merge) each micro-batch writes the complete result as a new
+    folder, readers take the newest finished one, and this query removes those it wrote before the
+    last two. Either way a replayed micro-batch overwrites its own output.
     """
-    if keys:
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        mode = "update"
-    else:
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(path)
-        mode = "complete"
+    mode, written = ("update" if keys else "complete"), []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        if not keys:
+            written.append(folder)
+            while len(written) > 2:
+                files.remove_tree(result.sparkSession, written.pop(0))
+
     writer = (result.writeStream.queryName(query_name).outputMode(mode)
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     if available_now:
         writer = writer.trigger(availableNow=True)
     spark = result.sparkSession
-    with shuffle_partitions(spark, state_partitions or default_state_partitions(spark)):
+    with shuffle_partitions(spark, state_partitions):
         return writer.start()
 
 
 def read_result_table(spark, path: str, keys: list[str] | None = None) -> DataFrame:
     """The current result of a monitor written by :func:`start_table_query`."""
-    df = spark.read.parquet(path)
     if not keys:
-        return df
+        done = [int(d.split("=")[1]) for d in files.list_subdirs(spark, path)
+                if d.startswith("batch_id=") and files.exists(spark, f"{path}/{d}/_SUCCESS")]
+        return spark.read.parquet(f"{path}/batch_id={max(done)}")
+    df = spark.read.parquet(path)
     cols = [c for c in df.columns if c != "batch_id"]
     others = [c for c in cols if c not in keys]
     newest = df.groupBy(*keys).agg(F.max(F.struct("batch_id", *others)).alias("_n"))
@@ -128,5 +137,5 @@ def start_dedup_query(messages: DataFrame, path: str, checkpoint: str, query_nam
     if available_now:
         writer = writer.trigger(availableNow=True)
     spark = messages.sparkSession
-    with shuffle_partitions(spark, state_partitions or default_state_partitions(spark)):
+    with shuffle_partitions(spark, state_partitions):
         return writer.start()

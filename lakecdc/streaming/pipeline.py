@@ -6,11 +6,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakecdc.operators.envelope import decode_changes
-from lakecdc.operators.merge import UpsertPolicy, change_rows, latest_per_key, visible
+from lakecdc.operators.merge import DELETED, UpsertPolicy, change_rows, latest_per_key
 from lakecdc.schemas import DEFAULT_TOPIC, REPORT_COLUMNS
 from lakecdc.sources.change_topic import for_topic
 from lakecdc.streaming.topic_to_lake import start_console, start_topic_to_lake
@@ -18,22 +21,30 @@ from lakecdc.table.lake_table import LakeTable
 
 
 def format_batch_writer(fmt: str, path: str, options: dict | None = None, mode: str = "append",
-                        policy: UpsertPolicy = UpsertPolicy()):
+                        policy: UpsertPolicy = UpsertPolicy(), delete_flag: str | None = None):
     """A foreachBatch callback writing each micro-batch's per-key winners with a table format
-    installed on the cluster (its own upsert options passed through as flat option names)."""
+    installed on the cluster (its own upsert options passed through as flat option names).
+
+    A policy that applies deletes needs ``delete_flag``, the boolean column by which the format
+    recognises rows to delete; deleted keys are then written with it set.
+    """
+    if policy.deletes == "apply" and not delete_flag:
+        raise ValueError("applying deletes needs the format's delete_flag column")
     opts = dict(options or {})
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = visible(latest_per_key(change_rows(decode_changes(batch), policy), policy.identity))
-        rows.select(*REPORT_COLUMNS).write.format(fmt).options(**opts).mode(mode).save(path)
+        rows = latest_per_key(change_rows(decode_changes(batch), policy), policy.identity)
+        flag = [F.col(DELETED).alias(delete_flag)] if delete_flag else []
+        rows.select(*REPORT_COLUMNS, *flag).write.format(fmt).options(**opts).mode(mode).save(path)
     return write
 
 
-def cdc_pipeline(messages: DataFrame, env: str, *, table: LakeTable | None = None,
+def cdc_pipeline(messages: DataFrame, env: str, *, table: LakeTable | Callable[[DataFrame, int], None] | None = None,
                  checkpoint: str | None = None, query_name: str = "bus_status_cdc",
                  topic: str | None = DEFAULT_TOPIC, console_format: str = "console",
                  available_now: bool = False, quarantine_path: str | None = None) -> StreamingQuery:
-    """Start the pipeline for ``env``: "dev" (console, no checkpoint) or "prod" (lake upsert)."""
+    """Start the pipeline for ``env``: "dev" (console, no checkpoint) or "prod" (upsert into
+    a lake table, or into an installed table format through :func:`format_batch_writer`)."""
     if env == "dev":
         return start_console(messages, topic=topic, fmt=console_format, query_name=query_name)
     if env == "prod":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from lakecdc.operators.envelope import decode_changes, extract_after_image, pars
 from lakecdc.operators.merge import change_rows
 from lakecdc.schemas import DEFAULT_TOPIC, REPORT_COLUMNS
 from lakecdc.sources.change_topic import for_topic
-from lakecdc.session import default_state_partitions, shuffle_partitions
+from lakecdc.session import shuffle_partitions
 from lakecdc.sources.tables import spread
 from lakecdc.table import files
 from lakecdc.table.lake_table import LakeTable
@@ -34,13 +35,14 @@ def narrow_decoded(decoded: DataFrame) -> DataFrame:
                           "reason", "op", "ts_ms", *REPORT_COLUMNS, "before_record_id", "before_routeId")
 
 
-def upsert_batch_writer(table: LakeTable, quarantine_path: str | None = None):
+def upsert_batch_writer(table: LakeTable, quarantine_path: str | None = None, keep_commits: int | None = 2):
     """The foreachBatch callback: decode, quarantine, then upsert the batch as commit ``batch_id``.
 
     The micro-batch is spread over the cluster's cores when its source split it into fewer
     tasks, decoded once and kept for both outputs. Errors are not caught: a failed batch fails
     the query and is replayed under the same id on restart, and the table's commit check turns
-    an already-applied replay into a no-op.
+    an already-applied replay into a no-op. After each commit, what the newest ``keep_commits``
+    commits no longer read is removed (None keeps everything).
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id in table.versions():
@@ -51,6 +53,8 @@ def upsert_batch_writer(table: LakeTable, quarantine_path: str | None = None):
                 (quarantine_rows(decoded).write.mode("overwrite")
                  .parquet(f"{quarantine_path}/batch_id={batch_id}"))
             table.apply(change_rows(decoded, table.policy), batch_id)
+            if keep_commits:
+                table.expire(keep_commits)
         finally:
             decoded.unpersist()
     return write_batch
@@ -80,7 +84,7 @@ def resolve_start_position(spark, checkpoint: str, requested) -> dt.datetime | N
 
 def start_topic_to_lake(
     messages: DataFrame,
-    table: LakeTable,
+    table: LakeTable | Callable[[DataFrame, int], None],
     checkpoint: str,
     *,
     query_name: str = "topic_to_lake",
@@ -89,10 +93,14 @@ def start_topic_to_lake(
     available_now: bool = False,
     processing_time: str | None = None,
     start_position="earliest",
-    state_partitions: int | None = None,
+    merge_partitions: int | None = None,
+    keep_commits: int | None = 2,
 ) -> StreamingQuery:
     """Start the named streaming query that decodes the topic and upserts into ``table``.
 
+    ``table`` is a :class:`LakeTable` or a function of (micro-batch, batch id) that writes to another
+    table format. Merges run with ``merge_partitions`` shuffle partitions, by default the session's.
+
     With the default trigger it runs micro-batches until stopped; ``available_now`` processes
     what has landed and stops. Progress lives in ``checkpoint``: a restart resumes after the
     last committed batch and ignores any new start position. For a landed-file topic,
@@ -103,13 +111,13 @@ def start_topic_to_lake(
         messages = messages.filter(F.col("timestamp") > F.lit(start))
     writer = (for_topic(messages, topic).writeStream.queryName(query_name)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_batch_writer(table, quarantine_path)))
+              .foreachBatch(upsert_batch_writer(table, quarantine_path, keep_commits) if isinstance(table, LakeTable) else table))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     spark = messages.sparkSession
-    with shuffle_partitions(spark, state_partitions or default_state_partitions(spark)):
+    with shuffle_partitions(spark, merge_partitions):
         return writer.start()
 
 
@@ -119,13 +127,13 @@ def flattened_after_images(messages: DataFrame, topic: str | None = DEFAULT_TOPI
 
 
 def start_console(messages: DataFrame, *, topic: str | None = DEFAULT_TOPIC, fmt: str = "console",
-                  query_name: str | None = None, truncate: bool = False) -> StreamingQuery:
-    """Development run: print each micro-batch's flattened rows in append mode, no checkpoint."""
-    writer = flattened_after_images(messages, topic).writeStream.format(fmt).outputMode("append")
+                  query_name: str | None = None, truncate: bool = False, options: dict | None = None) -> StreamingQuery:
+    """Development run: print each micro-batch's flattened rows in append mode, no checkpoint.
+
+    Another ``fmt``, with its ``options``, sends the same rows elsewhere."""
+    writer = flattened_after_images(messages, topic).writeStream.format(fmt).outputMode("append").options(**(options or {}))
     if query_name:
         writer = writer.queryName(query_name)
     if fmt == "console":
         writer = writer.option("truncate", str(truncate).lower())
-    spark = messages.sparkSession
-    with shuffle_partitions(spark, default_state_partitions(spark)):
-        return writer.start()
+    return writer.start()

@@ -50,14 +50,16 @@ class LakeTable:
     """Keyed, route-partitioned, versioned Parquet table maintained by upserts.
 
     ``key_range_size`` record ids share a partition inside a route, which bounds both the rows a
-    commit rewrites per touched partition and the input of each write task. By default each
-    partition is written by one task (one file per commit); ``write_parallelism`` instead fixes
-    the number of write tasks and spreads each partition over ``files_per_partition`` of them.
+    commit rewrites per touched partition. By default one task writes the rows of ``ids_per_file``
+    consecutive ids of a partition, so its input is bounded however busy a route is;
+    ``write_parallelism`` instead fixes the number of write tasks and spreads each partition over
+    ``files_per_partition`` of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, policy: UpsertPolicy = UpsertPolicy(),
                  partition_col: str = "routeId", write_parallelism: int | None = None,
-                 files_per_partition: int = 4, key_range_size: int = 1_000_000):
+                 files_per_partition: int = 4, key_range_size: int = 100_000_000,
+                 ids_per_file: int = 10_000_000):
         self.spark = spark
         self.path = path.rstrip("/")
         self.policy = policy
@@ -65,6 +67,7 @@ class LakeTable:
         self.write_parallelism = write_parallelism
         self.files_per_partition = files_per_partition
         self.key_range_size = key_range_size
+        self.ids_per_file = ids_per_file
         self._written: set[str] = set()
         self._manifest_cache: dict[int, dict[Part, Entry]] = {}
 
@@ -122,13 +125,12 @@ class LakeTable:
     def read_stored(self, routes=None, as_of: int | None = None, parts=None) -> DataFrame:
         """Stored rows (delete markers included) of the given routes or partitions, or all.
 
-        One read per version folder still referenced, with its partitions as a partition
-        filter, so only the named partition folders are listed and scanned.
+        One scan of the partition folders that the manifest names, however many commits wrote them.
         """
         entries = self.manifest(as_of)
         wanted_routes = set(routes) if routes is not None else None
         wanted_parts = set(parts) if parts is not None else None
-        by_folder: dict[str, list[str]] = {}
+        paths = []
         for (r, k), (_, folder) in sorted(entries.items()):
             if folder is None:
                 continue
@@ -136,15 +138,12 @@ class LakeTable:
                 continue
             if wanted_parts is not None and (r, k) not in wanted_parts:
                 continue
-            by_folder.setdefault(folder, []).append(f"{r}/{k}")
+            paths.append(f"{self.data_path}/{folder}/{self.partition_col}={r}/{RANGE_COL}={k}")
+        if not paths:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
         read_schema = T.StructType(list(STORED_SCHEMA.fields) + [T.StructField(RANGE_COL, T.LongType())])
-        out = None
-        for folder, keys in sorted(by_folder.items()):
-            part_key = F.concat_ws("/", F.col(self.partition_col).cast("string"), F.col(RANGE_COL).cast("string"))
-            part = (self.spark.read.schema(read_schema).parquet(f"{self.data_path}/{folder}")
-                    .filter(part_key.isin(keys)).select(*LAKE_STORED_COLUMNS))
-            out = part if out is None else out.unionByName(part)
-        return out if out is not None else self.spark.createDataFrame([], STORED_SCHEMA)
+        return (self.spark.read.schema(read_schema).option("basePath", self.data_path).parquet(*paths)
+                .select(*LAKE_STORED_COLUMNS))
 
     def read(self, routes=None, as_of: int | None = None) -> DataFrame:
         """The table as readers see it: one row per key, deleted keys hidden."""
@@ -220,43 +219,40 @@ class LakeTable:
             bucket = F.pmod(F.xxhash64("record_id"), F.lit(self.files_per_partition))
             rows = rows.repartition(self.write_parallelism, F.col(col), F.col(RANGE_COL), bucket)
         else:
-            # A (route, key range) partition holds at most key_range_size keys, so one task per
-            # partition has bounded input however busy the route is; no more tasks than partitions.
-            n = max(1, min(parts, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-            rows = rows.repartition(n, F.col(col), F.col(RANGE_COL))
+            slices = -(-self.key_range_size // self.ids_per_file)
+            n = max(1, min(parts * slices, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+            rows = rows.repartition(n, F.col(col), F.col(RANGE_COL), F.floor(F.col("record_id") / self.ids_per_file))
         # Sorted keys inside each file keep row-group statistics tight for key lookups.
         (rows.sortWithinPartitions(col, RANGE_COL, "record_id")
          .write.mode("overwrite").partitionBy(col, RANGE_COL).parquet(out))
 
     # ----- retention ----------------------------------------------------------------------------
 
-    def retain(self, keep: int = 2) -> DataFrame:
+    def expire(self, keep: int = 2) -> list[tuple[int, int, int, str, str]]:
         """Keep what the newest ``keep`` commits read; expire every other partition folder.
 
-        Returns one row per (version, routeId, key_range) folder with its state, ``kept`` or
-        ``expired``. Expired folders that this writer created are removed; older ones are
-        reported only.
+        Returns (version, routeId, key range, folder, state) per partition folder, the state being
+        ``kept`` or ``expired``. Expired folders that this writer created are removed; older ones
+        are reported only.
         """
         vs = self.versions()
-        retained = vs[-keep:] if keep else []
-        needed = set()
-        for v in retained:
-            needed |= {(folder, p) for p, (_, folder) in self.manifest(v).items() if folder}
-        seen: dict[tuple[str, Part], int] = {}
-        for v in vs:
-            for p, (ver, folder) in self.manifest(v).items():
-                if folder:
-                    seen[(folder, p)] = ver
+        old = vs[:-keep] if keep else vs
+        needed = {(folder, p) for v in vs[len(old):] for p, (_, folder) in self.manifest(v).items() if folder}
+        seen = {(folder, p): ver for v in vs for p, (ver, folder) in self.manifest(v).items() if folder}
         rows = []
         for (folder, (r, k)), ver in sorted(seen.items(), key=lambda x: (x[1], x[0][1])):
             state = "kept" if (folder, (r, k)) in needed else "expired"
             if state == "expired" and f"{self.data_path}/{folder}" in self._written:
                 files.remove_tree(self.spark, f"{self.data_path}/{folder}/{self.partition_col}={r}/{RANGE_COL}={k}")
             rows.append((ver, r, k, folder, state))
-        for v in vs[:-keep] if keep else vs:
+        for v in old:
             mp = self._manifest_file(v)
             if mp in self._written:
                 files.remove_tree(self.spark, mp)
                 self._manifest_cache.pop(v, None)
+        return rows
+
+    def retain(self, keep: int = 2) -> DataFrame:
+        """:meth:`expire`, with its report as a table."""
         schema = f"version bigint, routeId int, {RANGE_COL} bigint, folder string, state string"
-        return self.spark.createDataFrame(rows, schema)
+        return self.spark.createDataFrame(self.expire(keep), schema)

@@ -3,6 +3,7 @@ import pytest
 from lakecdc.plans import change_audits as A
 from lakecdc.plans import expected_sql as X
 from lakecdc.plans import lake as L
+from lakecdc.session import run_dir
 from tests.compare import assert_same, duck, rows_of_spark
 
 CASES = [
@@ -63,10 +64,10 @@ def test_heavy_routes_within_bounds(spark, request, which):
     assert all(abs(got[r] - exact[r] / n) <= 0.005 for r in got)
 
 
-def test_quarantine_keeps_raw_values_of_faulty_records(spark, odd):
-    q = A.quarantine(spark, odd)
-    cls = A.classify_change_messages(spark, odd)
-    faulty = cls.filter(~cls.reason.isin("ok", "delete", "tombstone"))
-    assert rows_of_spark(q.select("topic", "partition", "offset", "reason")) == rows_of_spark(
-        faulty.select("topic", "partition", "offset", "reason"))
-    assert q.filter(q.value.isNull()).count() == 0
+def test_quarantine_keeps_raw_values_of_all_records_that_are_not_ok(spark, odd):
+    path = run_dir(spark, "classes")
+    classes = A.classify_to(L.decoded_topic(spark, odd, topic=None), path)
+    q = spark.read.parquet(f"{path}/quarantined=true")
+    key = ["topic", "partition", "offset", "reason"]
+    assert rows_of_spark(q.select(key)) == rows_of_spark(classes.filter("reason <> 'ok'").select(key))
+    assert q.filter("value is null and reason <> 'tombstone'").count() == 0

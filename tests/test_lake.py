@@ -27,6 +27,7 @@ STREAMS = [
     (L.lake_upsert_strict, X.LAKE_UPSERT_STRICT_SQL),
     (L.changes_since_time, X.CHANGES_SINCE_TIME_SQL),
     (L.lake_serving_view, X.LAKE_SERVING_VIEW_SQL),
+    (L.lake_sql_access, X.LAKE_SQL_ACCESS_SQL),
     (T.stream_feed_ingest, FX.FEED_TO_STATUS_TABLE_SQL),
     (T.feed_to_lake_end_to_end, FX.FEED_TO_LAKE_END_TO_END_SQL),
 ]

@@ -74,3 +74,15 @@ def test_route_shapes_are_ordered_paths(spark, sf01):
         rows.sort(key=lambda r: r.seq)
         assert [r.seq for r in rows] == list(range(1, len(rows) + 1))
         assert all(a.progress <= b.progress for a, b in zip(rows, rows[1:]))
+
+
+def test_route_shape_follows_a_known_path(spark):
+    """A made-up route that runs north, then east, then south again, driven by three vehicles."""
+    path = [(0.001 + 0.002 * min(i, 10, 30 - i), 0.001 + 0.002 * max(0, min(i - 10, 10))) for i in range(31)]
+    rows = [(100 * v + i, v, 7, "out", i * 60 + v, lat, lon) for v in range(3) for i, (lat, lon) in enumerate(path)]
+    rows.append((999, 9, 7, "out", 5, 0.101, 0.101))  # a trip of one report stays, in a cell of its own
+    reports = spark.createDataFrame(rows, "record_id long, id int, routeId int, directionId string, s long, lat double, lon double")
+    shape = ml.route_shapes(reports.selectExpr("*", "timestamp_seconds(s) AS event_time")).orderBy("seq").collect()
+    found = [(round(r.lat, 6), round(r.lon, 6)) for r in shape]
+    assert (0.101, 0.101) in found
+    assert [p for p in found if p != (0.101, 0.101)] == [(round(a, 6), round(b, 6)) for a, b in path]

@@ -33,7 +33,7 @@ report = st.tuples(
 def test_publish_then_decode_round_trips(spark, rows):
     new = spark.createDataFrame(rows, STATUS_SCHEMA)
     old = spark.createDataFrame([], STATUS_SCHEMA)
-    decoded = decode_changes(publish_changes(capture_changes(old, new)))
+    decoded = decode_changes(publish_changes(capture_changes(old, new), dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)))
     got = decoded.filter(F.col("reason") == "ok").select(
         "record_id", "id", "routeId", "directionId", "predictable", "secsSinceReport", "kph", "heading",
         "lat", "lon", "leadingVehicleId", "event_time")

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def test_matches_duckdb(spark, request, which, query, sql):
 
 def test_published_envelopes_decode_to_captured_rows(spark, sf01):
     changes = capture_changes(bus_status_prev(spark, sf01), bus_status(spark, sf01))
-    decoded = decode_changes(publish_changes(changes))
+    decoded = decode_changes(publish_changes(changes, dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)))
     # Every envelope parses; upserts with a full key decode to the after image.
     assert decoded.filter(F.col("reason").isin("not_json", "no_payload", "bad_op", "bad_type")).count() == 0
     got = decoded.filter(F.col("op") != "d").select("record_id", "kph", "routeId")
