@@ -94,11 +94,13 @@ def test_stream_restart_after_failure_equals_batch(spark, sf01):
         return original_apply(changes, version)
 
     table.apply = failing_apply
-    q = start_topic_to_lake(stream, table, f"{work}/checkpoint", query_name="restart_test", available_now=True)
+    q = start_topic_to_lake(stream, table, f"{work}/checkpoint", query_name="restart_test", available_now=True,
+                            keep_commits=None)
     with pytest.raises(Exception):
         q.awaitTermination()
     assert table.versions() == [0, 1]
-    q = start_topic_to_lake(stream, table, f"{work}/checkpoint", query_name="restart_test", available_now=True)
+    q = start_topic_to_lake(stream, table, f"{work}/checkpoint", query_name="restart_test", available_now=True,
+                            keep_commits=None)
     q.awaitTermination()
     assert table.versions() == [0, 1, 2, 3]
     assert rows_of_spark(table.read()) == rows_of_spark(L.lake_state(spark, sf01))
@@ -164,11 +166,13 @@ def test_failure_after_commit_replays_as_no_op(spark, sf01):
         return result
 
     table.apply = apply_then_fail
-    q = start_topic_to_lake(stream, table, f"{work}/cp", query_name="after_commit", available_now=True)
+    q = start_topic_to_lake(stream, table, f"{work}/cp", query_name="after_commit", available_now=True,
+                            keep_commits=None)
     with pytest.raises(Exception):
         q.awaitTermination()
     assert table.versions() == [0, 1]
-    q = start_topic_to_lake(stream, table, f"{work}/cp", query_name="after_commit", available_now=True)
+    q = start_topic_to_lake(stream, table, f"{work}/cp", query_name="after_commit", available_now=True,
+                            keep_commits=None)
     q.awaitTermination()
     assert table.versions() == [0, 1, 2]
     assert rows_of_spark(table.read()) == rows_of_spark(L.lake_state(spark, sf01, STRICT_POLICY))
