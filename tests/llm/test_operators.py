@@ -191,6 +191,23 @@ def test_main_text_without_the_parts_around_it(spark):
     assert [r.text for r in got] == [*[f"Head & line text {i} more" for i in range(9)], "", "only <this"]
 
 
+def page_texts_of(spark, htmls):
+    pages = [(i, "http://a.example/x", html) for i, html in enumerate(htmls)]
+    got = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("id").collect()
+    return [r.text for r in got]
+
+
+def test_template_text_in_elements_without_names_is_left_out(spark):
+    texts = [prose(30) for _ in range(40)]
+    texts[7] = " ".join(f"<div><p>{prose(5)}</p></div><section>{prose(4)}</section>" for _ in range(300))
+    adverts = ["Buy this.", "Buy that.", "Buy more."]
+    notice = "<div>We moved to a new office.</div>"
+    got = page_texts_of(spark, [f"<body><div>Home Products About</div>{notice * (i % 2)}<div><p>{text}</p></div>"
+                                f"<div><div>{adverts[i % 3]}</div></div><div>Made in Springfield</div></body>"
+                                for i, text in enumerate(texts)])
+    assert got == [" ".join(re.sub("<[^>]*>", " ", text).split()) for text in texts]
+
+
 @pytest.mark.parametrize("job", [
     lambda d, t: link_components(d), lambda d, t: remove_repeats(d), lambda d, t: judge_documents(d),
     lambda d, t: pack_documents(d, t), lambda d, t: with_next(d, id_col="doc_id", text_col="text"),
