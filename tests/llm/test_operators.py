@@ -208,6 +208,16 @@ def test_template_text_in_elements_without_names_is_left_out(spark):
     assert got == [" ".join(re.sub("<[^>]*>", " ", text).split()) for text in texts]
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='right-sidebar'><div>{}</div><div class='sidebar'>{}</div></body>",
+    "<body><div class='has-sidebar'><div>{}</div><div class='sidebar'>{}</div></div></body>",
+    "<body><article class='comments-open'>{}</article><div class='comments'>{}</div></body>",
+    "<body><form><div>{}</div><footer>{}</footer></form></body>"])
+def test_named_elements_around_the_article_keep_it(spark, page):
+    texts = [prose(40) for _ in range(6)]
+    assert page_texts_of(spark, [page.format(text, prose(3)) for text in texts]) == texts
+
+
 @pytest.mark.parametrize("job", [
     lambda d, t: link_components(d), lambda d, t: remove_repeats(d), lambda d, t: judge_documents(d),
     lambda d, t: pack_documents(d, t), lambda d, t: with_next(d, id_col="doc_id", text_col="text"),
