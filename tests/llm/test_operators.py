@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakecdc.llm import pii
 from lakecdc.llm.boosting import BoostedTrees, fit
 from lakecdc.llm.columns import count_words
-from lakecdc.llm.html_wrappers import extract_text
+from lakecdc.llm.html_wrappers import extract_text, page_parts
 from lakecdc.llm.jaccard_join import link_components, signature
 from lakecdc.llm.mixing import mix_sources
 from lakecdc.llm.order_minhash import fingerprint, likeness, with_next
@@ -218,6 +218,11 @@ def test_named_elements_around_the_article_keep_it(spark, page):
     assert page_texts_of(spark, [page.format(text, prose(3)) for text in texts]) == texts
 
 
+def test_ids_of_single_pages_do_not_multiply_wrappers():
+    page = "<body><div id='post-{0}' class='entry tag-{0}'>text {0}</div></body>"
+    assert len({tuple(unit for unit, _ in page_parts(page.format(i))) for i in range(50)}) == 1
+
+
 @pytest.mark.parametrize("job", [
     lambda d, t: link_components(d), lambda d, t: remove_repeats(d), lambda d, t: judge_documents(d),
     lambda d, t: pack_documents(d, t), lambda d, t: with_next(d, id_col="doc_id", text_col="text"),
