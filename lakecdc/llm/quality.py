@@ -18,10 +18,15 @@ from lakecdc.llm.columns import WORD, let, position_span, set_aside, sorted_gram
 SYMBOLS = r"[#*$%&|<>]+"
 STUTTER = r"(?<![^\x20\t])([^\x20\t]++)[\x20\t]\1(?![^\x20\t])"
 
-#: Phrases of notices that sites repeat on every page, in lower case.
-BOILERPLATE = ("all rights reserved", "licensed under the", "released under the", "cookie", "privacy policy",
-               "terms of use", "terms of service", "enable javascript", "subscribe to our", "sign up for our",
-               "click here to", "share this", "skip to content")
+PUNCTUATION = r"[.!?,;:。！？।؟]"
+
+#: Notices that sites repeat on every page, as patterns over lower case.
+BOILERPLATE = (
+    "all rights? reserved", r"(?:copyright|\(c\)|©) *(?:\(c\)|©)? *[0-9]{4}", "(?:licen[sc]ed|released) under the",
+    r"(?:licen[sc]ed|released|distributed|published|available|provided) under (?:[^ ]+ ){0,6}?"
+    r"(?:licen[sc]es?|cc|creative commons|mit|bsd|apache|[al]?gpl|gnu|mpl)(?![a-z])", r"(?<![a-z])cc[ -]by(?![a-z])",
+    "cookie", "privacy (?:policy|notice|statement)", "terms (?:of use|of service|and conditions|& conditions)",
+    "enable javascript", "subscribe to our", "sign up for our", "click here to", "share this", "skip to (?:main )?content")
 
 
 @dataclass(frozen=True)
@@ -32,6 +37,8 @@ class LineRules:
     max_shout_share: float = 0.3      # runs of two or more exclamation marks per word
     max_stutter_share: float = 0.2    # words said twice in a row
     max_unpunctuated_words: int = 60  # a longer line without any punctuation is a list of keywords
+    max_menu_words: int = 5           # a line this short without punctuation is a heading or an entry of a menu
+    min_menu_lines: int = 4           # so many of them in a row are a menu
     max_boilerplate_words: int = 30   # a notice phrase in a longer line is part of running text
     min_kept_share: float = 0.5       # characters that remain; below it the document is rejected
 
@@ -60,10 +67,23 @@ def line_passes(line: Column, rules: LineRules) -> Column:
         (F.regexp_count(line, F.lit(SYMBOLS)) > n * rules.max_symbol_share)
         | (F.regexp_count(line, F.lit("!!+")) > n * rules.max_shout_share)
         | (F.regexp_count(line, F.lit(STUTTER)) > n * rules.max_stutter_share)
-        | ((n > rules.max_unpunctuated_words) & ~line.rlike(r"[.!?,;:。！？।؟]"))
+        | ((n > rules.max_unpunctuated_words) & ~line.rlike(PUNCTUATION))
         | ((n <= rules.max_boilerplate_words) & notice)))
 
 
+def menu_marks(lines: Column, rules: LineRules) -> Column:
+    """Per line "m" if it could be an entry of a menu, else "-"."""
+    short = lambda line: F.size(F.split(F.trim(line), " +")) <= rules.max_menu_words
+    return F.transform(lines, lambda line: F.when(short(line) & ~line.rlike(PUNCTUATION), "m").otherwise("-"))
+
+
+def in_menu(marks: Column, i: Column, rules: LineRules) -> Column:
+    """Whether line ``i`` is in a long enough run of entries: any such run among the lines this close to it includes it."""
+    n = rules.min_menu_lines
+    near = F.slice(marks, F.greatest(i - n + 2, F.lit(1)), F.least(i + n, F.lit(2 * n - 1)))
+    return F.when(F.get(marks, i) == "m", F.array_join(near, "").contains("m" * n)).otherwise(False)
+
+
 def judge_documents(documents: DataFrame, *, text_col: str = "text", rules: LineRules = LineRules()) -> DataFrame:
     """All rows and columns of ``documents`` plus a struct ``quality``.
 
@@ -77,13 +97,13 @@ def judge_documents(documents: DataFrame, *, text_col: str = "text", rules: Line
         "tokens": words(text),
         "lines": F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))})
     n_words = F.size("tokens").cast("long")
-    measured = with_columns_once(parts, {
+    measured = with_columns_once(with_columns_once(parts, {"marks": menu_marks(F.col("lines"), rules)}), {
         "n_words": n_words,
         "word_chars": F.aggregate("tokens", F.lit(0).cast("long"), lambda total, word: total + F.length(word)),
         "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "n_repeat_words": F.when(n_words >= 8, repeated_gram_words(F.col("tokens"), 8)).otherwise(0).cast("long"),
-        "clean_lines": F.filter("lines", lambda line: line_passes(line, rules))})
+        "clean_lines": F.filter("lines", lambda line, i: line_passes(line, rules) & ~in_menu(F.col("marks"), i, rules))})
     chars = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + F.length(line))
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     kept = ~base_failed & (chars(F.col("clean_lines")) >= rules.min_kept_share * chars(F.col("lines")))

@@ -99,6 +99,17 @@ def test_quality_counts_repeats_and_keeps_clean_text(spark):
     assert got[3].quality.n_repeat_words == 81
 
 
+def test_menus_and_notices_are_no_text(spark):
+    clean = "\n".join(["A heading", *[prose(12) + "." for _ in range(10)], "Another heading", "With a second line", prose(12) + "."])
+    menu = "\n".join(["Home", "Products", "About us", "Contact"])
+    # The entries of the first menu all differ, so only the rule for menus can reject it.
+    texts = ["\n".join(f"Department {i}" for i in range(200)), f"{menu}\n{clean.partition(chr(10))[2]}\n{menu}", clean,
+             clean + "\nLicensed under CC BY-NC 4.0.\nDistributed under a Creative Commons licence"]
+    got = judge_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.quality.kept for r in got] == [False, True, True, True]
+    assert [r.quality.clean_text for r in got] == ["", clean.partition("\n")[2], clean, clean]
+
+
 def test_checked_spans_and_redaction(spark):
     text = "é a@b.example 10.0.0.1 999.1.1.1 and 4111 1111 1111 1111 +1 (555) 123-4567."
     frame = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
