@@ -1,7 +1,7 @@
 """Find and redact personal data in texts with DataFrame expressions.
 
 Addresses, card numbers and phone numbers that pass their format checks are always spans. Beyond them, broad generators
-propose every long token or digit group, and boosted trees over its shape and surroundings decide which to add. The
+propose every long token or digit group and every value after a credential's name, and boosted trees over its shape and surroundings decide which to add. The
 trees learn from the corpus itself: proposals that overlap a checked span, or that a text names as a credential, are the
 positive rows.
 """
@@ -28,7 +28,11 @@ OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 #: Proposals: long tokens without white space or quotes, and groups of digits with separators.
 TOKEN = r"[A-Za-z0-9@_%+/.=-]{16,}+"
 DIGITS = r"[0-9](?:[\x20().-]{0,2}[0-9]){7,}+"
-CREDENTIAL = r"(?i)(?:token|key|secret|passw(?:or)?d|pwd|auth)[\x20]*[=:][\x20]*[\x22\x27]?$"
+NAMED = r"(?:token|key|secret|passw(?:or)?d|pwd|auth)[\x22\x27]?[\x20]{0,4}[=:][\x20]{0,4}"
+CREDENTIAL = rf"(?i){NAMED}[\x22\x27]?$"
+#: Values after a credential's name: up to the closing quote, or else up to white space.
+VALUE = (rf"(?i)(?<={NAMED}\x22)[^\x22\n]++|(?<={NAMED}\x27)[^\x27\n]++"
+         rf"|(?<={NAMED})[^\s\x22\x27][^\s\x22]*+")
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
 KINDS = ("email", "ip", "card", "phone", "other")
@@ -83,7 +87,7 @@ def shape(text: Column, span: Column) -> Column:
     return F.array(
         value.contains("@"), length_share(value, "[^0-9]+", 0.5), value.rlike("[0-9]") & value.rlike("[A-Za-z]"),
         F.length(value) >= 24, value.rlike("^[0-9a-fA-F]+$"), value.rlike("[a-z]") & value.rlike("[A-Z]"),
-        value.rlike(r"[0-9][\x20().-]+[0-9]"), ahead.isin('"', "'", "=", ":"), ahead.isin("+", "("))
+        value.rlike(r"[0-9][\x20().-]+[0-9]"), F.length(value) < 16, ahead.isin('"', "'", "=", ":"), ahead.isin("+", "("))
 
 
 def length_share(value: Column, dropped: str, share: float) -> Column:
@@ -96,6 +100,8 @@ def with_proposals(texts: DataFrame) -> DataFrame:
     digits = F.col("text").rlike("[0-9@]")
     proposed = F.when(digits, F.filter(F.concat(matches(F.col("text"), TOKEN), matches(F.col("text"), DIGITS)),
                                        lambda s: s["value"].rlike("[0-9@]"))).otherwise(F.array().cast(SPANS))
+    named = F.when(F.col("text").rlike(f"(?i){NAMED}"), matches(F.col("text"), VALUE)).otherwise(F.array().cast(SPANS))
+    proposed = F.when(F.size(named) > 0, F.array_union(proposed, named)).otherwise(proposed)
     return with_columns_once(checked, {"proposals": F.transform(proposed, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), shape(F.col("text"), s).alias("features")))})
 
@@ -105,7 +111,7 @@ def overlaps(spans: Column, span: Column) -> Column:
 
 
 def fit_span_model(documents: DataFrame, *, text_col: str = "text", precision: float = 0.9) -> BoostedTrees:
-    """Fit the trees on the proposals of all documents, counted per combination of features (at most 512 counts)."""
+    """Fit the trees on the proposals of all documents, counted per combination of features (at most 1,024 counts)."""
     checked = F.concat("email", "ip", "card", "phone")
     def label(span: Column) -> Column:
         start = F.greatest(span["start"] - 24, F.lit(0))

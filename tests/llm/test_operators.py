@@ -121,6 +121,17 @@ def test_checked_spans_and_redaction(spark):
     assert [r.clean for r in found[1:]] == [None, ""]
 
 
+def test_short_named_credentials_are_found(spark):
+    # All credentials are made up for this test.
+    values = ['"hunter2x"', "'correct horse'", "opensesame", '"s3"', "pass!word#"]
+    texts = [f"Note {i}: log in with {name} = {value} today." for i, (name, value) in enumerate(
+        (name, value) for name in ("password", "api_key", "pwd") for value in values)]
+    texts += [f"Order {i} went out with abcdefgh{i}2345678 on board." for i in range(30)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pii.find_personal_data(frame, pii.fit_span_model(frame)).orderBy("doc_id").collect()
+    assert [[r.text[s.start:s.end] for s in r.personal] for r in found] == [*[[v.strip("\"'")] for v in values] * 3, *[[]] * 30]
+
+
 def test_trees_separate_held_out_combinations():
     features = np.array([[a, b, c] for a in (0, 1) for b in (0, 1) for c in (0, 1)])
     label = (features[:, 0] & (1 - features[:, 1])) * 50
