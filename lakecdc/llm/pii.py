@@ -110,6 +110,20 @@ def overlaps(spans: Column, span: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
 
 
+def joined(spans: Column) -> Column:
+    """Spans sorted by start, with overlapping ones joined into one."""
+    kind = "array<struct<start:int,end:int>>"
+    def step(done: Column, s: Column) -> Column:
+        span = lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+        last = done["last"]
+        apart = last["end"] <= s["start"]
+        return F.struct(F.when(apart, F.concat(done["spans"], F.array(last)).cast(kind)).otherwise(done["spans"]).alias("spans"),
+                        F.when(apart, s).otherwise(span(last["start"], F.greatest(last["end"], s["end"]))).alias("last"))
+    first = F.struct(F.array().cast(kind).alias("spans"), F.get(spans, F.lit(0)).alias("last"))
+    return F.when(F.size(spans) < 2, spans).otherwise(
+        F.aggregate(spans, first, step, lambda done: F.concat(done["spans"], F.array(done["last"]))))
+
+
 def fit_span_model(documents: DataFrame, *, text_col: str = "text", precision: float = 0.9) -> BoostedTrees:
     """Fit the trees on the proposals of all documents, counted per combination of features (at most 1,024 counts)."""
     checked = F.concat("email", "ip", "card", "phone")
@@ -129,8 +143,8 @@ def fit_span_model(documents: DataFrame, *, text_col: str = "text", precision: f
 def find_personal_data(documents: DataFrame, model: BoostedTrees, *, text_col: str = "text") -> DataFrame:
     """All rows and columns of ``documents`` plus ``personal``: an array of (kind, start, end), by kind, then start.
 
-    Kinds come in the order of ``KINDS``; "other" spans are those the model added, none of which touches a checked span
-    or another added one. A null or empty text has no spans.
+    Kinds come in the order of ``KINDS``; "other" spans are those the model added, overlapping ones as one span; none
+    touches a checked span. A null or empty text has no spans.
     """
     def tagged(kind: str) -> Column:
         return F.transform(kind, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
@@ -139,8 +153,7 @@ def find_personal_data(documents: DataFrame, model: BoostedTrees, *, text_col: s
     sorted_by_start = F.array_sort(F.transform(accepted, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
     texts, own_columns = set_aside(documents, text_col)
     found = with_columns_once(with_proposals(texts), {"accepted": F.array_distinct(sorted_by_start)})
-    apart = F.filter("accepted", lambda s, i: F.coalesce(F.get("accepted", i - 1)["end"] <= s["start"], F.lit(True)))
-    other = F.transform(apart, lambda s: F.struct(F.lit("other").alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    other = F.transform(joined(F.col("accepted")), lambda s: F.struct(F.lit("other").alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return found.select(*own_columns, F.concat(*map(tagged, KINDS[:4]), other).alias("personal"))
 
 

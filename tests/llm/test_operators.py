@@ -132,6 +132,16 @@ def test_short_named_credentials_are_found(spark):
     assert [[r.text[s.start:s.end] for s in r.personal] for r in found] == [*[[v.strip("\"'")] for v in values] * 3, *[[]] * 30]
 
 
+def test_overlapping_proposals_are_redacted_as_one(spark):
+    # The secret is made up for this test.
+    secret = "1234567890abcdefXYZ"
+    frame = spark.createDataFrame([(1, f"Use {secret} here, {secret}")], "doc_id long, text string")
+    everything = BoostedTrees(0.0, (), -1.0)
+    found = pii.find_personal_data(frame, everything).select(pii.redact(F.col("text"), F.col("personal")), "personal").first()
+    assert found[0] == "Use <other> here, <other>"
+    assert [(s.start, s.end) for s in found.personal] == [(4, 23), (30, 49)]
+
+
 def test_trees_separate_held_out_combinations():
     features = np.array([[a, b, c] for a in (0, 1) for b in (0, 1) for c in (0, 1)])
     label = (features[:, 0] & (1 - features[:, 1])) * 50
