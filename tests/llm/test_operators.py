@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from lakecdc.llm import pii
 from lakecdc.llm.boosting import BoostedTrees, fit
 from lakecdc.llm.columns import count_words
@@ -70,6 +71,13 @@ def test_similar_documents_form_the_components_of_all_links(documents, frequent_
     assert [(r.id, r.n_shingles, r.component_id) for r in got] == [(i, len(s), smallest[i]) for i, s in enumerate(sets)]
 
 
+def test_one_of_each_group_stays_under_repeated_and_missing_ids(spark):
+    a, b, c, d = (prose(60) for _ in range(4))
+    rows = [(1, a), (1, b), (2, a), (3, c), (3, c), (None, d), (None, d), (None, c)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (3, c), (None, d)], key=str)
+
+
 def test_signatures_differ_in_no_more_bits_than_the_sets_in_tokens():
     tokens = np.random.default_rng(5).integers(0, 2 ** 63, 3000).astype(np.uint64)
     for size, shared in [(0, 0), (5, 5), (40, 31), (300, 260), (2000, 1500)]:
