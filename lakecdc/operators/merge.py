@@ -103,9 +103,9 @@ def keyed_upsert(target: DataFrame, changes: DataFrame, policy: UpsertPolicy = D
                           policy.identity)
 
 
-def visible(stored: DataFrame) -> DataFrame:
-    """The table as readers see it: live rows, report columns only."""
-    return stored.filter(~F.col(DELETED)).select(*REPORT_COLUMNS)
+def visible(stored: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The table as readers see it: live rows, report columns (and ``extra`` ones) only."""
+    return stored.filter(~F.col(DELETED)).select(*REPORT_COLUMNS, *(extra or []))
 
 
 def current_state(decoded: DataFrame, policy: UpsertPolicy = DEFAULT_POLICY,

@@ -17,6 +17,7 @@ from lakecdc.operators.merge import DELETED, UpsertPolicy, change_rows, latest_p
 from lakecdc.schemas import DEFAULT_TOPIC, REPORT_COLUMNS
 from lakecdc.sources.change_topic import for_topic
 from lakecdc.streaming.topic_to_lake import start_console, start_topic_to_lake
+from lakecdc.table.daily_commits import DailyCommits
 from lakecdc.table.lake_table import LakeTable
 
 
@@ -39,17 +40,21 @@ def format_batch_writer(fmt: str, path: str, options: dict | None = None, mode:
     return write
 
 
-def cdc_pipeline(messages: DataFrame, env: str, *, table: LakeTable | Callable[[DataFrame, int], None] | None = None,
+def cdc_pipeline(messages: DataFrame, env: str, *,
+                 table: LakeTable | DailyCommits | Callable[[DataFrame, int], None] | None = None,
                  checkpoint: str | None = None, query_name: str = "bus_status_cdc",
                  topic: str | None = DEFAULT_TOPIC, console_format: str = "console",
-                 available_now: bool = False, quarantine_path: str | None = None) -> StreamingQuery:
+                 available_now: bool = False, quarantine_path: str | None = None,
+                 upsert_parallelism: int | None = None) -> StreamingQuery:
     """Start the pipeline for ``env``: "dev" (console, no checkpoint) or "prod" (upsert into
-    a lake table, or into an installed table format through :func:`format_batch_writer`)."""
+    a lake table, or into an installed table format through :func:`format_batch_writer`).
+    ``upsert_parallelism`` is the number of tasks that merge a batch, by default the session's shuffle partitions."""
     if env == "dev":
         return start_console(messages, topic=topic, fmt=console_format, query_name=query_name)
     if env == "prod":
         if table is None or checkpoint is None:
             raise ValueError("the prod pipeline needs a lake table and a checkpoint folder")
         return start_topic_to_lake(for_topic(messages, None), table, checkpoint, query_name=query_name,
-                                   topic=topic, available_now=available_now, quarantine_path=quarantine_path)
+                                   topic=topic, available_now=available_now, quarantine_path=quarantine_path,
+                                   merge_partitions=upsert_parallelism)
     raise ValueError(f"unknown environment {env!r}: expected 'dev' or 'prod'")

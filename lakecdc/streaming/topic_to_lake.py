@@ -16,6 +16,7 @@ from lakecdc.sources.change_topic import for_topic
 from lakecdc.session import shuffle_partitions
 from lakecdc.sources.tables import spread
 from lakecdc.table import files
+from lakecdc.table.daily_commits import DailyCommits
 from lakecdc.table.lake_table import LakeTable
 
 # Reasons that are neither applied nor quarantined: deletes and tombstones are normal traffic.
@@ -35,7 +36,7 @@ def narrow_decoded(decoded: DataFrame) -> DataFrame:
                           "reason", "op", "ts_ms", *REPORT_COLUMNS, "before_record_id", "before_routeId")
 
 
-def upsert_batch_writer(table: LakeTable, quarantine_path: str | None = None, keep_commits: int | None = 2):
+def upsert_batch_writer(table: LakeTable | DailyCommits, quarantine_path: str | None = None, keep_commits: int | None = 2):
     """The foreachBatch callback: decode, quarantine, then upsert the batch as commit ``batch_id``.
 
     The micro-batch is spread over the cluster's cores when its source split it into fewer
@@ -53,7 +54,7 @@ def upsert_batch_writer(table: LakeTable, quarantine_path: str | None = None, ke
                 (quarantine_rows(decoded).write.mode("overwrite")
                  .parquet(f"{quarantine_path}/batch_id={batch_id}"))
             table.apply(change_rows(decoded, table.policy), batch_id)
-            if keep_commits:
+            if keep_commits and isinstance(table, LakeTable):  # daily commits expire as they go
                 table.expire(keep_commits)
         finally:
             decoded.unpersist()
@@ -84,7 +85,7 @@ def resolve_start_position(spark, checkpoint: str, requested) -> dt.datetime | N
 
 def start_topic_to_lake(
     messages: DataFrame,
-    table: LakeTable | Callable[[DataFrame, int], None],
+    table: LakeTable | DailyCommits | Callable[[DataFrame, int], None],
     checkpoint: str,
     *,
     query_name: str = "topic_to_lake",
@@ -98,7 +99,7 @@ def start_topic_to_lake(
 ) -> StreamingQuery:
     """Start the named streaming query that decodes the topic and upserts into ``table``.
 
-    ``table`` is a :class:`LakeTable` or a function of (micro-batch, batch id) that writes to another
+    ``table`` is a :class:`LakeTable`, :class:`DailyCommits` on one, or a function of (micro-batch, batch id) that writes to another
     table format. Merges run with ``merge_partitions`` shuffle partitions, by default the session's.
 
     With the default trigger it runs micro-batches until stopped; ``available_now`` processes
@@ -111,7 +112,8 @@ def start_topic_to_lake(
         messages = messages.filter(F.col("timestamp") > F.lit(start))
     writer = (for_topic(messages, topic).writeStream.queryName(query_name)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_batch_writer(table, quarantine_path, keep_commits) if isinstance(table, LakeTable) else table))
+              .foreachBatch(upsert_batch_writer(table, quarantine_path, keep_commits)
+                            if isinstance(table, (LakeTable, DailyCommits)) else table))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
