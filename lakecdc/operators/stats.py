@@ -25,3 +25,23 @@ def nearest_rank_percentiles(df: DataFrame, group_cols: list[str], value_col: st
             for name, p in percents.items()]
     return ranked.groupBy(*group_cols).agg(F.first("_total").alias("_total"), F.min(value_col).alias("_min"),
                                            F.max(value_col).alias("_max"), *aggs)
+
+
+def interpolated_percentiles(df: DataFrame, group_cols: list[str], value_col: str, shares: dict[str, float]) -> DataFrame:
+    """Exact percentiles per group, interpolated linearly between neighbouring values, and the group's row count ``_total``.
+
+    Works on (group, value) counts like :func:`nearest_rank_percentiles`: with n values, the percentile p lies at position
+    p * (n - 1), counted from 0. Null values don't count.
+    """
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    in_order = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumns({"_cum": F.sum("_n").over(in_order), "_total": F.sum("_n").over(Window.partitionBy(*group_cols))})
+    at = lambda position: F.min(F.when(F.col("_cum") > position, F.col(value_col)))
+    results = []
+    for name, share in shares.items():
+        place = F.lit(share) * (F.col("_total") - 1)
+        results += [at(F.floor(place)).alias(f"_lo_{name}"), at(F.ceil(place)).alias(f"_hi_{name}")]
+    found = ranked.groupBy(*group_cols).agg(F.first("_total").alias("_total"), *results)
+    between = lambda name, share: F.col(f"_lo_{name}") + (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")) * (
+        F.lit(share) * (F.col("_total") - 1) - F.floor(F.lit(share) * (F.col("_total") - 1)))
+    return found.select(*group_cols, "_total", *[between(name, share).cast("double").alias(name) for name, share in shares.items()])

@@ -58,7 +58,7 @@ def bunching_platoons(spark: SparkSession, base: str) -> DataFrame:
 
 # ----- stop hotspots -------------------------------------------------------------------------------
 
-def _nearest(centers: list[tuple[float, float]]) -> Column:
+def nearest_center(centers: list[tuple[float, float]]) -> Column:
     """Index of the nearest centre (Euclidean in degrees), ties to the lower index."""
     cands = [F.struct(((F.col("lat") - la) ** 2 + (F.col("lon") - lo) ** 2).alias("d"), F.lit(i).alias("i"))
              for i, (la, lo) in enumerate(centers)]
@@ -83,7 +83,7 @@ def kmeans_fixpoint(points: DataFrame, k: int, seed: int = 7) -> list[tuple]:
                 centers.append((r.lat, r.lon))
     stats: dict[int, tuple] = {}
     while True:
-        assigned = points.withColumn("cluster", _nearest(centers))
+        assigned = points.withColumn("cluster", nearest_center(centers))
         stats = {r.cluster: (r.lat, r.lon, r.n) for r in assigned.groupBy("cluster").agg(
             F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count(F.lit(1)).alias("n")).collect()}
         empty = [i for i in range(k) if i not in stats]

@@ -12,7 +12,7 @@ from lakecdc.operators.merge import DELETED, ORDER, UpsertPolicy
 from lakecdc.plans.lake import lake_state
 from lakecdc.schemas import REPORT_COLUMNS, STATUS_COLUMNS
 from lakecdc.session import run_dir, use_utc
-from lakecdc.sources.tables import bus_status, bus_status_prev
+from lakecdc.sources.tables import bus_status, bus_status_prev, in_key_ranges
 from lakecdc.table.lake_table import LakeTable
 
 # Snapshot loads and catch-ups use table-wide keys: the latest image wins, deletes remove.
@@ -73,10 +73,10 @@ def load_snapshot(table: LakeTable, snapshot: DataFrame, version: int = 0,
 
 
 def initial_lake_load(spark: SparkSession, base: str) -> DataFrame:
-    """Bootstrap a lake table from the operational table's full snapshot; return the table."""
+    """Bootstrap a lake table from the operational table's full snapshot, read in key ranges; return the table."""
     use_utc(spark)
     table = LakeTable(spark, f"{run_dir(spark, 'initial_load')}/lake", SNAPSHOT_POLICY)
-    load_snapshot(table, bus_status(spark, base))
+    load_snapshot(table, in_key_ranges(bus_status(spark, base), "record_id"))
     return table.read()
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakecdc.session import use_utc
 from lakecdc.table.files import exists
@@ -26,6 +29,26 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def key_ranges(lower: int, upper: int, count: int) -> list[tuple[int, int]]:
+    """At most ``count`` ranges [from, to) of equal width that cover ``lower`` to ``upper`` without overlap."""
+    width = -(-(upper + 1 - lower) // count)
+    return [(start, min(start + width, upper + 1)) for start in range(lower, upper + 1, width)]
+
+
+def in_key_ranges(table: DataFrame, key: str, count: int = 8) -> DataFrame:
+    """``table`` read as parallel scans of ``count`` key ranges; each range is a filter that reaches the scan.
+
+    Rows without a key belong to the first range.
+    """
+    lower, upper = table.agg(F.min(key), F.max(key)).collect()[0]
+    if lower is None:
+        return table
+    column = F.col(key)
+    scans = [table.where((column >= a) & (column < b) | (column.isNull() if a == lower else F.lit(False)))
+             for a, b in key_ranges(lower, upper, count)]
+    return reduce(DataFrame.unionAll, scans)
+
+
 def landed_path(spark: SparkSession, base: str, name: str) -> str:
     """Path pattern for streaming table ``name``, stored as one file or as a folder of files; an error if it is missing."""
     if not exists(spark, f"{base.rstrip('/')}/{name}.parquet"):

@@ -7,7 +7,7 @@ from lakecdc.operators.capture import capture_changes, publish_changes
 from lakecdc.operators.envelope import decode_changes
 from lakecdc.plans import snapshots as S
 from lakecdc.plans import snapshots_sql as X
-from lakecdc.sources.tables import bus_status, bus_status_prev
+from lakecdc.sources.tables import bus_status, bus_status_prev, in_key_ranges, key_ranges
 from tests.compare import assert_same, duck, rows_of_spark
 
 CASES = [
@@ -71,3 +71,16 @@ def test_capture_then_apply_reaches_new_snapshot(spark):
     assert rows_of_spark(table.read()) == rows_of_spark(S.lake_rows(new))
     # Route 7 lost its only live row and route 5 lost a moved row: both were rewritten.
     assert {r: v for (r, _), (v, _) in table.manifest(1).items()} == {5: 1, 7: 1, 9: 1}
+
+
+def test_a_table_is_read_in_key_ranges_that_cover_it_once(spark, sf01):
+    table = bus_status(spark, sf01)
+    lower, upper = table.agg(F.min("record_id"), F.max("record_id")).collect()[0]
+    ranges = key_ranges(lower, upper, 5)
+    assert len(ranges) == 5 and ranges[0][0] == lower and ranges[-1][1] == upper + 1
+    assert all(a[1] == b[0] for a, b in zip(ranges, ranges[1:]))
+    read = in_key_ranges(table, "record_id", 5)
+    assert rows_of_spark(read) == rows_of_spark(table)
+    scans = read.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.min("record_id"), F.max("record_id")).collect()
+    assert sorted((r[1], r[2] + 1) for r in scans)[0][0] == lower and len(scans) >= 5
+    assert in_key_ranges(table.limit(0), "record_id").count() == 0
