@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecdc.llm.columns import count_words
+from lakecdc.llm.filter_audit import audit_orders, filter_failures
 from lakecdc.llm.html_wrappers import extract_text
 from lakecdc.llm.jaccard_join import link_components
 from lakecdc.llm.mixing import mix_sources
@@ -16,6 +17,7 @@ from lakecdc.llm.packing import pack_documents
 from lakecdc.llm.pii import KINDS, find_personal_data, fit_span_model
 from lakecdc.llm.quality import judge_documents
 from lakecdc.llm.repeated_passages import remove_repeats
+from lakecdc.llm.token_alignment import align_documents
 from lakecdc.llm.token_files import token_positions, write_token_files
 from lakecdc.llm.warc import read_records, write_bundles
 from lakecdc.session import run_dir
@@ -112,3 +114,15 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = extract_text(read_table(spark, sf_dir, "pages"))
     return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order of application."""
+    failures = filter_failures(read_table(spark, sf_dir, "documents"))
+    return audit_orders(failures, read_table(spark, sf_dir, "labels")).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return align_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

@@ -21,14 +21,17 @@ _SPACE_RUN = re.compile(r"\s (?:\s|$)")
 
 
 class TextEncoder:
-    """Encodes batches of texts; keeps the ids of words seen, and starts over once they are more than ``max_cached``."""
+    """Encodes batches of texts; keeps the ids of words seen, and starts over once they are more than ``max_cached``.
 
-    def __init__(self, path: str, max_cached: int = 1_000_000):
+    The name of a special token in a text gives that token's id, unless ``plain_specials`` makes it ordinary text.
+    """
+
+    def __init__(self, path: str, max_cached: int = 1_000_000, plain_specials: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain_specials
         self._drops_white_space = not self._tokenizer.encode(" \n", add_special_tokens=False).ids
         self._max_cached = max_cached
         self._forget()
@@ -61,6 +64,10 @@ class TextEncoder:
             codes = (np.cumsum(used) - 1)[codes]
             distinct = [distinct[c] if c < len(distinct) else " " + distinct[c - len(distinct)]
                         for c in np.flatnonzero(used).tolist()]
+        return self._ids_of(distinct, codes, bounds)
+
+    def _ids_of(self, distinct: list[str], codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words ``distinct[codes]`` in one array, and where those of each text start."""
         numbers = self._numbers_of(distinct)[codes]
         starts, lengths = self._starts[:-1][numbers], np.diff(self._starts)[numbers]
         ends = np.concatenate([[0], np.cumsum(lengths)])
@@ -70,10 +77,13 @@ class TextEncoder:
     def _encode_some_whole(self, texts: pa.Array, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         parts = []
         for text, alone in zip(texts.to_pylist(), whole, strict=True):
-            parts.append(np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) if alone
+            parts.append(np.array(self._encode_all([text])[0], np.uint32) if alone
                          else self.encode(pa.array([text], pa.large_string()))[0])
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
 
+    def _encode_all(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _numbers_of(self, words: list[str]) -> np.ndarray:
         """The number of each word, after encoding those not seen before."""
         if len(self._numbers) > self._max_cached:
@@ -82,7 +92,7 @@ class TextEncoder:
         missing = np.flatnonzero(numbers < 0)
         new, ids, lengths = [words[i] for i in missing.tolist()], [self._ids], []
         for at in range(0, len(new), 5000):
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(new[at:at + 5000], add_special_tokens=False)]
+            found = self._encode_all(new[at:at + 5000])
             lengths += map(len, found)
             ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
         numbers[missing] = np.arange(len(missing)) + len(self._numbers)
@@ -92,10 +102,41 @@ class TextEncoder:
         return numbers
 
 
+class PieceEncoder(TextEncoder):
+    """Encodes batches of texts with a sentencepiece model whose pieces hold spaces only at their start."""
+
+    def __init__(self, path: str, max_cached: int = 1_000_000):
+        import sentencepiece
+
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self._max_cached = max_cached
+        self._forget()
+
+    def _encode_all(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode(texts, num_threads=1)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        # The model puts a space before a text, as it stands before every further word; runs of spaces are one piece.
+        whole = np.asarray(pc.match_substring_regex(texts, r"^ |  | $"))
+        if whole.any():
+            return self._encode_some_whole(texts, whole)
+        words = pc.split_pattern(texts, " ")
+        coded = words.flatten().dictionary_encode()
+        return self._ids_of(coded.dictionary.to_pylist(), np.asarray(coded.indices).astype(np.int64),
+                            np.asarray(words.offsets) - words.offsets[0].as_py())
+
+
 @functools.cache
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, plain_specials: bool = False) -> TextEncoder:
     """One encoder per vocabulary file and worker process."""
-    return TextEncoder(path)
+    return TextEncoder(path, plain_specials=plain_specials)
+
+
+@functools.cache
+def piece_encoder(path: str) -> PieceEncoder:
+    """One encoder per sentencepiece model and worker process."""
+    return PieceEncoder(path)
 
 
 def slices_by_size(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
