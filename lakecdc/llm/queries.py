@@ -16,6 +16,7 @@ from lakecdc.llm.order_minhash import as_text, fingerprint, likeness, with_next
 from lakecdc.llm.packing import pack_documents
 from lakecdc.llm.pii import KINDS, find_personal_data, fit_span_model
 from lakecdc.llm.quality import judge_documents
+from lakecdc.llm.repeated_bytes import remove_repeated_bytes
 from lakecdc.llm.repeated_passages import remove_repeats
 from lakecdc.llm.token_alignment import align_documents
 from lakecdc.llm.token_files import token_positions, write_token_files
@@ -126,3 +127,9 @@ def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document."""
     return align_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cut every string of 50 or more bytes that an earlier document already has."""
+    cleaned = remove_repeated_bytes(read_table(spark, sf_dir, "documents"), size=50)
+    return cleaned.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
