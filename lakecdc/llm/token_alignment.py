@@ -23,6 +23,8 @@ from lakecdc.llm.stored import stored
 from lakecdc.llm.tokens import encoder, piece_encoder, slices_by_size
 
 MEASURES = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
+WORDS_CACHED = 400_000  # by each of the two encoders of a worker
+SLICE_BYTES = 1_500_000  # of text aligned at once; the arrays take some 60 bytes for each
 ID_BITS = 20  # a pair of ids is one long: the first id above the second
 
 
@@ -58,7 +60,7 @@ def byte_vocabulary(path: str) -> Vocabulary:
 @functools.cache
 def piece_vocabulary(path: str) -> Vocabulary:
     """Pieces in UTF-8, where U+2581 is a space and <0xHH> one byte."""
-    model = piece_encoder(path).model
+    model = piece_encoder(path, WORDS_CACHED).model
     byte = re.compile(r"<0x([0-9A-F]{2})>")
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     return Vocabulary([bytes([int(m[1], 16)]) if (m := byte.fullmatch(p)) else p.replace("\u2581", " ").encode() for p in pieces])
@@ -126,11 +128,11 @@ def align_texts(texts: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_words, b_words = byte_vocabulary(byte_path), piece_vocabulary(piece_path)
-        for batch in slices_by_size(batches, "text"):
+        for batch in slices_by_size(batches, "text", SLICE_BYTES):
             texts = pc.fill_null(batch["text"].cast(pa.large_string()), "")
             spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string()))
-            a, a_bounds = encoder(byte_path, True).encode(spaced)
-            b, b_bounds = piece_encoder(piece_path).encode(texts)
+            a, a_bounds = encoder(byte_path, True, WORDS_CACHED).encode(spaced)
+            b, b_bounds = piece_encoder(piece_path, WORDS_CACHED).encode(texts)
             sizes = np.asarray(pc.binary_length(spaced))
             source = np.frombuffer(spaced.cast(pa.large_binary()).buffers()[2] or b"", np.uint8)[:sizes.sum()]
             usable = sizes > 1

@@ -128,15 +128,15 @@ class PieceEncoder(TextEncoder):
 
 
 @functools.cache
-def encoder(path: str, plain_specials: bool = False) -> TextEncoder:
+def encoder(path: str, plain_specials: bool = False, max_cached: int = 1_000_000) -> TextEncoder:
     """One encoder per vocabulary file and worker process."""
-    return TextEncoder(path, plain_specials=plain_specials)
+    return TextEncoder(path, max_cached, plain_specials)
 
 
 @functools.cache
-def piece_encoder(path: str) -> PieceEncoder:
+def piece_encoder(path: str, max_cached: int = 1_000_000) -> PieceEncoder:
     """One encoder per sentencepiece model and worker process."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, max_cached)
 
 
 def slices_by_size(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
