@@ -14,13 +14,13 @@ import numpy as np
 
 from lakecdc.llm.word_hashes import BASE, INVERSE
 
-BLOCK = 1 << 18
+BLOCK = 1 << 16
 
 
 class DiskQueue:
     """Positions in order of arrival; beyond ``in_memory`` bytes they lie in a temporary file of the running task."""
 
-    def __init__(self, in_memory: int = 1 << 20):
+    def __init__(self, in_memory: int = 1 << 18):
         self.file, self.length, self.taken = SpooledTemporaryFile(max_size=in_memory), 0, 0
 
     def put(self, positions: np.ndarray) -> None:
@@ -51,7 +51,7 @@ class DiskQueue:
 def rising(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the one behind it; the last one, which must be the only smallest, is."""
     step = np.diff(text.astype(np.int32))
-    change = np.where(step != 0, np.arange(len(step)), len(step))
+    change = np.where(step != 0, np.arange(len(step), dtype=np.int32), np.int32(len(step)))
     following = np.minimum.accumulate(change[::-1])[::-1]  # the next position whose character differs from its successor's
     return np.append(np.append(step, 1)[following] > 0, True)
 
@@ -90,6 +90,14 @@ def induce(text: np.ndarray, up: np.ndarray, minima: np.ndarray) -> Iterator[np.
         yield from rising_queues[c].backwards()
 
 
+def _prints(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each stretch of the text; the stretches follow each other."""
+    part = text[starts[0]:ends[-1]].astype(np.uint64) + np.uint64(1)
+    powers = lambda base: np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(part), base, np.uint64)]))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(part * powers(BASE)[:-1])])
+    return (sums[ends - starts[0]] - sums[starts - starts[0]]) * powers(INVERSE)[starts - starts[0]]
+
+
 def sorted_suffixes(text: np.ndarray, depth: int) -> Iterator[np.ndarray]:
     """Positions of all suffixes of ``text``, ordered by their first ``depth`` characters at least, in blocks.
 
@@ -104,11 +112,9 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> Iterator[np.ndarray]:
     is_minimum = np.zeros(len(text), bool)
     is_minimum[minima] = True
     by_stretch = np.concatenate([block[is_minimum[block]] for block in induce(text, up, minima)])
-    number = np.cumsum(is_minimum) - 1
-    powers = lambda base: np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(text), base, np.uint64)]))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((text.astype(np.uint64) + np.uint64(1)) * powers(BASE)[:-1])])
+    number = np.cumsum(is_minimum, dtype=np.int32) - 1
     ends = np.append(minima[1:] + 1, len(text))  # a stretch ends with the first character of the next one
-    prints = (sums[ends] - sums[minima]) * powers(INVERSE)[minima]
+    prints = np.concatenate([_prints(text, minima[i:i + BLOCK], ends[i:i + BLOCK]) for i in range(0, len(minima), BLOCK)])
     at = number[by_stretch]
     differs = (prints[at][1:] != prints[at][:-1]) | ((ends - minima)[at][1:] != (ends - minima)[at][:-1])
     names = np.empty(len(minima), np.int64)

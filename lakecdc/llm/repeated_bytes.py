@@ -22,6 +22,7 @@ from lakecdc.llm.tokens import slices_by_size
 from lakecdc.llm.word_hashes import BASE, INVERSE, window_hashes, window_starts
 
 ANCHOR_BYTES = 16
+SLICE_BYTES = 1 << 20  # of text cut at once; the arrays take some 100 bytes for each
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -91,11 +92,11 @@ def repeated_strings(text: np.ndarray, owner: np.ndarray, starts: np.ndarray, si
     return np.sort(np.concatenate(found)) if found else held
 
 
-def find_repeated_bytes(documents: DataFrame, *, size: int = 50, shard_bytes: int = 16 << 20) -> DataFrame:
+def find_repeated_bytes(documents: DataFrame, *, size: int = 50, shard_bytes: int = 3 << 20) -> DataFrame:
     """Strings of (id, text) that start in a document with a smaller id: (id, start, count), ``count`` successive starts."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """All pieces; of equal ones in one batch, the later ones are settled and joined into long rows without an anchor."""
-        for batch in slices_by_size(batches, "text"):
+        for batch in slices_by_size(batches, "text", SLICE_BYTES):
             text, bounds = _bytes(batch["text"])
             of, start, count, anchor, value = pieces(text, bounds, size)
             ids = np.asarray(batch["id"])[of]
@@ -134,8 +135,8 @@ def find_repeated_bytes(documents: DataFrame, *, size: int = 50, shard_bytes: in
         counts = lengths - size + 1
         of = np.repeat(np.arange(len(held)), counts)
         starts = begins[of] + np.arange(len(of)) - (np.cumsum(counts) - counts)[of]
-        owner = np.append(np.repeat(np.asarray(held["id"]), lengths + 1), 0)
-        found = repeated_strings(text, owner, starts, size)
+        ranks = np.unique(np.asarray(held["id"]), return_inverse=True)[1].astype(np.int32)
+        found = repeated_strings(text, np.append(np.repeat(ranks, lengths + 1), 0), starts, size)
         of = np.searchsorted(begins, found, "right") - 1
         start = np.asarray(held["start"])[of] + found - begins[of]
         new = np.flatnonzero(np.r_[True, (found[1:] != found[:-1] + 1) | (of[1:] != of[:-1])]) if len(found) else found
@@ -146,6 +147,7 @@ def find_repeated_bytes(documents: DataFrame, *, size: int = 50, shard_bytes: in
     same_anchor, same_piece = Window.partitionBy("anchor"), Window.partitionBy("anchor", "value")
     whole = F.col("value").isNull()
     met = (source.mapInArrow(cut, "anchor bigint, value bigint, id bigint, start int, count int")
+           .repartition("anchor")  # serves both windows
            .withColumn("first", F.min("id").over(same_piece))
            .withColumns({"least": F.min("id").over(same_anchor), "last": F.max("first").over(same_anchor)})
            .where(whole | (F.col("id") > F.col("first")) | (F.col("last") > F.col("least"))))
@@ -159,7 +161,7 @@ def find_repeated_bytes(documents: DataFrame, *, size: int = 50, shard_bytes: in
 
 
 def remove_repeated_bytes(documents: DataFrame, *, size: int = 50, id_col: str = "doc_id", text_col: str = "text",
-                          shard_bytes: int = 16 << 20) -> DataFrame:
+                          shard_bytes: int = 3 << 20) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept) for every row: its UTF-8 bytes outside all repeated strings.
 
     Every byte is removed that lies in a string of ``size`` bytes which also starts in a document with a smaller id. Null texts

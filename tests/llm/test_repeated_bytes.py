@@ -24,7 +24,7 @@ TEXTS = ([None, "", "short", BASE, BASE, BASE[:49], BASE[10:60], BASE[10:59], "x
          + [prose(20) + BASE[a:a + random.randint(40, 70)] + prose(20) for a in range(0, 400, 23)] + [prose(3000) + BASE + prose(3000)])
 
 
-@pytest.mark.parametrize("block", [1 << 18, 3])
+@pytest.mark.parametrize("block", [1 << 16, 3])
 def test_suffixes_come_in_order(monkeypatch, block):
     monkeypatch.setattr(induced_sorting, "BLOCK", block)
     for _ in range(150):
