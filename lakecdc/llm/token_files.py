@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakecdc.llm.stored import stored
 from lakecdc.llm.tokens import encoder, slices_by_size
 
 
@@ -62,7 +63,7 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
 
     stored_rows = read_token_files(spark, path).select("doc_id", "tokens", F.col("_metadata.file_name").alias("file"))
     id_type = stored_rows.schema["doc_id"].dataType.simpleString()
-    rows = stored_rows.mapInArrow(measure, f"doc_id {id_type}, file string, n_tokens bigint, ids_crc32 bigint")
+    rows = stored(stored_rows.mapInArrow(measure, f"doc_id {id_type}, file string, n_tokens bigint, ids_crc32 bigint"), "token-counts")
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("n")).select(
         "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("file_start"))
