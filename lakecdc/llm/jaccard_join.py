@@ -54,15 +54,18 @@ def signature(tokens: np.ndarray) -> bytes:
     return np.packbits(np.bincount(places.astype(np.int64), minlength=SIGNATURE_BITS) & 1).tobytes()
 
 
-def count_shared(documents: DataFrame, words: int, buckets: int) -> DataFrame:
+def count_shared(documents: DataFrame, words: int, bucket_bytes: int = 32 << 20) -> DataFrame:
     """(id, n, shared): the size of each document's set and how many of its shingles other documents hold too.
 
-    Shingles travel as arrays of 32-bit remainders, one row per bucket of hashes and batch. A clash of remainders can only
-    keep a document in the join. Shingles that repeat within a batch are counted there and sent once, so a shingle that a
+    Shingles travel as arrays of 32-bit remainders, one row per slice of texts and bucket of hashes, and the counts travel back
+    to their slice in the same way; there is a bucket for every ``bucket_bytes`` of text. A clash of remainders can only
+    keep a document in the join. Shingles that repeat within a slice are counted there and sent once, so a shingle that a
     third of all documents share does not fill its bucket.
     """
+    buckets = (documents.agg(F.sum(F.length("text"))).collect()[0][0] or 0) // bucket_bytes + 1
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices_by_size(batches, "text", 16_000_000):
+        for batch in slices_by_size(batches, "text"):
             sets, ids = shingle_sets(batch["text"], words), np.asarray(batch["id"])
             sizes = np.array([len(s) for s in sets])
             tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
@@ -72,9 +75,11 @@ def count_shared(documents: DataFrame, words: int, buckets: int) -> DataFrame:
             times = np.diff(np.r_[np.flatnonzero(new), len(tokens)])
             repeated = np.repeat(times > 1, times)
             known = np.bincount(owner[repeated], minlength=len(sets))
-            rows = [{"bucket": -1 - int(ids[0]) % buckets, "tokens": b"", "known": b"", "ids": ids.astype("<i8").tobytes(),
+            piece = xxhash.xxh3_64_intdigest(ids.tobytes()) - 2 ** 63
+            rows = [{"slice": piece, "bucket": -1 - piece % buckets, "tokens": b"", "known": b"", "held": ids.astype("<i8").tobytes(),
                      "counts": known.astype("<i4").tobytes(), "sizes": sizes.astype("<i4").tobytes()}]
             bucket, rest = (tokens % np.uint64(buckets)).astype(np.int64), (tokens >> np.uint64(32)).astype("<u4")
+
             def by_bucket(chosen: np.ndarray) -> list[np.ndarray]:
                 chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
                 return np.split(chosen, np.searchsorted(bucket[chosen], np.arange(1, buckets)))
@@ -84,26 +89,40 @@ def count_shared(documents: DataFrame, words: int, buckets: int) -> DataFrame:
                 if len(mine) or len(again):
                     mine = mine[np.argsort(owner[mine], kind="stable")]
                     held, counts = np.unique(owner[mine], return_counts=True)
-                    rows.append({"bucket": b, "tokens": rest[mine].tobytes(), "known": rest[again].tobytes(), "sizes": b"",
-                                 "ids": ids[held].astype("<i8").tobytes(), "counts": counts.astype("<i4").tobytes()})
+                    rows.append({"slice": piece, "bucket": b, "tokens": rest[mine].tobytes(), "known": rest[again].tobytes(), "sizes": b"",
+                                 "held": held.astype("<i4").tobytes(), "counts": counts.astype("<i4").tobytes()})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     def count(bucket: pd.DataFrame) -> pd.DataFrame:
-        join = lambda column, kind: np.frombuffer(b"".join(bucket[column]), kind)
-        ids, counts, sizes = join("ids", "<i8"), join("counts", "<i4"), join("sizes", "<i4")
+        """Per slice, how many shingles of each of its texts are shared; rows with all ids and sizes pass through."""
         if bucket["bucket"].iloc[0] < 0:
-            return pd.DataFrame({"id": ids, "n": sizes, "shared": counts})
-        tokens, known = join("tokens", "<u4"), np.unique(join("known", "<u4"))
-        _, place, times = np.unique(tokens, return_inverse=True, return_counts=True)
-        hit = ((times[place] > 1) | np.isin(tokens, known)).astype(np.int64)
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        shared = np.concatenate([[0], np.cumsum(hit)])
-        shared = shared[ends[1:]] - shared[ends[:-1]]
-        return pd.DataFrame({"id": ids, "n": 0, "shared": shared})[shared > 0]
-
-    schema = pa.schema([("bucket", pa.int32()), *[(c, pa.binary()) for c in ("tokens", "known", "ids", "counts", "sizes")]])
-    dealt = documents.mapInArrow(deal, "bucket int, tokens binary, known binary, ids binary, counts binary, sizes binary")
-    return (dealt.groupBy("bucket").applyInPandas(count, "id bigint, n int, shared int")
+            return bucket[["slice", "held", "counts", "sizes"]]
+        tokens, known = np.frombuffer(b"".join(bucket["tokens"]), "<u4"), np.unique(np.frombuffer(b"".join(bucket["known"]), "<u4"))
+        order = np.argsort(tokens, kind="stable")
+        in_order = tokens[order]
+        same = np.r_[False, in_order[1:] == in_order[:-1], False][:len(tokens) + 1]
+        hit = np.empty(len(tokens), bool)
+        hit[order] = same[:-1] | same[1:]
+        hits, at, rows = np.concatenate([[0], np.cumsum(hit | np.isin(tokens, known))]), 0, []
+        for piece, held, counts in zip(bucket["slice"], bucket["held"], bucket["counts"], strict=True):
+            ends = at + np.concatenate([[0], np.cumsum(np.frombuffer(counts, "<i4"))])
+            shared, at = np.diff(hits[ends]), ends[-1]
+            rows.append((piece, np.frombuffer(held, "<i4")[shared > 0].tobytes(), shared[shared > 0].astype("<i4").tobytes(), b""))
+        return pd.DataFrame(rows, columns=["slice", "held", "counts", "sizes"])
+
+    def total(piece: pd.DataFrame) -> pd.DataFrame:
+        """One slice: the counts of all buckets added up. Slices with the same ids have one key; their counts join."""
+        whole = piece["sizes"].str.len() > 0
+        ids = np.frombuffer(piece["held"][whole].iloc[0], "<i8")
+        sizes = np.max([np.frombuffer(s, "<i4") for s in piece["sizes"][whole]], axis=0)
+        shared = np.sum([np.frombuffer(c, "<i4") for c in piece["counts"][whole]], axis=0)
+        held, counts = (np.frombuffer(b"".join(piece[c][~whole]), "<i4") for c in ("held", "counts"))
+        return pd.DataFrame({"id": ids, "n": sizes, "shared": shared + np.bincount(held, counts, len(ids)).astype(np.int64)})
+
+    schema = pa.schema([("slice", pa.int64()), ("bucket", pa.int64()), *[(c, pa.binary()) for c in ("tokens", "known", "held", "counts", "sizes")]])
+    dealt = documents.mapInArrow(deal, "slice bigint, bucket bigint, tokens binary, known binary, held binary, counts binary, sizes binary")
+    counted = dealt.groupBy("bucket").applyInPandas(count, "slice bigint, held binary, counts binary, sizes binary")
+    return (counted.groupBy("slice").applyInPandas(total, "id bigint, n int, shared int")
             .groupBy("id").agg(F.max("n").alias("n"), F.sum("shared").alias("shared")))
 
 
@@ -153,8 +172,7 @@ def link_components(documents: DataFrame, *, words: int = 5, threshold: int = 75
     """
     source = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     known = source.where("id is not null")
-    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = stored(count_shared(known, words, buckets), "shared-shingles")
+    counts = stored(count_shared(known, words), "shared-shingles")
     enough = lambda n, shared: (shared * 100 >= n * threshold) & (n > 0)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
