@@ -207,7 +207,9 @@ def link_components(documents: DataFrame, *, words: int = 5, threshold: int = 75
                 rows += [(entry, row.id, row.n, rest) for entry, rest in prefix_entries(row.n, tokens, df > frequent_df, threshold)]
             yield pd.DataFrame(rows, columns=["entry", "id", "n", "rest"]).astype(np.int64)
 
-    entries = stored(ordered.mapInPandas(index, "entry bigint, id bigint, n bigint, rest bigint"), "prefix-index")
+    indexed = stored(ordered.mapInPandas(index, "entry bigint, id bigint, n bigint, rest bigint"), "prefix-index")
+    met_twice = indexed.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("entry")
+    entries = stored(indexed.join(met_twice, "entry"), "shared-entries")
 
     def possible(a: str, b: str) -> Column:
         """The common tokens that are left from the entry on can still reach the threshold."""
@@ -227,20 +229,24 @@ def link_components(documents: DataFrame, *, words: int = 5, threshold: int = 75
         return stored(both.where(common * (100 + threshold) >= (F.size("a_tokens") + F.size("b_tokens")) * threshold)
                       .select("a", "b"), "links")
 
+    signed = distinct.select("id", "n", "bits")
+    ids = [F.col("x.id").alias("a"), F.col("y.id").alias("b")]
     labels = distinct.select("id", F.col("id").alias("label"))
     for turn in range(hub_rounds + 1):
-        grouped = entries.join(labels, "id").join(distinct.select("id", "bits"), "id")
+        grouped = entries.join(labels, "id")
         open_entries = grouped.groupBy("entry").agg(
-            F.max_by(F.struct("id", "n", "rest", "label", "bits"), F.xxhash64("id", "entry", F.lit(turn))).alias("hub"),
+            F.max_by(F.struct("id", "n", "rest", "label"), F.xxhash64("id", "entry", F.lit(turn))).alias("hub"),
             F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        if turn < hub_rounds:
-            met = grouped.alias("x").join(open_entries.select("entry", "hub.*").alias("y"), "entry")
-            differ = F.col("x.label") != F.col("y.label")
+        if turn < hub_rounds:  # at most one pair per entry row; most pairs meet at many entries, so signatures join later
+            met = (grouped.alias("x").join(open_entries.select("entry", "hub.*").alias("y"), "entry")
+                   .where((F.col("x.label") != F.col("y.label")) & possible("x", "y")).select(*ids).distinct())
+            both = met.join(signed.alias("x"), F.col("a") == F.col("x.id")).join(signed.alias("y"), F.col("b") == F.col("y.id"))
+            pairs = both.where(alike("x", "y")).select("a", "b")
         else:
-            left = stored(grouped.join(open_entries.select("entry"), "entry"), "open-entries")
-            met, differ = left.alias("x").join(left.alias("y"), "entry"), F.col("x.label") < F.col("y.label")
-        pairs = met.where(differ & possible("x", "y") & alike("x", "y"))
-        labels = connect(labels, verified(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()))
+            left = stored(grouped.join(open_entries.select("entry"), "entry").join(signed.select("id", "bits"), "id"), "open-entries")
+            pairs = (left.alias("x").join(left.alias("y"), "entry")
+                     .where((F.col("x.label") < F.col("y.label")) & possible("x", "y") & alike("x", "y")).select(*ids).distinct())
+        labels = connect(labels, verified(pairs))
 
     members = (held.select("id", "set_key").join(keys, "set_key").join(labels.withColumnRenamed("id", "rep"), "rep")
                .groupBy("id").agg(F.min("label").alias("label")))
