@@ -68,21 +68,33 @@ def _least_of_equal(keys: list[np.ndarray], ids: np.ndarray) -> np.ndarray:
     return least
 
 
+def _equal(text: np.ndarray, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """Whether the ``size`` bytes at each ``a`` and ``b`` are equal; eight at a time, the last ones first, as sorted neighbours begin alike."""
+    width = 8 if size >= 8 else 1
+    words = np.ndarray(len(text) - width + 1, f"<u{width}", np.ascontiguousarray(text), strides=(1,))
+    same = np.arange(len(a))
+    for at in (size - width, *range(0, size - width, width)):
+        same = same[words[a[same] + at] == words[b[same] + at]]
+    equal = np.zeros(len(a), bool)
+    equal[same] = True
+    return equal
+
+
 def repeated_strings(text: np.ndarray, owner: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """Of the strings at ``starts``, those that also start at a place with a smaller ``owner``.
 
-    ``text`` ends with a character smaller than all others; strings at ``starts`` hold nothing but their own text.
+    ``text`` holds bytes plus two and ends with a character smaller than all others; strings at ``starts`` hold only bytes.
     """
     wanted = np.zeros(len(text), bool)
     wanted[starts] = True
-    strings = np.lib.stride_tricks.sliding_window_view(text, size)
+    own_bytes = (text - 2).astype(np.uint8)  # the closing characters lie in no string
     found, held = [], np.empty(0, np.int64)
     for block in (*sorted_suffixes(text, size), None):
         if block is not None:
             held = np.concatenate([held, block[wanted[block]]])
         if not len(held) or (block is not None and len(held) < 2):
             continue
-        new = np.r_[True, (strings[held[1:]] != strings[held[:-1]]).any(axis=1)]
+        new = np.r_[True, ~_equal(own_bytes, held[1:], held[:-1], size)]
         ready = len(held) if block is None else np.flatnonzero(new)[-1]  # the last group may go on in the next block
         if ready:
             first = np.flatnonzero(new[:ready])
