@@ -68,7 +68,7 @@ def test_a_backlog_is_read_in_bounded_batches_and_old_commits_expire(spark, sf00
     q.awaitTermination()
     assert table.versions() == [2, 3]
     assert rows_of_spark(table.read()) == rows_of_spark(L.lake_state(spark, sf001))
-    named = {f for v in table.versions() for _, f in table.manifest(v).values()}
+    named = {d.split("/")[0] for v in table.versions() for _, d in table.manifest(v).values() if d}
     left = spark.read.option("basePath", table.data_path).parquet(table.data_path).select("v").distinct().collect()
     assert {f"v={r.v}" for r in left} <= named
 
