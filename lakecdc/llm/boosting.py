@@ -36,11 +36,11 @@ class BoostedTrees:
 
 
 def fit(features: np.ndarray, positive: np.ndarray, total: np.ndarray, *, rounds: int = 12, rate: float = 0.5,
-        precision: float = 0.9) -> BoostedTrees:
+        precision: float = 0.9, held_out: tuple[np.ndarray, np.ndarray] | None = None) -> BoostedTrees:
     """Fit on one row per feature combination: ``positive`` of its ``total`` rows carry the label.
 
-    The threshold is calibrated on the same counts: the lowest score from which on at least ``precision`` of the rows
-    are positive. Without any positive row nothing is accepted.
+    The threshold is the lowest score from which on at least ``precision`` of the ``held_out`` rows (positive, total) are
+    positive; without held-out counts the fitted ones serve. Without any positive row nothing is accepted.
     """
     if not positive.sum():
         return BoostedTrees(0.0, (), float("inf"))
@@ -72,8 +72,9 @@ def fit(features: np.ndarray, positive: np.ndarray, total: np.ndarray, *, rounds
         trees.append((root, no, yes))
         for side, (feature, low, high) in ((~features[:, root], no), (features[:, root], yes)):
             score[side] += np.where(features[side, feature], high, low)
+    positive, total = held_out or (positive, total)
     order = np.argsort(-score, kind="stable")
-    hit = np.cumsum(positive[order]) / np.cumsum(total[order])
+    hit = np.cumsum(positive[order]) / np.maximum(np.cumsum(total[order]), 1)
     last = np.r_[score[order][1:] != score[order][:-1], True]  # rows of equal score are accepted together
     good = np.flatnonzero((hit >= precision) & last)
     return BoostedTrees(bias, tuple(trees), float(score[order][good[-1]] - 1e-9) if len(good) else float("inf"))

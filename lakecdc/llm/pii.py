@@ -1,9 +1,9 @@
 """Find and redact personal data in texts with DataFrame expressions.
 
-Addresses, card numbers and phone numbers that pass their format checks are always spans. Beyond them, broad generators
-propose every long token or digit group and every value after a credential's name, and boosted trees over its shape and surroundings decide which to add. The
-trees learn from the corpus itself: proposals that overlap a checked span, or that a text names as a credential, are the
-positive rows.
+Addresses, card numbers and phone numbers that pass their format checks are always spans, and so are values that a text names
+as a credential. Beyond them, broad generators propose every long token or digit group, and boosted trees over its shape and
+surroundings decide which to add. The trees learn from the corpus itself: proposals that overlap a checked span or a named
+credential are the positive rows. Half of the texts fit the trees, the other half sets their threshold.
 """
 
 from __future__ import annotations
@@ -27,12 +27,19 @@ OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 
 #: Proposals: long tokens without white space or quotes, and groups of digits with separators.
 TOKEN = r"[A-Za-z0-9@_%+/.=-]{16,}+"
-DIGITS = r"[0-9](?:[\x20().-]{0,2}[0-9]){7,}+"
-NAMED = r"(?:token|key|secret|passw(?:or)?d|pwd|auth)[\x22\x27]?[\x20]{0,4}[=:][\x20]{0,4}"
-CREDENTIAL = rf"(?i){NAMED}[\x22\x27]?$"
-#: Values after a credential's name: up to the closing quote, or else up to white space.
-VALUE = (rf"(?i)(?<={NAMED}\x22)[^\x22\n]++|(?<={NAMED}\x27)[^\x27\n]++"
-         rf"|(?<={NAMED})[^\s\x22\x27][^\s\x22]*+")
+DIGITS = r"(?<![A-Za-z0-9])[0-9](?:[\x20().-]{0,2}[0-9]){7,}+"
+
+#: Names whose value is a secret in any form, and common words that name one only if the value looks like it.
+PASSWORD = r"(?:passw(?:or)?d|passphrase|pwd|(?:api|access|secret|private|client|auth)[_-]?(?:key|token|secret))"
+KEY = r"(?<![A-Za-z])(?:token|key|secret|auth)"
+IS, COLON = (rf"[\x22\x27]?\x20{{0,4}}{sign}\x20{{0,4}}" for sign in "=:")
+#: Values up to the closing quote, or else up to white space. After a colon, an unquoted value needs a digit or a symbol:
+#: "Password: required" names none.
+NAMED = (rf"(?i)(?<={PASSWORD}(?:{IS}|{COLON})\x22)[^\x22\n]++|(?<={PASSWORD}(?:{IS}|{COLON})\x27)[^\x27\n]++"
+         rf"|(?<={PASSWORD}{IS})[^\s\x22\x27][^\s\x22]*+"
+         rf"|(?<={PASSWORD}{COLON})(?=[^\s0-9#$%&@*^_]{{0,64}}[0-9#$%&@*^_])[^\s\x22\x27][^\s\x22]{{3,}}+"
+         rf"|(?<={KEY}(?:{IS}|{COLON})[\x22\x27]?)(?=[A-Za-z_+/=.-]{{0,64}}[0-9])(?=[0-9_+/=.-]{{0,64}}[A-Za-z])[A-Za-z0-9_+/=.-]{{12,}}+")
+HAS_NAME = r"(?i)(?:token|key|secret|auth|passw(?:or)?d|passphrase|pwd)[\x22\x27]?\x20{0,4}[=:]"
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
 KINDS = ("email", "ip", "card", "phone", "other")
@@ -95,14 +102,13 @@ def length_share(value: Column, dropped: str, share: float) -> Column:
 
 
 def with_proposals(texts: DataFrame) -> DataFrame:
-    """``texts`` plus one column per checked kind, and the proposals with their features."""
+    """``texts`` plus one column per checked kind, the named credentials, and the proposals with their features."""
     checked = with_columns_once(texts, checked_spans(F.col("text")))
     digits = F.col("text").rlike("[0-9@]")
     proposed = F.when(digits, F.filter(F.concat(matches(F.col("text"), TOKEN), matches(F.col("text"), DIGITS)),
                                        lambda s: s["value"].rlike("[0-9@]"))).otherwise(F.array().cast(SPANS))
-    named = F.when(F.col("text").rlike(f"(?i){NAMED}"), matches(F.col("text"), VALUE)).otherwise(F.array().cast(SPANS))
-    proposed = F.when(F.size(named) > 0, F.array_union(proposed, named)).otherwise(proposed)
-    return with_columns_once(checked, {"proposals": F.transform(proposed, lambda s: F.struct(
+    named = F.when(F.col("text").rlike(HAS_NAME), matches(F.col("text"), NAMED)).otherwise(F.array().cast(SPANS))
+    return with_columns_once(checked, {"named": named, "proposals": F.transform(proposed, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), shape(F.col("text"), s).alias("features")))})
 
 
@@ -125,32 +131,40 @@ def joined(spans: Column) -> Column:
 
 
 def fit_span_model(documents: DataFrame, *, text_col: str = "text", precision: float = 0.9) -> BoostedTrees:
-    """Fit the trees on the proposals of all documents, counted per combination of features (at most 1,024 counts)."""
-    checked = F.concat("email", "ip", "card", "phone")
-    def label(span: Column) -> Column:
-        start = F.greatest(span["start"] - 24, F.lit(0))
-        return overlaps(checked, span) | F.substring(F.col("text"), start + 1, span["start"] - start).rlike(CREDENTIAL)
-    rows = with_proposals(documents.select(F.coalesce(text_col, F.lit("")).alias("text"))).where(F.size("proposals") > 0).select(F.explode(F.transform(
-        "proposals", lambda s: F.struct(s["features"].alias("features"), label(s).cast("int").alias("label")))).alias("p"))
-    counts = rows.groupBy("p.features").agg(F.sum("p.label").alias("positive"), F.count("*").alias("total")).collect()
+    """Fit the trees on the proposals of all documents, counted per combination of features (at most 2,048 counts).
+
+    A hash of the text decides whether a document's proposals fit the trees or calibrate the threshold, so copies of one
+    text are never on both sides.
+    """
+    known = F.concat("email", "ip", "card", "phone", "named")
+    texts = documents.select(F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = with_proposals(texts).where(F.size("proposals") > 0).select(
+        (F.xxhash64("text") % 2 == 0).alias("held_out"), F.explode(F.transform("proposals", lambda s: F.struct(
+            s["features"].alias("features"), overlaps(known, s).cast("int").alias("label")))).alias("p"))
+    counts = rows.groupBy("held_out", "p.features").agg(F.sum("p.label").alias("positive"), F.count("*").alias("total")).collect()
+    by_features: dict[tuple, np.ndarray] = {}
+    for row in counts:
+        by_features.setdefault(tuple(row["features"]), np.zeros((2, 2)))[int(row["held_out"])] = row["positive"], row["total"]
     if not counts:
         return BoostedTrees(0.0, (), float("inf"))
-    counts = sorted(counts, key=lambda r: r["features"])
-    return fit(np.array([r["features"] for r in counts]), np.array([r["positive"] for r in counts]),
-               np.array([r["total"] for r in counts]), precision=precision)
+    features = sorted(by_features)
+    (positive, total), held_out = np.moveaxis(np.array([by_features[f] for f in features]), 0, -1)
+    return fit(np.array(features), positive, total, precision=precision, held_out=tuple(held_out))
 
 
 def find_personal_data(documents: DataFrame, model: BoostedTrees, *, text_col: str = "text") -> DataFrame:
     """All rows and columns of ``documents`` plus ``personal``: an array of (kind, start, end), by kind, then start.
 
-    Kinds come in the order of ``KINDS``; "other" spans are those the model added, overlapping ones as one span; none
-    touches a checked span. A null or empty text has no spans.
+    Kinds come in the order of ``KINDS``; "other" spans are named credentials and those the model added, overlapping
+    ones as one span; none touches a checked span. A null or empty text has no spans. Every row is judged by its own text,
+    whole however long it is, so repeated rows get equal spans.
     """
     def tagged(kind: str) -> Column:
         return F.transform(kind, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     checked = F.concat("email", "ip", "card", "phone")
-    accepted = F.filter("proposals", lambda s: ~overlaps(checked, s) & model.accepts(s["features"]))
-    sorted_by_start = F.array_sort(F.transform(accepted, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    place = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))
+    accepted = F.concat(F.transform(F.filter("proposals", lambda s: model.accepts(s["features"])), place), F.transform("named", place))
+    sorted_by_start = F.array_sort(F.filter(accepted, lambda s: ~overlaps(checked, s)))
     texts, own_columns = set_aside(documents, text_col)
     found = with_columns_once(with_proposals(texts), {"accepted": F.array_distinct(sorted_by_start)})
     other = F.transform(joined(F.col("accepted")), lambda s: F.struct(F.lit("other").alias("kind"), s["start"].alias("start"), s["end"].alias("end")))

@@ -20,13 +20,23 @@ STUTTER = r"(?<![^\x20\t])([^\x20\t]++)[\x20\t]\1(?![^\x20\t])"
 
 PUNCTUATION = r"[.!?,;:。！？।؟]"
 
-#: Notices that sites repeat on every page, as patterns over lower case.
+#: Notices that sites repeat on every page, as patterns over lower case. They cover English only.
 BOILERPLATE = (
-    "all rights? reserved", r"(?:copyright|\(c\)|©) *(?:\(c\)|©)? *[0-9]{4}", "(?:licen[sc]ed|released) under the",
-    r"(?:licen[sc]ed|released|distributed|published|available|provided) under (?:[^ ]+ ){0,6}?"
+    "all rights? reserved", r"(?:copyright|\(c\)|©) *(?:\(c\)|©)? *[0-9]{4}",
+    r"(?:licen[sc]ed|released|distributed|published|available|provided) under (?:[^ ]+ ){0,6}"
     r"(?:licen[sc]es?|cc|creative commons|mit|bsd|apache|[al]?gpl|gnu|mpl)(?![a-z])", r"(?<![a-z])cc[ -]by(?![a-z])",
-    "cookie", "privacy (?:policy|notice|statement)", "terms (?:of use|of service|and conditions|& conditions)",
-    "enable javascript", "subscribe to our", "sign up for our", "click here to", "share this", "skip to (?:main )?content")
+    "(?:we|this (?:web)?site|our (?:web)?site) uses? cookies[^.]*", "(?:accept|manage|reject) (?:all )?cookies",
+    "cookie (?:policy|notice|settings|preferences)", "by [^.]{1,80} you (?:agree|consent) to[^.]*",
+    "privacy (?:policy|notice|statement)", "terms (?:of use|of service|and conditions|& conditions)",
+    "(?:please )?enable javascript[^.]*", "(?:subscribe to|sign up for) our [^.]*", "click here(?: to [^.]*)?",
+    "share this(?: [a-z]+)?", "skip to (?:main )?content")
+
+#: Entries that menus of most sites have, in lower case.
+MENU_ENTRIES = (
+    "home", "home ?page", "about", "about us", "contact", "contact us", "products", "services", "news", "blog", "shop", "store",
+    "log ?in", "log ?out", "sign in", "sign up", "register", "my account", "search", "help", "support", "faq", "careers", "jobs",
+    "press", "sitemap", "privacy", "terms", "imprint", "startseite", "über uns", "kontakt", "impressum", "datenschutz", "anmelden",
+    "accueil", "à propos", "connexion", "mentions légales", "inicio", "contacto", "quiénes somos", "iniciar sesión")
 
 
 @dataclass(frozen=True)
@@ -38,8 +48,9 @@ class LineRules:
     max_stutter_share: float = 0.2    # words said twice in a row
     max_unpunctuated_words: int = 60  # a longer line without any punctuation is a list of keywords
     max_menu_words: int = 5           # a line this short without punctuation is a heading or an entry of a menu
-    min_menu_lines: int = 4           # so many of them in a row are a menu
-    max_boilerplate_words: int = 30   # a notice phrase in a longer line is part of running text
+    min_menu_lines: int = 4           # so many of them in a row are a menu if two are entries that most sites have
+    min_list_lines: int = 20          # so many of them in a row are a menu whatever they say
+    min_notice_share: float = 0.5     # characters of a line in notice phrases; below it they are part of running text
     min_kept_share: float = 0.5       # characters that remain; below it the document is rejected
 
 
@@ -62,26 +73,29 @@ def repeated_gram_words(tokens: Column, k: int) -> Column:
 def line_passes(line: Column, rules: LineRules) -> Column:
     """Whether a line with words reads like prose."""
     n = F.size(F.split(F.trim(line), " +"))
-    notice = F.lower(line).rlike("|".join(BOILERPLATE))
+    notices = "|".join(BOILERPLATE)
+    rest = F.length(F.trim(F.regexp_replace(F.lower(line), notices, "")))
+    notice = F.when(F.lower(line).rlike(notices), rest <= (1 - rules.min_notice_share) * F.length(F.trim(line))).otherwise(False)
     return let(n, lambda n: ~(
         (F.regexp_count(line, F.lit(SYMBOLS)) > n * rules.max_symbol_share)
         | (F.regexp_count(line, F.lit("!!+")) > n * rules.max_shout_share)
         | (F.regexp_count(line, F.lit(STUTTER)) > n * rules.max_stutter_share)
         | ((n > rules.max_unpunctuated_words) & ~line.rlike(PUNCTUATION))
-        | ((n <= rules.max_boilerplate_words) & notice)))
+        | notice))
 
 
 def menu_marks(lines: Column, rules: LineRules) -> Column:
-    """Per line "m" if it could be an entry of a menu, else "-"."""
-    short = lambda line: F.size(F.split(F.trim(line), " +")) <= rules.max_menu_words
-    return F.transform(lines, lambda line: F.when(short(line) & ~line.rlike(PUNCTUATION), "m").otherwise("-"))
-
+    """Per line "x" if it is in a menu: a run of short lines that is long or holds entries most menus have.
 
-def in_menu(marks: Column, i: Column, rules: LineRules) -> Column:
-    """Whether line ``i`` is in a long enough run of entries: any such run among the lines this close to it includes it."""
-    n = rules.min_menu_lines
-    near = F.slice(marks, F.greatest(i - n + 2, F.lit(1)), F.least(i + n, F.lit(2 * n - 1)))
-    return F.when(F.get(marks, i) == "m", F.array_join(near, "").contains("m" * n)).otherwise(False)
+    Length alone is no evidence in a short run, which may as well be the ingredients of a recipe.
+    """
+    short = lambda line: (F.size(F.split(F.trim(line), " +")) <= rules.max_menu_words) & ~line.rlike(PUNCTUATION)
+    known = lambda line: F.lower(line).rlike(rf"^\s*(?:{'|'.join(MENU_ENTRIES)})\s*$")
+    marks = F.array_join(F.transform(lines, lambda line: F.when(~short(line), "-").when(known(line), "k").otherwise("s")), "")
+    menu = f"^(?:.{{{rules.min_list_lines},}}|(?=s*ks*k).{{{rules.min_menu_lines},}})$"
+    runs = F.transform(F.regexp_extract_all(marks, F.lit("-+|[ks]+"), F.lit(0)), lambda run: F.when(
+        ~run.startswith("-") & run.rlike(menu), F.repeat(F.lit("x"), F.length(run))).otherwise(run))
+    return F.split(F.array_join(runs, ""), "")
 
 
 def judge_documents(documents: DataFrame, *, text_col: str = "text", rules: LineRules = LineRules()) -> DataFrame:
@@ -89,7 +103,8 @@ def judge_documents(documents: DataFrame, *, text_col: str = "text", rules: Line
 
     Its fields: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, clean_text (the passing lines,
     in order) and kept. A null or empty text has no words, fails the base check and has an empty clean text. Lines
-    without words are dropped from the clean text but count for nothing.
+    without words are dropped from the clean text but count for nothing. Every row is judged by its own text, whole however
+    long it is, so repeated rows get equal results.
     """
     texts, own_columns = set_aside(documents, text_col)
     text = F.col("text")
@@ -103,7 +118,7 @@ def judge_documents(documents: DataFrame, *, text_col: str = "text", rules: Line
         "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "n_repeat_words": F.when(n_words >= 8, repeated_gram_words(F.col("tokens"), 8)).otherwise(0).cast("long"),
-        "clean_lines": F.filter("lines", lambda line, i: line_passes(line, rules) & ~in_menu(F.col("marks"), i, rules))})
+        "clean_lines": F.filter("lines", lambda line, i: line_passes(line, rules) & (F.get("marks", i) != "x"))})
     chars = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + F.length(line))
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     kept = ~base_failed & (chars(F.col("clean_lines")) >= rules.min_kept_share * chars(F.col("lines")))

@@ -16,7 +16,7 @@ from corpus_pipeline import keep_one_of_each_group
 from lakecdc.llm import pii
 from lakecdc.llm.boosting import BoostedTrees, fit
 from lakecdc.llm.columns import count_words
-from lakecdc.llm.html_wrappers import extract_text, page_parts
+from lakecdc.llm.html_wrappers import blocks, extract_text, page_parts
 from lakecdc.llm.jaccard_join import link_components, signature
 from lakecdc.llm.mixing import mix_sources
 from lakecdc.llm.order_minhash import fingerprint, likeness, with_next
@@ -118,6 +118,13 @@ def test_menus_and_notices_are_no_text(spark):
     assert [r.quality.clean_text for r in got] == ["", clean.partition("\n")[2], clean, clean]
 
 
+def test_recipes_and_sentences_with_notice_words_stay(spark):
+    text = "\n".join(["Pancakes for two", "2 cups flour", "1 egg", "Salt", "Milk", "Butter", prose(30),
+                      "Bake the cookies for ten minutes.", "The film was released under the title Dawn."])
+    got = judge_documents(spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")).collect()
+    assert [(r.quality.clean_text, r.quality.kept) for r in got] == [(text, True)] * 2
+
+
 def test_checked_spans_and_redaction(spark):
     text = "é a@b.example 10.0.0.1 999.1.1.1 and 4111 1111 1111 1111 +1 (555) 123-4567."
     frame = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
@@ -140,6 +147,15 @@ def test_short_named_credentials_are_found(spark):
     assert [[r.text[s.start:s.end] for s in r.personal] for r in found] == [*[[v.strip("\"'")] for v in values] * 3, *[[]] * 30]
 
 
+def test_words_after_names_of_secrets_are_only_taken_if_they_look_secret(spark):
+    # All credentials are made up for this test.
+    texts = {"Turkey: population grew": [], "whiskey: smoky": [], "Password: required": [], "sorted(key=len), key: 42": [],
+             "my password = hunter2 and": ["hunter2"], "Password: hunter2": ["hunter2"], "auth_token=ab12cd34ef56ab": ["ab12cd34ef56ab"]}
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pii.find_personal_data(frame, BoostedTrees(0.0, (), float("inf"))).orderBy("doc_id").collect()
+    assert [[r.text[s.start:s.end] for s in r.personal] for r in found] == list(texts.values())
+
+
 def test_overlapping_proposals_are_redacted_as_one(spark):
     # The secret is made up for this test.
     secret = "1234567890abcdefXYZ"
@@ -258,9 +274,29 @@ def test_named_elements_around_the_article_keep_it(spark, page):
     assert page_texts_of(spark, [page.format(text, prose(3)) for text in texts]) == texts
 
 
+def test_teasers_of_other_articles_do_not_replace_the_text(spark):
+    texts = [prose(80) for _ in range(10)]
+    teasers = [f"<article><h3>{prose(3)}</h3><p>{prose(6)}</p></article>" * 3 for _ in texts]
+    page = "<body><div><h1>{}</h1><p>{}</p></div><div>{}</div></body>"
+    got = page_texts_of(spark, [page.format(f"Title {i}", text, more) for i, (text, more) in enumerate(zip(texts, teasers))])
+    assert got == [f"Title {i} {text}" for i, text in enumerate(texts)]
+    main = "<body><main><h1>{}</h1><article>{}</article>{}</main></body>"
+    got = page_texts_of(spark, [main.format(f"Title {i}", text, more) for i, (text, more) in enumerate(zip(texts, teasers))])
+    assert got == [f"Title {i} {text}" for i, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("page", [
+    "<body><div>Kitchen news</div><div><h2>Ingredients</h2><p>{}</p><h2>Method</h2><p>{}</p></div><div><h3>More</h3></div></body>",
+    "<body><div>Kitchen news</div><div><section><h2>Ingredients</h2><ul><li>{}</li></ul></section>"
+    "<section><h2>Method</h2><div>{}</div></section></div><div><h3>More</h3></div></body>"])
+def test_recurring_headings_stay_in_the_text(spark, page):
+    texts = [(prose(20), prose(40)) for _ in range(10)]
+    assert page_texts_of(spark, [page.format(*pair) for pair in texts]) == [f"Ingredients {a} Method {b}" for a, b in texts]
+
+
 def test_ids_of_single_pages_do_not_multiply_wrappers():
     page = "<body><div id='post-{0}' class='entry tag-{0}'>text {0}</div></body>"
-    assert len({tuple(unit for unit, _ in page_parts(page.format(i))) for i in range(50)}) == 1
+    assert len({tuple(unit for unit, _ in page_parts(blocks(page.format(i)))) for i in range(50)}) == 1
 
 
 @pytest.mark.parametrize("job", [
