@@ -48,7 +48,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources approach their weights; a repeated document is a repeated row."""
-    keyed = docs.withColumn("mix_key", F.coalesce("doc_id", F.xxhash64("text")))
+    keyed = docs.withColumn("mix_key", F.xxhash64("doc_id", "text"))
     mix = mix_sources(keyed, cyclic_weights(docs), id_col="mix_key", size=count_words(F.col("text")))
     copies = mix.groupBy(F.col("id").alias("mix_key")).agg(F.max("copies").alias("copies")).where("copies > 0")
     return (keyed.join(copies, "mix_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
