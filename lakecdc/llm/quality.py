@@ -24,7 +24,7 @@ PUNCTUATION = r"[.!?,;:。！？।؟]"
 BOILERPLATE = (
     "all rights? reserved", r"(?:copyright|\(c\)|©) *(?:\(c\)|©)? *[0-9]{4}",
     r"(?:licen[sc]ed|released|distributed|published|available|provided) under (?:[^ ]+ ){0,6}"
-    r"(?:licen[sc]es?|cc|creative commons|mit|bsd|apache|[al]?gpl|gnu|mpl)(?![a-z])", r"(?<![a-z])cc[ -]by(?![a-z])",
+    r"(?:licen[sc]es?|cc|creative commons|mit|bsd|apache|[al]?gpl|gnu|mpl)(?![a-z])", r"cc[ -]by(?![a-z])",
     "(?:we|this (?:web)?site|our (?:web)?site) uses? cookies[^.]*", "(?:accept|manage|reject) (?:all )?cookies",
     "cookie (?:policy|notice|settings|preferences)", "by [^.]{1,80} you (?:agree|consent) to[^.]*",
     "privacy (?:policy|notice|statement)", "terms (?:of use|of service|and conditions|& conditions)",
@@ -73,7 +73,7 @@ def repeated_gram_words(tokens: Column, k: int) -> Column:
 def line_passes(line: Column, rules: LineRules) -> Column:
     """Whether a line with words reads like prose."""
     n = F.size(F.split(F.trim(line), " +"))
-    notices = "|".join(BOILERPLATE)
+    notices = f"(?<![a-z])(?:{'|'.join(BOILERPLATE)})"  # places inside words are passed over at once
     rest = F.length(F.trim(F.regexp_replace(F.lower(line), notices, "")))
     notice = F.when(F.lower(line).rlike(notices), rest <= (1 - rules.min_notice_share) * F.length(F.trim(line))).otherwise(False)
     return let(n, lambda n: ~(
