@@ -101,9 +101,14 @@ def count_shared(documents: DataFrame, words: int, bucket_bytes: int = 32 << 20)
         order = np.argsort(tokens, kind="stable")
         in_order = tokens[order]
         same = np.r_[False, in_order[1:] == in_order[:-1], False][:len(tokens) + 1]
+        shared_in_order = same[:-1] | same[1:]
+        if len(known):
+            shared_in_order |= known[np.minimum(np.searchsorted(known, in_order), len(known) - 1)] == in_order
         hit = np.empty(len(tokens), bool)
-        hit[order] = same[:-1] | same[1:]
-        hits, at, rows = np.concatenate([[0], np.cumsum(hit | np.isin(tokens, known))]), 0, []
+        hit[order] = shared_in_order
+        del order, in_order  # the largest arrays, no longer needed
+        hits, at, rows = np.zeros(len(tokens) + 1, np.int32), 0, []
+        np.cumsum(hit, dtype=np.int32, out=hits[1:])
         for piece, held, counts in zip(bucket["slice"], bucket["held"], bucket["counts"], strict=True):
             ends = at + np.concatenate([[0], np.cumsum(np.frombuffer(counts, "<i4"))])
             shared, at = np.diff(hits[ends]), ends[-1]
