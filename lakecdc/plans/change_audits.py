@@ -235,7 +235,7 @@ def approx_heavy_routes(spark: SparkSession, base: str, threshold: float = 0.05,
 
     Distinct records per route are estimated with HyperLogLog++ (relative error ``rsd``), built
     map-side: no row, not even a record key, is shuffled, and a hot route costs one sketch per
-    task. Routes are reported from a cut-off a fifth below ``threshold`` so estimation error
+    task. Routes are reported from a cut-off a tenth below ``threshold`` so estimation error
     cannot hide a heavy route.
     """
     d = _main_topic_changes(spark, base).filter(F.col("reason") == "ok")
