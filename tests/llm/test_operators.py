@@ -25,6 +25,8 @@ from lakecdc.llm.quality import judge_documents
 from lakecdc.llm.repeated_passages import remove_repeats
 from lakecdc.llm.token_files import read_token_files, token_positions, write_token_files
 from lakecdc.llm.warc import read_records, read_seek_table, write_bundles
+from lakecdc.session import shared_dir
+from lakecdc.table import files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 random.seed(3)
@@ -78,6 +80,18 @@ def test_one_of_each_group_stays_under_repeated_and_missing_ids(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (3, c), (None, d)], key=str)
 
 
+def test_documents_with_equal_sets_are_kept_as_one(spark):
+    shared = f"{shared_dir(spark)}/lakecdc"
+    before = set(files.list_subdirs(spark, shared))
+    text, other = prose(200), prose(200)
+    rows = [(i, text) for i in range(30)] + [(30, text + " more"), (31, other)]
+    got = link_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.component_id for r in got} == {i: 0 for i in range(31)} | {31: 31}
+    stored = [spark.read.parquet(f"{shared}/{name}") for name in files.list_subdirs(spark, shared)
+              if name not in before and files.exists(spark, f"{shared}/{name}/_SUCCESS")]
+    assert sum(rows.count() for rows in stored if "bits" in rows.columns and "tokens" in rows.columns) == 2
+
+
 def test_signatures_differ_in_no_more_bits_than_the_sets_in_tokens():
     tokens = np.random.default_rng(5).integers(0, 2 ** 63, 3000).astype(np.uint64)
     for size, shared in [(0, 0), (5, 5), (40, 31), (300, 260), (2000, 1500)]:
