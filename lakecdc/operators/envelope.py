@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from lakecdc.functions.fence import with_columns_once
 from lakecdc.functions.json_types import complete_json, in_array, probe, probed_value, probed_wrong_type
-from lakecdc.schemas import REPORT_FIELDS
+from lakecdc.schemas import REPORT_COLUMNS, REPORT_FIELDS
 
 VALID_OPS = ["c", "r", "u", "d"]
+FIELDS_PER_STEP = 4
 
 # Reasons of classify, in the order they are tested.
 REASONS = ["tombstone", "empty", "not_json", "no_payload", "bad_op", "delete", "bad_type", "missing_key", "ok"]
@@ -41,13 +42,28 @@ def parse_envelope(df: DataFrame, text_col: str = "str_value") -> DataFrame:
     }).drop("_wrapped")
 
 
-def _path(image: str, field: str) -> str:
-    return f"$.payload.{image}.{field}"
+def _object_at(path: str, names: list[str]) -> Column:
+    """The named members of the object at ``path`` of the envelope, still as variants; null if it is no object."""
+    return F.try_variant_get(F.col("envelope"), path, f"struct<{','.join(f'{n}:variant' for n in names)}>")
 
 
-def _image_probes(image: str = "after", prefix: str = "_p_") -> dict[str, Column]:
-    env = F.col("envelope")
-    return {f"{prefix}{n}": probe(F.variant_get(env, _path(image, n), "variant"), t) for n, t in REPORT_FIELDS}
+def _members(path: str, names: list[str], prefix: str = "") -> Column:
+    """A generator of one column ``_v_<prefix><name>`` per member, so that the object is walked once."""
+    return F.inline(F.array(_object_at(path, names))).alias(*[f"_v_{prefix}{n}" for n in names])
+
+
+def _typed_steps(fields: list[tuple[str, str]]) -> list[dict[str, Column]]:
+    """Columns to add step by step: per field its typed value and ``_wrong_<field>``, from the variant ``_v_<field>``.
+
+    Each step becomes one method of the generated code. The JVM only interprets methods that grow too long, which makes
+    them many times slower, so a step holds a few fields.
+    """
+    steps = []
+    for group in (fields[i:i + FIELDS_PER_STEP] for i in range(0, len(fields), FIELDS_PER_STEP)):
+        steps.append({f"_p_{n}": probe(F.col(f"_v_{n}"), t) for n, t in group})
+        steps.append({n: probed_value(F.col(f"_p_{n}"), t) for n, t in group}
+                     | {f"_wrong_{n}": probed_wrong_type(F.col(f"_p_{n}"), t) for n, t in group})
+    return steps
 
 
 def extract_after_image(df: DataFrame) -> DataFrame:
@@ -55,8 +71,10 @@ def extract_after_image(df: DataFrame) -> DataFrame:
 
     A field is null when absent, JSON null or of the wrong JSON type; names match exactly.
     """
-    probed = with_columns_once(df, _image_probes("after"))
-    return probed.select(*[probed_value(F.col(f"_p_{n}"), t).alias(n) for n, t in REPORT_FIELDS])
+    df = df.select(_members("$.payload.after", REPORT_COLUMNS))
+    for step in _typed_steps(REPORT_FIELDS):
+        df = with_columns_once(df, step)
+    return df.select(*REPORT_COLUMNS)
 
 
 def _gateway_key() -> int:
@@ -64,38 +82,26 @@ def _gateway_key() -> int:
 
 
 @functools.lru_cache(maxsize=4)
-def _decode_columns(gateway: int) -> tuple[dict[str, Column], list[Column], Column]:
+def _decode_columns(gateway: int) -> tuple[list[Column], list[dict[str, Column]], Column]:
     """The decode expressions, built once per JVM: building them costs hundreds of calls into
     the JVM, and unresolved columns can be reused by any DataFrame."""
     env = F.col("envelope")
-    probes = _image_probes("after")
-    probes["_payload_head"] = F.try_variant_get(env, "$.payload", "struct<op:variant>")
-    probes["_p_before_record_id"] = probe(F.variant_get(env, _path("before", "record_id"), "variant"), "bigint")
-    probes["_p_before_routeId"] = probe(F.variant_get(env, _path("before", "routeId"), "variant"), "int")
-    probes["_p_op"] = probe(F.variant_get(env, "$.payload.op", "variant"), "string")
-    probes["_p_ts_ms"] = probe(F.variant_get(env, "$.payload.ts_ms", "variant"), "bigint")
-    wrong = F.lit(False)
-    for n, t in REPORT_FIELDS:
-        wrong = wrong | probed_wrong_type(F.col(f"_p_{n}"), t)
-    typed = [
-        probed_value(F.col("_p_op"), "string").alias("op"),
-        probed_value(F.col("_p_ts_ms"), "bigint").alias("ts_ms"),
-        *[probed_value(F.col(f"_p_{n}"), t).alias(n) for n, t in REPORT_FIELDS],
-        probed_value(F.col("_p_before_record_id"), "bigint").alias("before_record_id"),
-        probed_value(F.col("_p_before_routeId"), "int").alias("before_routeId"),
-        wrong.alias("_wrong_type"),
-    ]
+    members = [_members("$.payload", ["op", "ts_ms"]), _members("$.payload.after", REPORT_COLUMNS),
+               _members("$.payload.before", ["record_id", "routeId"], "before_")]
+    steps = [{"_has_payload": _object_at("$.payload", ["op"]).isNotNull()}, *_typed_steps(
+        [("op", "string"), ("ts_ms", "bigint"), *REPORT_FIELDS, ("before_record_id", "bigint"), ("before_routeId", "int")])]
+    wrong = functools.reduce(Column.__or__, [F.col(f"_wrong_{n}") for n in REPORT_COLUMNS])
     key_missing = F.col("record_id").isNull() | F.col("routeId").isNull() | F.col("event_time").isNull()
     reason = (F.when(F.col("value").isNull(), "tombstone")
               .when(F.length("value") == 0, "empty")
               .when(env.isNull() | ~F.col("envelope_is_object"), "not_json")
-              .when(F.col("_payload_head").isNull(), "no_payload")
+              .when(~F.col("_has_payload"), "no_payload")
               .when(F.col("op").isNull() | ~F.col("op").isin(VALID_OPS), "bad_op")
               .when(F.col("op") == "d", "delete")
-              .when(F.col("_wrong_type"), "bad_type")
+              .when(wrong, "bad_type")
               .when(key_missing, "missing_key")
               .otherwise("ok"))
-    return probes, typed, reason
+    return members, steps, reason
 
 
 def decode_changes(messages: DataFrame) -> DataFrame:
@@ -106,6 +112,10 @@ def decode_changes(messages: DataFrame) -> DataFrame:
     ``envelope``. ``reason`` is the first that applies of tombstone, empty, not_json,
     no_payload, bad_op, delete, bad_type, missing_key, ok. Valid upserts have reason ``ok``.
     """
-    probes, typed, reason = _decode_columns(_gateway_key())
-    df = with_columns_once(parse_envelope(decode_value(messages)), probes)
-    return df.select("*", *typed).withColumn("reason", reason)
+    members, steps, reason = _decode_columns(_gateway_key())
+    df = parse_envelope(decode_value(messages))
+    for generator in members:
+        df = df.select("*", generator)
+    for step in steps:
+        df = with_columns_once(df, step)
+    return with_columns_once(df, {"reason": reason})

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 
@@ -88,3 +89,11 @@ def test_after_image_is_one_row_per_message(decoded, spark):
     assert len(flat) == len(CASES)
     assert flat[0].asDict() == {**ROW}
     assert all(v is None for v in flat[1].asDict().values())
+
+
+def test_generated_methods_are_short_enough_to_be_compiled(decoded, spark):
+    """The JVM only interprets methods of over 8,000 bytes."""
+    _, df = decoded
+    plan = spark._jvm.PythonSQLUtils.explainString(decode_changes(df)._jdf.queryExecution(), "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+    assert sizes and max(sizes) < 8000
