@@ -1,6 +1,7 @@
 """Induced suffix sorting and the removal of repeated byte strings against plain versions. All texts are made up."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from lakecdc.llm import induced_sorting
 from lakecdc.llm.induced_sorting import DiskQueue, sorted_suffixes
 from lakecdc.llm.repeated_bytes import remove_repeated_bytes
+from lakecdc.llm.stored import stored
 
 random.seed(11)
 WORDS = ["".join(random.choices("abcdefghé", k=random.randint(2, 7))) for _ in range(200)]
@@ -70,3 +72,17 @@ def test_bytes_of_earlier_documents_are_removed(spark, size, shard_bytes):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_stored_results_leave_no_shuffle_files(spark):
+    files = lambda: {f for f in str(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")).split("\n")
+                     if "shuffle_" in f}
+    before = files()
+    numbers = stored(spark.range(1000).repartition(3, "id"), "numbers")
+    for _ in range(50):  # they are removed in the background
+        left = files() - before
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left
+    assert numbers.count() == 1000
