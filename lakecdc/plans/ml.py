@@ -2,12 +2,14 @@
 report anomaly scores and inferred route shapes.
 
 Iterative jobs keep their per-iteration state as DataFrames and cut lineage with
-``checkpoint()`` into the session's checkpoint folder; only k cluster centres (k <= 20) ever
-travel through the driver.
+``checkpoint()`` into the session's checkpoint folder; only k cluster centres (k <= 20) and a
+bounded number of points at the borders of clusters ever travel through the driver.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from lakecdc.session import shared_dir
 from lakecdc.sources.tables import bus_status
 
 GROUP = ["routeId", "directionId", "minute"]
+BORDER_POINTS = 20_000
 
 
 # ----- bunching platoons ---------------------------------------------------------------------------
@@ -60,14 +63,63 @@ def bunching_platoons(spark: SparkSession, base: str) -> DataFrame:
 
 def nearest_center(centers: list[tuple[float, float]]) -> Column:
     """Index of the nearest centre (Euclidean in degrees), ties to the lower index."""
-    cands = [F.struct(((F.col("lat") - la) ** 2 + (F.col("lon") - lo) ** 2).alias("d"), F.lit(i).alias("i"))
+    square = lambda c, at: (F.col(c) - at) * (F.col(c) - at)
+    cands = [F.struct((square("lat", la) + square("lon", lo)).alias("d"), F.lit(i).alias("i"))
              for i, (la, lo) in enumerate(centers)]
     return F.array_min(F.array(*cands)).getField("i")
 
 
+def _squares(lat: np.ndarray, lon: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distance of each point to each centre, rounded as in :func:`nearest_center`."""
+    by_lat, by_lon = lat[:, None] - centers[:, 0], lon[:, None] - centers[:, 1]
+    return by_lat * by_lat + by_lon * by_lon
+
+
+def _assigned(points: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:
+    """Points with their nearest ``cluster``, the squared ``distance`` to its centre, and by what ``margin`` the next one is farther."""
+    def assign(batches):
+        at = np.array(centers)
+        for batch in batches:
+            squares = _squares(*(batch.column(c).to_numpy(zero_copy_only=False) for c in ("lat", "lon")), at)
+            near = np.sqrt(np.partition(squares, min(1, len(at) - 1), axis=1)[:, :2])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("lat"), batch.column("lon"), pa.array(squares.argmin(axis=1).astype("int32")),
+                 pa.array(squares.min(axis=1)), pa.array(near[:, -1] - near[:, 0])], ["lat", "lon", "cluster", "distance", "margin"])
+    return points.select("lat", "lon").mapInArrow(assign, "lat double, lon double, cluster int, distance double, margin double")
+
+
+def move_within_reach(centers: list[tuple], stats: dict[int, tuple], border: list[tuple], reach: float) -> list[tuple]:
+    """Lloyd steps over all points of which only ``border`` (lat, lon, cluster) is at hand; at least one step.
+
+    ``stats`` has each cluster's mean and number of points. A point outside the border is nearer to its centre than to any
+    other by ``reach`` or more, so it keeps its cluster while no centre has moved by half of that.
+    """
+    start, k = np.array(centers), len(centers)
+    points = np.array([b[:2] for b in border], dtype=float).reshape(-1, 2)
+
+    def totals(cluster):
+        return np.stack([np.bincount(cluster, weights, k) for weights in (points[:, 0], points[:, 1], None)], axis=1)
+
+    whole = np.array([(stats[i][0] * stats[i][2], stats[i][1] * stats[i][2], stats[i][2]) for i in range(k)])
+    settled = whole - totals(np.array([b[2] for b in border], dtype=int))
+    now = start
+    while True:
+        cluster = _squares(points[:, 0], points[:, 1], now).argmin(axis=1)
+        sums = settled + totals(cluster)
+        if (sums[:, 2] < 0.5).any():  # a cluster ran empty
+            return [tuple(c) for c in now.tolist()]
+        last, now = now, sums[:, :2] / sums[:, 2:]
+        if np.abs(now - last).sum(axis=1).max() < 1e-9 or np.hypot(*(now - start).T).max() >= 0.499 * reach:
+            return [tuple(c) for c in now.tolist()]
+
+
 def kmeans_fixpoint(points: DataFrame, k: int, seed: int = 7) -> list[tuple]:
     """Lloyd iterations to a fixed point (centres move by less than 1e-9 degrees): every centre is the mean of the points nearest
-    to it and no cluster is empty. Starts from Spark ML's k-means|| centres."""
+    to it and no cluster is empty. Starts from Spark ML's k-means|| centres.
+
+    Near the end hundreds of steps move only points at the borders between clusters. Each pass over all points therefore
+    brings along those nearest to a border, a bounded number, and the steps that they decide alone follow without a pass.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -83,24 +135,23 @@ def kmeans_fixpoint(points: DataFrame, k: int, seed: int = 7) -> list[tuple]:
                 centers.append((r.lat, r.lon))
     stats: dict[int, tuple] = {}
     while True:
-        assigned = points.withColumn("cluster", nearest_center(centers))
+        assigned = _assigned(points, centers)
         stats = {r.cluster: (r.lat, r.lon, r.n) for r in assigned.groupBy("cluster").agg(
             F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count(F.lit(1)).alias("n")).collect()}
         empty = [i for i in range(k) if i not in stats]
         if empty:
             # Re-seed an empty cluster at the point farthest from its current centre.
-            far = (assigned.withColumn("_d", F.lit(0.0) + sum(
-                F.when(F.col("cluster") == i, (F.col("lat") - la) ** 2 + (F.col("lon") - lo) ** 2).otherwise(0.0)
-                for i, (la, lo) in enumerate(centers)))
-                .orderBy(F.desc("_d")).limit(1).collect()[0])
+            far = assigned.orderBy(F.desc("distance")).limit(1).collect()[0]
             centers = [(s[0], s[1]) if i in stats else (centers[i]) for i, s in
                        ((i, stats.get(i)) for i in range(k))]
             centers[empty[0]] = (far.lat, far.lon)
             continue
-        new = [(stats[i][0], stats[i][1]) for i in range(k)]
-        if max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(new, centers)) < 1e-9:
+        if max(abs(stats[i][0] - c[0]) + abs(stats[i][1] - c[1]) for i, c in enumerate(centers)) < 1e-9:
             break
-        centers = new
+        share = min(0.1, BORDER_POINTS / sum(n for *_, n in stats.values()))
+        reach = assigned.agg(F.percentile_approx("margin", share, 10_000)).collect()[0][0] or 0.0
+        border = assigned.where(F.col("margin") < reach).select("lat", "lon", "cluster").collect()
+        centers = move_within_reach(centers, stats, border, reach)
     return [(i, stats[i][0], stats[i][1], stats[i][2]) for i in range(k)]
 
 

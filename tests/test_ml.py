@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,17 @@ def test_route_shape_follows_a_known_path(spark):
     found = [(round(r.lat, 6), round(r.lon, 6)) for r in shape]
     assert (0.101, 0.101) in found
     assert [p for p in found if p != (0.101, 0.101)] == [(round(a, 6), round(b, 6)) for a, b in path]
+
+
+def test_hotspots_need_few_passes_over_the_points(spark, monkeypatch):
+    # Made-up points spread evenly over a square: borders between clusters settle slowly.
+    points = spark.range(20_000).select((F.rand(1) + 45).alias("lat"), (F.rand(2) - 73).alias("lon")).localCheckpoint()
+    passes, assigned = [], ml._assigned
+    monkeypatch.setattr(ml, "_assigned", lambda *a: passes.append(a) or assigned(*a))
+    found = ml.kmeans_fixpoint(points, 12)
+    assert len(passes) <= 12
+    at = np.array([c[1:3] for c in found])
+    xy = np.array([tuple(r) for r in points.collect()])
+    nearest = ((xy[:, None, :] - at) ** 2).sum(axis=2).argmin(axis=1)
+    assert [n for *_, n in found] == np.bincount(nearest, minlength=12).tolist()
+    assert all(np.allclose(xy[nearest == i].mean(axis=0), at[i], atol=1e-9) for i in range(12))
