@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakecdc.operators.merge import DELETED, LAKE_STORED_COLUMNS, ORDER, UpsertPolicy, keyed_upsert, visible
+from lakecdc.operators.merge import DELETED, LAKE_STORED_COLUMNS, ORDER, UpsertPolicy, keyed_upsert, latest_per_key, visible
 from lakecdc.schemas import LAKE_SCHEMA
 from lakecdc.table import files
 from lakecdc.table.packing import DirectoryFiles, Merge, plan_merges
@@ -221,9 +221,9 @@ class LakeTable:
             touched = self._touched_parts(changes, entries)
             if touched:
                 existing = self._scan({p: e for p, e in entries.items() if p in touched})
-                merged = keyed_upsert(existing, changes, self.policy)
                 folder = self._new_folder(version)
-                self._write(merged, f"{self.data_path}/{folder}", len(touched))
+                (self._merged(existing, changes, len(touched)).write.mode("overwrite")
+                 .partitionBy(self.partition_col, RANGE_COL).parquet(f"{self.data_path}/{folder}"))
                 with_data = self._written_parts(f"{self.data_path}/{folder}")
                 for r, k in touched:
                     directory = f"{folder}/{self.partition_col}={r}/{RANGE_COL}={k}"
@@ -249,19 +249,29 @@ class LakeTable:
                     found.add((r, int(range_dir.split("=", 1)[1])))
         return found
 
-    def _write(self, rows: DataFrame, out: str, parts: int) -> None:
+    def _merged(self, existing: DataFrame, changes: DataFrame, parts: int) -> DataFrame:
+        """``existing`` with ``changes`` applied, dealt out and sorted as they are written.
+
+        Rows go straight to the task that writes their file. With keys inside a route, the same sorted pass there picks each
+        key's winner, so stored rows are moved and sorted once per commit. Changes of one key are combined before, where they
+        arrive, so a busy key doesn't land whole on one task. A table-wide key may be in several routes: its winner is picked first.
+        """
         col = self.partition_col
-        rows = rows.withColumn(RANGE_COL, self.key_range())
+        in_route = self.policy.key_scope == "partition"
+        rows = (existing.unionByName(latest_per_key(changes, self.policy.identity)) if in_route
+                else keyed_upsert(existing, changes, self.policy)).withColumn(RANGE_COL, self.key_range())
         if self.write_parallelism:
-            bucket = F.pmod(F.xxhash64("record_id"), F.lit(self.files_per_partition))
-            rows = rows.repartition(self.write_parallelism, F.col(col), F.col(RANGE_COL), bucket)
+            n, piece = self.write_parallelism, F.pmod(F.xxhash64("record_id"), F.lit(self.files_per_partition))
         else:
             slices = -(-self.key_range_size // self.ids_per_file)
             n = max(1, min(parts * slices, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-            rows = rows.repartition(n, F.col(col), F.col(RANGE_COL), F.floor(F.col("record_id") / self.ids_per_file))
+            piece = F.floor(F.col("record_id") / self.ids_per_file)
+        place = [col, RANGE_COL, "_piece"]
+        rows = rows.withColumn("_piece", piece).repartition(n, *place)
+        if in_route:
+            rows = latest_per_key(rows, [*place, "record_id"])
         # Sorted keys inside each file keep row-group statistics tight for key lookups.
-        (rows.sortWithinPartitions(col, RANGE_COL, "record_id")
-         .write.mode("overwrite").partitionBy(col, RANGE_COL).parquet(out))
+        return rows.sortWithinPartitions(*place, "record_id").drop("_piece")
 
     # ----- compaction ---------------------------------------------------------------------------
 

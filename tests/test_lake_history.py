@@ -157,6 +157,14 @@ def test_production_job_ends_with_the_table_of_the_whole_topic(spark, odd):
     assert rows_of_spark(earlier) == rows_of_spark(L.lake_state(spark, odd, until=end))
 
 
+def test_a_commit_moves_stored_rows_once(spark):
+    table = LakeTable(spark, run_dir(spark, "moves") + "/lake")
+    changes = change_rows(decode_changes(messages(spark, random_log(5))))
+    table.apply(changes, 0)
+    plan = table._merged(table.read_stored(), changes, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan[:plan.index("Union")].count("Exchange") == 1
+
+
 # ----- commit statistics ---------------------------------------------------------------------------
 
 def test_commit_statistics_count_states_before_and_after(spark):
