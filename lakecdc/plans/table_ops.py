@@ -19,24 +19,25 @@ from lakecdc.session import run_dir, use_utc
 from lakecdc.sources.change_topic import read_change_stream
 from lakecdc.sources.tables import landed_path
 from lakecdc.streaming.topic_to_lake import start_topic_to_lake
+from lakecdc.table.daily_commits import change_day
 from lakecdc.table.lake_table import LakeTable
 
 
 def apply_in_daily_batches(spark: SparkSession, base: str, table: LakeTable) -> list[dt.date]:
     """Apply the change topic to ``table`` one UTC day of broker time per commit.
 
-    The day list is collected from the raw topic (one value per day). Each day is one Spark
-    job whose broker-time range reaches the Parquet scan, so only that day's records are read
-    and decoded.
+    The day list is collected from the raw topic (one value per day). The topic is read and decoded once, by the first
+    commit, and kept until the last one; each commit takes its day's changes from there.
     """
     use_utc(spark)
-    days = sorted(r[0] for r in topic_messages(spark, base).select(F.to_date("timestamp")).distinct().collect())
-    for version, day in enumerate(days):
-        start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
-        tick = dt.timedelta(microseconds=1)   # timestamps have microsecond precision
-        batch = decode_changes(topic_messages(spark, base, after=start - tick,
-                                              until=start + dt.timedelta(days=1) - tick))
-        table.apply(change_rows(batch, table.policy), version)
+    messages = topic_messages(spark, base)
+    days = sorted(r[0] for r in messages.select(F.to_date("timestamp")).distinct().collect())
+    changes = change_rows(decode_changes(messages), table.policy).persist()
+    try:
+        for version, day in enumerate(days):
+            table.apply(changes.where(change_day() == F.lit(day)), version)
+    finally:
+        changes.unpersist()
     return days
 
 

@@ -15,6 +15,7 @@ from lakecdc.operators.history import commit_stats, report_versions
 from lakecdc.operators.merge import DEFAULT_POLICY, UpsertPolicy, change_rows, latest_per_key, visible
 from lakecdc.plans import lake as L
 from lakecdc.plans import lake_history as H
+from lakecdc.plans import table_ops as O
 from lakecdc.schemas import CHANGE_MESSAGE_SCHEMA, DEFAULT_TOPIC, REPORT_COLUMNS
 from lakecdc.session import run_dir
 from lakecdc.sources.change_topic import read_change_stream
@@ -157,6 +158,14 @@ def test_production_job_ends_with_the_table_of_the_whole_topic(spark, odd):
     assert rows_of_spark(earlier) == rows_of_spark(L.lake_state(spark, odd, until=end))
 
 
+def test_daily_commits_decode_the_topic_once(spark, odd, monkeypatch):
+    decoded, decode = [], O.decode_changes
+    monkeypatch.setattr(O, "decode_changes", lambda messages: decoded.append(1) or decode(messages))
+    table = LakeTable(spark, run_dir(spark, "once") + "/lake")
+    assert len(O.apply_in_daily_batches(spark, odd, table)) > 1 and len(decoded) == 1
+    assert rows_of_spark(table.read()) == rows_of_spark(L.lake_state(spark, odd))
+
+
 def test_a_commit_moves_stored_rows_once(spark):
     table = LakeTable(spark, run_dir(spark, "moves") + "/lake")
     changes = change_rows(decode_changes(messages(spark, random_log(5))))
