@@ -22,20 +22,28 @@ from lakecdc.streaming.topic_to_lake import start_topic_to_lake
 from lakecdc.table.daily_commits import change_day
 from lakecdc.table.lake_table import LakeTable
 
+TASKS_PER_CORE = 4
+
 
 def apply_in_daily_batches(spark: SparkSession, base: str, table: LakeTable) -> list[dt.date]:
     """Apply the change topic to ``table`` one UTC day of broker time per commit.
 
     The day list is collected from the raw topic (one value per day). The topic is read and decoded once, by the first
     commit, and kept until the last one; each commit takes its day's changes from there.
+
+    Decoding takes most of the time, so it is dealt out evenly in several tasks per core: a scan with a few more splits than
+    cores would leave most cores idle in its second wave. The tasks follow broker time, so a commit only reads the kept
+    rows of its day.
     """
     use_utc(spark)
     messages = topic_messages(spark, base)
     days = sorted(r[0] for r in messages.select(F.to_date("timestamp")).distinct().collect())
-    changes = change_rows(decode_changes(messages), table.policy).persist()
+    tasks = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, messages.rdd.getNumPartitions())
+    in_order = messages.repartitionByRange(tasks, "timestamp", "partition", "offset")
+    changes = change_rows(decode_changes(in_order), table.policy).withColumn("_day", change_day()).persist()
     try:
         for version, day in enumerate(days):
-            table.apply(changes.where(change_day() == F.lit(day)), version)
+            table.apply(changes.where(F.col("_day") == F.lit(day)).drop("_day"), version)
     finally:
         changes.unpersist()
     return days

@@ -166,6 +166,23 @@ def test_daily_commits_decode_the_topic_once(spark, odd, monkeypatch):
     assert rows_of_spark(table.read()) == rows_of_spark(L.lake_state(spark, odd))
 
 
+def test_daily_commits_decode_in_even_tasks_in_the_order_of_days(spark):
+    base, applied = run_dir(spark, "even"), []
+    messages(spark, [envelope("c", image(i, i % 3)) for i in range(100)], minutes=45).write.parquet(f"{base}/change_messages.parquet")
+
+    class Recorder(LakeTable):
+        def apply(self, changes, version, base=None):
+            rows = changes.select(F.spark_partition_id().alias("task"), change_day().alias("day")).distinct().collect()
+            applied.append((changes.rdd.getNumPartitions(), sorted({r.task for r in rows}), {r.day for r in rows}))
+            return super().apply(changes, version, base)
+
+    days = O.apply_in_daily_batches(spark, base, Recorder(spark, f"{base}/lake"))
+    assert len(days) > 2 and [found for _, _, found in applied] == [{day} for day in days]
+    assert all(tasks > 2 * spark.sparkContext.defaultParallelism for tasks, _, _ in applied)
+    held = [task for _, found, _ in applied for task in found]
+    assert held == sorted(held)  # each day's changes lie together, after those of the day before
+
+
 def test_a_commit_moves_stored_rows_once(spark):
     table = LakeTable(spark, run_dir(spark, "moves") + "/lake")
     changes = change_rows(decode_changes(messages(spark, random_log(5))))
